@@ -78,8 +78,13 @@ def with_scopes(df: DataFrame, year_col: str = "year") -> DataFrame:
     return df.withColumn("scope", F.explode(scope_values(F.col(year_col))))
 
 
-def day_details(bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Day records for reports, per scope: weekday, rounded hours, flag and clock labels."""
+def day_details(
+    bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Day records for reports, per scope: weekday, rounded hours, flag and clock labels.
+
+    `carry` names extra columns of `bounds` to keep, such as the exact duration_ms.
+    """
     return with_scopes(bounds).select(
         *keys,
         "scope",
@@ -90,4 +95,5 @@ def day_details(bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFr
         "meets_9h",
         clock_label("first_arrival_minute", "N/A").alias("start_time"),
         clock_label("last_exit_minute", "N/A").alias("end_time"),
+        *carry,
     )
