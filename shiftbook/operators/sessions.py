@@ -28,31 +28,32 @@ SESSION_COLUMNS = [
 ]
 
 
-def prepare_sessions(current: DataFrame) -> DataFrame:
-    """Typed and derived columns for each current record.
+def with_session_columns(current: DataFrame) -> DataFrame:
+    """Add the typed session columns to a frame of source records, keeping its columns.
 
     duration_ms is the supplied minutes when they are a finite plain number (a supplied
     value always wins, negatives included), else exit - enter when both times parse.
     """
-    parsed = current.select(
-        "id",
-        "subscriber_id",
-        "status",
-        wall_time("enter_date_time").alias("enter_ts"),
-        wall_time("exit_date_time").alias("exit_ts"),
-        minutes_text_to_ms("duration_minutes").alias("supplied_ms"),
-    )
-    return parsed.select(
-        "id",
-        "subscriber_id",
-        "status",
-        "enter_ts",
-        "exit_ts",
-        F.coalesce("supplied_ms", elapsed_ms("enter_ts", "exit_ts")).alias("duration_ms"),
-        F.to_date("enter_ts").alias("date"),
-        minute_of_day("enter_ts").alias("arrival_minute"),
-        minute_of_day("exit_ts").alias("exit_minute"),
+    parsed = current.withColumns(
+        {
+            "enter_ts": wall_time("enter_date_time"),
+            "exit_ts": wall_time("exit_date_time"),
+            "_supplied_ms": minutes_text_to_ms("duration_minutes"),
+        }
     )
+    return parsed.withColumns(
+        {
+            "duration_ms": F.coalesce("_supplied_ms", elapsed_ms("enter_ts", "exit_ts")),
+            "date": F.to_date("enter_ts"),
+            "arrival_minute": minute_of_day("enter_ts"),
+            "exit_minute": minute_of_day("exit_ts"),
+        }
+    ).drop("_supplied_ms")
+
+
+def prepare_sessions(current: DataFrame) -> DataFrame:
+    """Typed and derived columns for each current record."""
+    return with_session_columns(current).select(*SESSION_COLUMNS)
 
 
 def completed_sessions(prepared: DataFrame, status: str = COMPLETED_STATUS) -> DataFrame:
