@@ -77,8 +77,8 @@ def category_counts(people: DataFrame, bounds: DataFrame) -> DataFrame:
     return grouped.select(KEY, "scope", F.inline(counts))
 
 
-def category_lists(people: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Each category's day records as one date-ordered list per person and scope.
+def category_list_columns(people: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Per person and scope, one column per category holding its date-ordered day records.
 
     A list holds at most one record per calendar day of the scope, so its size is bounded
     by the calendar, not by the number of sessions.
@@ -97,16 +97,18 @@ def category_lists(people: DataFrame, bounds: DataFrame) -> DataFrame:
             },
         )
     )
-    grouped = rows.groupBy(KEY, "scope").agg(
+    return rows.groupBy(KEY, "scope").agg(
         *[
-            F.sort_array(F.collect_list(F.when(c, F.col("rec")))).alias(f"l{i}")
-            for i, c in enumerate(conds.values())
+            F.sort_array(F.collect_list(F.when(c, F.col("rec")))).alias(name)
+            for name, c in conds.items()
         ]
     )
+
+
+def category_lists(people: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Each category's day records as one date-ordered list per person and scope."""
+    grouped = category_list_columns(people, bounds)
     lists = F.array(
-        *[
-            F.struct(F.lit(n).alias("category"), F.col(f"l{i}").alias("days"))
-            for i, n in enumerate(CATEGORIES)
-        ]
+        *[F.struct(F.lit(n).alias("category"), F.col(n).alias("days")) for n in CATEGORIES]
     )
     return grouped.select(KEY, "scope", F.inline(lists))
