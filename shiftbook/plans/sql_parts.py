@@ -9,7 +9,8 @@ from __future__ import annotations
 from shiftbook.functions.parsing import PLAIN_NUMBER_PATTERN, WALL_TIME_PATTERN
 
 
-def _parse_wall(col: str) -> str:
+def parse_wall_sql(col: str) -> str:
+    """DuckDB twin of the wall-time parser: the accepted form, else NULL."""
     p = WALL_TIME_PATTERN
     return (
         f"CASE WHEN regexp_matches({col}, '{p}') THEN TRY_CAST("
@@ -35,8 +36,8 @@ CURRENT_RECORDS_CTE = """current_records AS (
 
 PREPARED_SESSIONS_CTE = f"""parsed_sessions AS (
   SELECT id, subscriber_id, status,
-         {_parse_wall('enter_date_time')} AS enter_ts,
-         {_parse_wall('exit_date_time')} AS exit_ts,
+         {parse_wall_sql('enter_date_time')} AS enter_ts,
+         {parse_wall_sql('exit_date_time')} AS exit_ts,
          {_minutes_ms('duration_minutes')} AS supplied_ms
   FROM current_records
 ),
