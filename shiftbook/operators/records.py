@@ -22,13 +22,27 @@ def _latest(columns: list[str], order: Column) -> list[Column]:
     return [winner]
 
 
-def current_records(records: DataFrame) -> DataFrame:
+# Fields the typed session columns are derived from.
+SESSION_SOURCE_FIELDS = [
+    "subscriber_id",
+    "enter_date_time",
+    "exit_date_time",
+    "duration_minutes",
+    "status",
+]
+
+
+def current_records(records: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """One row per id: the version with the greatest updated_at (as text), then ingested_at.
 
     Values are copied unchanged. Exact repeats are identical, so whichever wins is the same.
+    `payload` limits the columns carried with the winner (default: all); the choice of
+    winner never depends on it, and carrying only what a query needs keeps wide text
+    such as work descriptions out of the shuffle.
     """
     order = F.struct(F.col("updated_at"), F.col("ingested_at"))
-    others = [c for c in LANDING_COLUMNS if c != "id"]
+    wanted = LANDING_COLUMNS if payload is None else payload
+    others = [c for c in LANDING_COLUMNS if c != "id" and c in wanted]
     return (
         records.select(*LANDING_COLUMNS)
         .groupBy("id")

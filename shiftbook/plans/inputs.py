@@ -49,9 +49,14 @@ class Inputs:
     def current(self) -> DataFrame:
         return record_ops.current_records(self.records)
 
+    @cached_property
+    def current_core(self) -> DataFrame:
+        """Current versions carrying only the fields sessions are derived from."""
+        return record_ops.current_records(self.records, payload=record_ops.SESSION_SOURCE_FIELDS)
+
     @cached_property
     def prepared(self) -> DataFrame:
-        return session_ops.prepare_sessions(self.current)
+        return session_ops.prepare_sessions(self.current_core)
 
     @cached_property
     def completed(self) -> DataFrame:
@@ -69,7 +74,7 @@ class Inputs:
     @cached_property
     def people(self) -> DataFrame:
         """Distinct people with at least one current record."""
-        return self.current.select("subscriber_id").distinct()
+        return self.current_core.select("subscriber_id").distinct()
 
     def team_of_person(self) -> DataFrame:
         """subscriber_id -> team_id (one row per person in the people table)."""

@@ -16,7 +16,7 @@ from shiftbook.plans.sql_parts import BASE_CTES, DAILY_CTES, with_ctes
 def record_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Issue codes of each current record that has at least one."""
     w = Inputs(spark, base_dir)
-    return quality.record_validation(w.current, w.subscribers)
+    return quality.record_validation(w.current_core, w.subscribers)
 
 
 RECORD_VALIDATION_CTE = f"""record_validation AS (
@@ -45,7 +45,7 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records and people affected by each issue, plus repeated landing rows."""
     w = Inputs(spark, base_dir)
     return quality.data_quality_report(
-        quality.record_validation(w.current, w.subscribers), w.records
+        quality.record_validation(w.current_core, w.subscribers), w.records
     )
 
 

@@ -19,7 +19,7 @@ def arrival_pattern_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejection_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     """Session features of every current record, and the final verdict per reviewed id."""
     w = Inputs(spark, base_dir)
-    features = models.session_features(with_session_columns(w.current))
+    features = models.session_features(with_session_columns(w.current_core))
     return features, latest_verdicts(w.reviews)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shiftbook.operators import categories as cat_ops
 from shiftbook.operators import daily as daily_ops
 from shiftbook.operators import histograms, rollups
-from shiftbook.operators.records import current_records
+from shiftbook.operators.records import SESSION_SOURCE_FIELDS, current_records
 from shiftbook.operators.sessions import completed_sessions, prepare_sessions
 from shiftbook.plans.inputs import Inputs
 from shiftbook.plans.workspace import VersionedTable, job_folder, new_run_id
@@ -144,7 +144,7 @@ def build_report(records: DataFrame, report_root: str) -> DataFrame:
     run_dir = store.version_path(run_id)
     work = f"{run_dir}/_work"
 
-    current = current_records(records)
+    current = current_records(records, payload=SESSION_SOURCE_FIELDS)
     completed = completed_sessions(prepare_sessions(current))
     bounds = _materialise(daily_ops.daily_with_bounds(completed), f"{work}/daily_bounds")
     minutes = _materialise(
