@@ -32,22 +32,44 @@ SESSION_SOURCE_FIELDS = [
 ]
 
 
+# Winner order: latest update, then latest landing; rows that still tie are ranked by these
+# fields (greatest first, a null below any value) so the pick is the same on every run.
+VERSION_ORDER = [
+    "updated_at",
+    "ingested_at",
+    "status",
+    "duration_minutes",
+    "exit_date_time",
+    "enter_date_time",
+    "subscriber_id",
+    "created_at",
+    "is_exact",
+    "work_description",
+]
+
+
 def current_records(records: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """One row per id: the version with the greatest updated_at (as text), then ingested_at.
 
-    Values are copied unchanged. Exact repeats are identical, so whichever wins is the same.
-    `payload` limits the columns carried with the winner (default: all); the choice of
-    winner never depends on it, and carrying only what a query needs keeps wide text
-    such as work descriptions out of the shuffle.
+    Values are copied unchanged; exact repeats are identical, so whichever wins is the same.
+    `payload` limits the columns carried with the winner (default: all). The winner is the
+    max of one struct whose leading fields are the order above, so no column is carried
+    twice, and carrying only what a query needs keeps wide text such as work descriptions
+    out of the shuffle. A pruned payload orders by the longest prefix of VERSION_ORDER it
+    carries, which yields the same values for those columns as the full order does.
     """
-    order = F.struct(F.col("updated_at"), F.col("ingested_at"))
-    wanted = LANDING_COLUMNS if payload is None else payload
-    others = [c for c in LANDING_COLUMNS if c != "id" and c in wanted]
+    wanted = [c for c in LANDING_COLUMNS if c != "id" and (payload is None or c in payload)]
+    fields = VERSION_ORDER[:2]
+    for c in VERSION_ORDER[2:]:
+        if c not in wanted:
+            break
+        fields.append(c)
+    fields += [c for c in wanted if c not in fields]
     return (
         records.select(*LANDING_COLUMNS)
         .groupBy("id")
-        .agg(*_latest(others, order))
-        .select("id", *[F.col(f"w.{c}").alias(c) for c in others])
+        .agg(F.max(F.struct(*fields)).alias("w"))
+        .select("id", *[F.col(f"w.{c}").alias(c) for c in wanted])
     )
 
 
@@ -108,6 +130,7 @@ def merge_versions(current: DataFrame, page_records: DataFrame) -> DataFrame:
         F.col("_source_rank"),
         F.col("_fetched_at"),
         F.col("_page_id"),
+        *[F.col(c) for c in VERSION_ORDER[2:] if c != "ingested_at"],
     )
     others = [c for c in RECORD_FIELDS if c != "id"]
     return (

@@ -29,7 +29,11 @@ def _minutes_ms(col: str) -> str:
 CURRENT_RECORDS_CTE = """current_records AS (
   SELECT id, subscriber_id, enter_date_time, exit_date_time, duration_minutes,
          work_description, status, is_exact, created_at, updated_at, ingested_at
-  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, ingested_at DESC) AS rn
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY id ORDER BY updated_at DESC, ingested_at DESC, status DESC NULLS LAST,
+          duration_minutes DESC NULLS LAST, exit_date_time DESC NULLS LAST, enter_date_time DESC NULLS LAST,
+          subscriber_id DESC NULLS LAST, created_at DESC NULLS LAST, is_exact DESC NULLS LAST,
+          work_description DESC NULLS LAST) AS rn
         FROM attendance_records) r
   WHERE rn = 1
 )"""

@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PRODUCT_FOLDER = "shiftbook"
+# Bumped whenever what a job keeps in its folder changes meaning (for example how the
+# current version of a session is chosen), so a job never resumes from older state.
+LAYOUT_VERSION = 2
 
 
 def work_root(spark: SparkSession) -> str:
@@ -43,7 +46,7 @@ def dataset_key(base_dir: str) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, base_dir: str) -> str:
-    return f"{work_root(spark)}/{PRODUCT_FOLDER}/{job}/{dataset_key(base_dir)}"
+    return f"{work_root(spark)}/{PRODUCT_FOLDER}/v{LAYOUT_VERSION}/{job}/{dataset_key(base_dir)}"
 
 
 def new_run_id() -> str:
