@@ -50,3 +50,29 @@ def approved_daily_hours(completed: DataFrame, reviews: DataFrame) -> DataFrame:
         (F.col("duration_ms") / MS_PER_HOUR).alias("total_hours"),
         meets_target(F.col("duration_ms")).alias("meets_9h"),
     )
+
+
+def review_turnaround(reviews: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Per reviewer: reviews made and hours from the reviewed session's end to the review.
+
+    A session's end is its exit time, or its enter time when there is no exit; reviews of
+    sessions without either (or without a current record) count in `reviews` only.
+    """
+    ends = prepared.select(
+        F.col("id").alias("record_id"), F.coalesce("exit_ts", "enter_ts").alias("session_end")
+    )
+    hours = F.timestamp_diff("MICROSECOND", F.col("session_end"), F.col("reviewed_at")) / (
+        MS_PER_HOUR * 1000
+    )
+    return (
+        reviews.join(ends, "record_id", "left")
+        .withColumn("wait_hours", hours)
+        .groupBy("reviewer_id")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count("wait_hours").alias("timed_reviews"),
+            F.avg("wait_hours").alias("avg_wait_hours"),
+            F.percentile_approx("wait_hours", 0.5, 10_000).alias("median_wait_hours"),
+            F.max("wait_hours").alias("max_wait_hours"),
+        )
+    )

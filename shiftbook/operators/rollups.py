@@ -150,3 +150,27 @@ def summary_labels(summary: DataFrame) -> DataFrame:
         date_label("start_date").alias("start_label"),
         date_label("end_date").alias("end_label"),
     )
+
+
+def weekly_hours(daily: DataFrame) -> DataFrame:
+    """Hours per person and ISO week (weeks start on Monday), with target attainment.
+
+    A week belongs to the year of its Monday; like months, weeks without work have no row.
+    """
+    week_start = F.date_sub(F.col("date"), F.weekday("date"))
+    return (
+        daily.groupBy(KEY, week_start.alias("week_start"))
+        .agg(
+            F.count(F.lit(1)).alias("days_worked"),
+            F.count_if("meets_9h").alias("days_met_9h"),
+            F.sum("duration_ms").cast("bigint").alias("duration_ms"),
+        )
+        .select(
+            KEY,
+            "week_start",
+            "days_worked",
+            "days_met_9h",
+            "duration_ms",
+            ms_to_hours("duration_ms").alias("total_hours"),
+        )
+    )

@@ -369,3 +369,9 @@ SELECT * FROM (
   FROM completed_sessions c LEFT JOIN latest_verdicts v ON v.record_id = c.id
   WHERE c.date IS NOT NULL GROUP BY c.subscriber_id, c.date) x
 WHERE sessions > 0"""
+
+
+def review_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reviewer: how long after a session's end its reviews come."""
+    w = Inputs(spark, base_dir)
+    return reviews.review_turnaround(w.reviews, w.prepared)

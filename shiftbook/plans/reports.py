@@ -211,3 +211,15 @@ GROUP BY ALL"""
 
 ARRIVAL_HISTOGRAM_SQL = _histogram_sql("arrival_minute")
 EXIT_HISTOGRAM_SQL = _histogram_sql("exit_minute")
+
+
+def weekly_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours per person and ISO week, with days meeting the target."""
+    return rollups.weekly_hours(Inputs(spark, base_dir).daily)
+
+
+WEEKLY_HOURS_SQL = with_ctes(*REPORT_CTES) + """
+SELECT subscriber_id, CAST(date - CAST(isodow(date) - 1 AS INTEGER) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS days_worked, CAST(count_if(meets_9h) AS BIGINT) AS days_met_9h,
+       CAST(sum(duration_ms) AS BIGINT) AS duration_ms, CAST(sum(duration_ms) AS BIGINT) / 3600000 AS total_hours
+FROM daily_hours GROUP BY ALL"""
