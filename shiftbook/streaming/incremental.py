@@ -11,6 +11,10 @@ An increment touches the person-days of the old and the new current version of e
 it carries; only those days are recomputed and appended. Readers take, per key, the row of
 the highest committed sequence, so a refresh that stops before its commit marker leaves
 nothing visible and is simply run again under the same sequence number.
+
+Every `snapshot_every` increments the commit holds the whole state instead of a delta;
+readers start at the newest snapshot, so the cost of a read stays bounded however long
+the stream runs.
 """
 
 from __future__ import annotations
@@ -35,18 +39,28 @@ DAILY_SCHEMA_DDL = (
 class DailyState:
     """Current sessions and the daily series, maintained increment by increment."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.snapshot_every = snapshot_every
 
     # ------------------------------------------------------------ commits
 
-    def _commits(self) -> list[tuple[int, str, object]]:
+    def _commit_rows(self) -> list[tuple[int, str, object, bool]]:
         try:
             rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
         except Exception:
             return []
-        return sorted((r["seq"], r["attempt"], r["watermark"]) for r in rows)
+        return sorted((r["seq"], r["attempt"], r["watermark"], bool(r["snapshot"])) for r in rows)
+
+    def _commits(self) -> list[tuple[int, str, object]]:
+        return [(seq, att, mark) for seq, att, mark, _ in self._commit_rows()]
+
+    def _live_commits(self) -> list[tuple[int, str, object]]:
+        """Commits from the newest snapshot on: the only ones a reader needs."""
+        rows = self._commit_rows()
+        start = max((i for i, r in enumerate(rows) if r[3]), default=0)
+        return [(seq, att, mark) for seq, att, mark, _ in rows[start:]]
 
     def committed_seqs(self) -> set[int]:
         return {seq for seq, _, _ in self._commits()}
@@ -61,7 +75,7 @@ class DailyState:
         return max(seqs) + 1 if seqs else 0
 
     def _read_deltas(self, kind: str, schema: str) -> DataFrame:
-        commits = self._commits()
+        commits = self._live_commits()
         if not commits:
             return self.spark.createDataFrame([], schema + ", seq BIGINT")
         frames = [
@@ -138,10 +152,21 @@ class DailyState:
         rewritten = days.withColumn("deleted", F.lit(False)).unionByName(
             tombstones.withColumn("deleted", F.lit(True))
         )
+        snapshot = self.snapshot_every > 0 and seq > 0 and seq % self.snapshot_every == 0
+        if snapshot:
+            # The whole state after this increment: later reads start here.
+            kept = self.daily().join(touched, [KEY, "date"], "left_anti")
+            new = after
+            rewritten = kept.withColumn("deleted", F.lit(False)).unionByName(
+                days.withColumn("deleted", F.lit(False))
+            )
         new.write.parquet(f"{self.root}/sessions/seq={seq}/attempt={attempt}")
         rewritten.write.parquet(f"{self.root}/daily/seq={seq}/attempt={attempt}")
         mark = inc.agg(F.max("ingested_at").alias("watermark")).select(
-            F.lit(seq).cast("bigint").alias("seq"), F.lit(attempt).alias("attempt"), "watermark"
+            F.lit(seq).cast("bigint").alias("seq"),
+            F.lit(attempt).alias("attempt"),
+            "watermark",
+            F.lit(snapshot).alias("snapshot"),
         )
         mark.coalesce(1).write.parquet(f"{self.root}/_commits/commit={seq}")
         return True

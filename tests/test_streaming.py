@@ -89,3 +89,15 @@ def test_incremental_refresh_rerun_and_stop(spark, sf001, scratch):
     assert refresh_from_landing(state, records)
     assert not refresh_from_landing(state, records)
     assert _same(state.daily(), core.daily_hours(spark, sf001))
+
+
+def test_snapshots_keep_reads_bounded_and_results_equal(spark, sf001, scratch):
+    records = Inputs(spark, sf001).records
+    state = DailyState(spark, str(scratch / "snap"), snapshot_every=2)
+    cuts = records.select(F.percentile_approx("ingested_at", [0.2, 0.4, 0.6, 0.8], 1000)).first()[0]
+    for cut in cuts:
+        refresh_from_landing(state, records.where(F.col("ingested_at") <= F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")))
+    refresh_from_landing(state, records)
+    assert len(state._live_commits()) < len(state._commits())
+    assert _same(state.daily(), core.daily_hours(spark, sf001))
+    assert _same(state.current_sessions(), core.current_records(spark, sf001))
