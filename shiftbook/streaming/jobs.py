@@ -10,6 +10,7 @@ with any other trigger.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,37 +69,79 @@ def _append_log(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def stream_current_versions(records_stream: DataFrame, root: str) -> None:
-    """Append each micro-batch's newest version per id to `root/versions`.
+class CurrentVersionsLog:
+    """The current version of every session id, kept as an append-only log.
 
-    The newest version per id over the whole log is the current record, whatever the
-    batching and whatever the arrival order; a replayed batch only repeats rows.
+    Each micro-batch appends its newest version per id under `batch_id=<n>`; every
+    `snapshot_every` batches the whole current table is written as a snapshot with a
+    commit marker. A read takes the newest committed snapshot plus the batches after it
+    (partition-pruned), so its cost stays bounded. Replayed batches only repeat rows.
     """
-    winners = records_stream.select(*LANDING_COLUMNS)
-    writer = winners.writeStream.foreachBatch(
-        lambda batch, batch_id: _append_log(f"{root}/versions")(current_records(batch), batch_id)
-    )
-    run_to_end(writer, f"{root}/_checkpoint")
-
 
-def read_current_versions(spark: SparkSession, root: str) -> DataFrame:
-    log = spark.read.schema(LANDING_SCHEMA_DDL).parquet(f"{root}/versions")
-    return current_records(log)
+    def __init__(self, spark: SparkSession, root: str, snapshot_every: int = 50):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.snapshot_every = snapshot_every
+
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        try:
+            rows = self.spark.read.parquet(f"{self.root}/_snapshots").collect()
+        except Exception:
+            return None
+        if not rows:
+            return None
+        best = max(rows, key=lambda r: (r["batch_id"], r["path"]))
+        return best["batch_id"], best["path"]
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        batch.agg(F.max("ingested_at").alias("max_ingested_at")).select(
+            F.lit(batch_id).cast("bigint").alias("batch_id"), "max_ingested_at"
+        ).write.mode("append").parquet(f"{self.root}/_progress")
+        current_records(batch.select(*LANDING_COLUMNS)).withColumn(
+            "batch_id", F.lit(batch_id).cast("bigint")
+        ).write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/versions")
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            path = f"{self.root}/snapshots/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+            self.read().write.parquet(path)
+            self.spark.range(1).select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(path).alias("path")
+            ).coalesce(1).write.mode("append").parquet(f"{self.root}/_snapshots")
+
+    def last_landing(self):
+        """The greatest ingested_at of any row folded in so far, as a scalar Column."""
+        return self.spark.read.parquet(f"{self.root}/_progress").select(F.max("max_ingested_at")).scalar()
+
+    def read(self) -> DataFrame:
+        snap = self._latest_snapshot()
+        try:
+            log = self.spark.read.parquet(f"{self.root}/versions")
+        except Exception:
+            log = self.spark.createDataFrame([], LANDING_SCHEMA_DDL + ", batch_id BIGINT")
+        if snap is None:
+            return current_records(log.drop("batch_id"))
+        after = log.where(F.col("batch_id") > F.lit(snap[0])).drop("batch_id")
+        base = self.spark.read.schema(LANDING_SCHEMA_DDL).parquet(snap[1])
+        return current_records(base.unionByName(after))
+
+
+def stream_current_versions(records_stream: DataFrame, root: str) -> CurrentVersionsLog:
+    """Fold the landing stream into a CurrentVersionsLog under `root`."""
+    log = CurrentVersionsLog(records_stream.sparkSession, root)
+    writer = records_stream.select(*LANDING_COLUMNS).writeStream.foreachBatch(log.append)
+    run_to_end(writer, f"{root}/_checkpoint")
+    return log
 
 
 def streaming_records_upsert(records_stream: DataFrame, root: str) -> DataFrame:
     """Maintain the current-session table from the landing stream and return it."""
-    stream_current_versions(records_stream, root)
-    return read_current_versions(records_stream.sparkSession, root)
+    return stream_current_versions(records_stream, root).read()
 
 
 def streaming_open_session_alerts(records_stream: DataFrame, root: str) -> DataFrame:
     """Sessions whose current version is started and open at least 16 hours at stream end."""
-    spark = records_stream.sparkSession
-    stream_current_versions(records_stream, root)
-    log = spark.read.schema(LANDING_SCHEMA_DDL).parquet(f"{root}/versions")
-    as_of = log.select(F.max("ingested_at")).scalar()
-    current = prepare_sessions(current_records(log))
+    log = stream_current_versions(records_stream, root)
+    as_of = log.last_landing()
+    current = prepare_sessions(log.read())
     hours = F.timestamp_diff("MICROSECOND", F.col("enter_ts"), as_of) / (MS_PER_HOUR * 1000)
     return (
         current.where((F.col("status") == STARTED_STATUS) & F.col("enter_ts").isNotNull())

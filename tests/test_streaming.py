@@ -101,3 +101,16 @@ def test_snapshots_keep_reads_bounded_and_results_equal(spark, sf001, scratch):
     assert len(state._live_commits()) < len(state._commits())
     assert _same(state.daily(), core.daily_hours(spark, sf001))
     assert _same(state.current_sessions(), core.current_records(spark, sf001))
+
+
+def test_current_versions_log_snapshots(spark, sf001, scratch, landing_parts):
+    _, parts = landing_parts
+    stream_dir = scratch / "snap-stream"
+    _stage(parts, stream_dir, len(parts))
+    s = jobs.read_stream(spark, str(stream_dir), LANDING_SCHEMA_DDL, max_files_per_trigger=1)
+    log = jobs.CurrentVersionsLog(spark, str(scratch / "snap-log"), snapshot_every=2)
+    jobs.run_to_end(s.writeStream.foreachBatch(log.append), str(scratch / "snap-log" / "_checkpoint"))
+    assert log._latest_snapshot() is not None
+    assert _same(log.read(), core.current_records(spark, sf001))
+    latest = Inputs(spark, sf001).records.agg(F.max("ingested_at")).first()[0]
+    assert spark.range(1).select(log.last_landing()).first()[0] == latest
