@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from shiftbook.functions.parsing import PLAIN_NUMBER_PATTERN
 from shiftbook.operators import quality, records, reviews, rollups, teams, trends
 from shiftbook.plans.inputs import Inputs
+from shiftbook.plans.workspace import VersionedTable, job_folder
 from shiftbook.plans.sql_parts import BASE_CTES, DAILY_CTES, with_ctes
 
 # ---------------------------------------------------------------- data quality
 
 
 def record_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Issue codes of each current record that has at least one."""
+    """Issue codes of each current record that has at least one.
+
+    Flagged records, whole and with their issues, are written to a quarantine table (a new
+    committed version per run); the returned rows are read back from it.
+    """
     w = Inputs(spark, base_dir)
-    return quality.record_validation(w.current_core, w.subscribers)
+    flagged = quality.record_validation(w.current_core, w.subscribers)
+    quarantined = w.current.join(flagged.select("id", "issues"), "id")
+    table = VersionedTable(spark, job_folder(spark, "record_quarantine", base_dir))
+    run = table.publish(quarantined)
+    return table.read(run).select("id", "subscriber_id", "issues")
 
 
 RECORD_VALIDATION_CTE = f"""record_validation AS (
