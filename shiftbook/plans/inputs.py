@@ -75,7 +75,3 @@ class Inputs:
     def people(self) -> DataFrame:
         """Distinct people with at least one current record."""
         return self.current_core.select("subscriber_id").distinct()
-
-    def team_of_person(self) -> DataFrame:
-        """subscriber_id -> team_id (one row per person in the people table)."""
-        return self.subscribers.select("subscriber_id", F.col("team_id").cast("bigint"))
