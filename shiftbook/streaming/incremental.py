@@ -2,13 +2,18 @@
 
 State lives in one folder as append-only delta logs plus commit markers:
 
-- `sessions/seq=<n>/attempt=<a>`: current versions of the ids an increment changed;
+- `sessions/seq=<n>/attempt=<a>/_month=<m>`: current versions of the ids an increment
+  changed, partitioned by the month of their enter date;
+- `index/seq=<n>/attempt=<a>`: (id, month) of those versions, a narrow map that tells
+  which month partition holds each id's current version;
 - `daily/seq=<n>/attempt=<a>`: rewritten person-days (a `deleted` row when a day lost all
   its usable sessions);
 - `_commits/commit=<n>`: the attempt that counts and the last ingested_at it covers.
 
 An increment touches the person-days of the old and the new current version of every id
-it carries; only those days are recomputed and appended. Readers take, per key, the row of
+it carries; only those days are recomputed and appended, and only the month partitions
+holding them are read (plus the narrow id index), so an increment's cost follows the
+months it touches rather than the whole history. Readers take, per key, the row of
 the highest committed sequence, so a refresh that stops before its commit marker leaves
 nothing visible and is simply run again under the same sequence number.
 
@@ -26,16 +31,28 @@ from pyspark.sql import functions as F
 
 from shiftbook.operators.daily import DAILY_COLUMNS, daily_hours, daily_with_bounds
 from shiftbook.operators.records import LANDING_COLUMNS, current_records
+from shiftbook.functions.parsing import wall_time
 from shiftbook.operators.sessions import completed_sessions, prepare_sessions
 from shiftbook.sources.tables import LANDING_SCHEMA_DDL
 
 KEY = "subscriber_id"
+MONTH = "_month"
+INDEX_SCHEMA_DDL = "id BIGINT, _month DATE"
 DAILY_SCHEMA_DDL = (
     "subscriber_id STRING, date DATE, year INT, sessions BIGINT, duration_ms BIGINT, "
     "total_hours DOUBLE, meets_9h BOOLEAN, deleted BOOLEAN"
 )
 
 
+def with_month(records: DataFrame) -> DataFrame:
+    """Landing rows with the month of their parsed enter date (null when it does not parse)."""
+    return records.withColumn(MONTH, F.trunc(F.to_date(wall_time("enter_date_time")), "month"))
+
+
+def _same_month(left: DataFrame, right: DataFrame):
+    return (left["id"] == right["id"]) & left[MONTH].eqNullSafe(right[MONTH])
+
+
 class DailyState:
     """Current sessions and the daily series, maintained increment by increment."""
 
@@ -74,15 +91,23 @@ class DailyState:
         seqs = self.committed_seqs()
         return max(seqs) + 1 if seqs else 0
 
-    def _read_deltas(self, kind: str, schema: str) -> DataFrame:
+    def _read_deltas(self, kind: str, schema: str, months: list | None = None) -> DataFrame:
+        """Committed deltas since the newest snapshot; `months` prunes month partitions."""
         commits = self._live_commits()
         if not commits:
             return self.spark.createDataFrame([], schema + ", seq BIGINT")
-        frames = [
-            self.spark.read.schema(schema).parquet(f"{self.root}/{kind}/seq={seq}/attempt={att}")
-            .withColumn("seq", F.lit(seq).cast("bigint"))
-            for seq, att, _ in commits
-        ]
+        keep = None
+        if months is not None:
+            known = [m for m in months if m is not None]
+            keep = F.col(MONTH).isin(known) if known else F.lit(False)
+            if any(m is None for m in months):
+                keep = keep | F.col(MONTH).isNull()
+        frames = []
+        for seq, att, _ in commits:
+            frame = self.spark.read.schema(schema).parquet(f"{self.root}/{kind}/seq={seq}/attempt={att}")
+            if keep is not None:
+                frame = frame.where(keep)
+            frames.append(frame.withColumn("seq", F.lit(seq).cast("bigint")))
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -92,8 +117,23 @@ class DailyState:
 
     def current_sessions(self) -> DataFrame:
         """One landing row per id: its newest version over all committed increments."""
-        log = self._read_deltas("sessions", LANDING_SCHEMA_DDL)
-        return current_records(log.drop("seq"))
+        log = self._read_deltas("sessions", LANDING_SCHEMA_DDL + f", {MONTH} DATE")
+        return current_records(log.drop("seq", MONTH))
+
+    def _index(self) -> DataFrame:
+        """(id, month) of every id's current version: the latest committed index row."""
+        log = self._read_deltas("index", INDEX_SCHEMA_DDL)
+        return log.groupBy("id").agg(F.max_by(MONTH, "seq").alias(MONTH))
+
+    def _current_in_months(self, months: list, index: DataFrame) -> DataFrame:
+        """Current versions of the ids whose current version lies in `months`.
+
+        Reading only those partitions can surface a stale version of an id that has since
+        moved to another month; matching the index's (id, month) drops it.
+        """
+        rows = self._read_deltas("sessions", LANDING_SCHEMA_DDL + f", {MONTH} DATE", months)
+        current = with_month(current_records(rows.drop("seq", MONTH)))
+        return current.join(index, _same_month(current, index), "left_semi")
 
     def daily(self) -> DataFrame:
         """The maintained daily table: the latest committed row per person-day, if not deleted."""
@@ -125,18 +165,30 @@ class DailyState:
         inc.write.parquet(f"{stage}/increment")
         inc = spark.read.parquet(f"{stage}/increment")
 
-        state = self.current_sessions()
+        inc = with_month(inc)
         ids = inc.select("id").distinct()
-        old = state.join(ids, "id", "left_semi")
-        new = current_records(old.unionByName(inc))
+        index = self._index()
+        # Months holding the old versions of these ids, and months of the new rows: a
+        # calendar-bounded list, the only session partitions this increment reads.
+        months = [
+            r[0]
+            for r in index.join(ids, "id", "left_semi")
+            .select(MONTH)
+            .union(inc.select(MONTH))
+            .distinct()
+            .collect()
+        ]
+        state = self._current_in_months(months, index)
+        old = state.join(ids, "id", "left_semi").drop(MONTH)
+        new = with_month(current_records(old.unionByName(inc.drop(MONTH))))
         touched = (
-            prepare_sessions(old.unionByName(new))
+            prepare_sessions(old.unionByName(new.drop(MONTH)))
             .where(F.col("date").isNotNull())
             .select(KEY, "date")
             .distinct()
         )
         after = state.join(ids, "id", "left_anti").unionByName(new)
-        sessions_on_touched = completed_sessions(prepare_sessions(after)).join(
+        sessions_on_touched = completed_sessions(prepare_sessions(after.drop(MONTH))).join(
             touched, [KEY, "date"], "left_semi"
         )
         days = daily_hours(None, bounds=daily_with_bounds(sessions_on_touched))
@@ -153,14 +205,17 @@ class DailyState:
             tombstones.withColumn("deleted", F.lit(True))
         )
         snapshot = self.snapshot_every > 0 and seq > 0 and seq % self.snapshot_every == 0
+        changed = new
         if snapshot:
             # The whole state after this increment: later reads start here.
             kept = self.daily().join(touched, [KEY, "date"], "left_anti")
-            new = after
+            rest = with_month(self.current_sessions()).join(ids, "id", "left_anti")
+            changed = rest.unionByName(new)
             rewritten = kept.withColumn("deleted", F.lit(False)).unionByName(
                 days.withColumn("deleted", F.lit(False))
             )
-        new.write.parquet(f"{self.root}/sessions/seq={seq}/attempt={attempt}")
+        changed.write.partitionBy(MONTH).parquet(f"{self.root}/sessions/seq={seq}/attempt={attempt}")
+        changed.select("id", MONTH).write.parquet(f"{self.root}/index/seq={seq}/attempt={attempt}")
         rewritten.write.parquet(f"{self.root}/daily/seq={seq}/attempt={attempt}")
         mark = inc.agg(F.max("ingested_at").alias("watermark")).select(
             F.lit(seq).cast("bigint").alias("seq"),
