@@ -6,14 +6,15 @@ Categories overlap: a day is in exactly one of `less_than_9h` and `9h_plus`, in
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.parsing import MS_PER_HOUR
-from shiftbook.operators.daily import day_details, target_ms
+from shiftbook.operators.daily import DEFAULT_KEYS, day_details, target_ms
 from shiftbook.operators.rollups import scope_pairs_rows
 
-KEY = "subscriber_id"
 
 # Category names in report order.
 CATEGORIES = ["less_than_9h", "9h_plus", "10h_plus", "11h_plus", "12h_plus", "weekend_work"]
@@ -36,18 +37,18 @@ def category_conditions(duration_ms: Column, date: Column) -> dict[str, Column]:
     }
 
 
-def scoped_day_records(bounds: DataFrame) -> DataFrame:
+def scoped_day_records(bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """day_details rows carrying the day's exact duration_ms for the category tests."""
-    return day_details(bounds, carry=("duration_ms",))
+    return day_details(bounds, keys, carry=("duration_ms",))
 
 
-def duration_categories(bounds: DataFrame) -> DataFrame:
+def duration_categories(bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """One row per scoped worked day and category it belongs to."""
-    scoped = scoped_day_records(bounds)
+    scoped = scoped_day_records(bounds, keys)
     conds = category_conditions(F.col("duration_ms"), F.col("date"))
     labels = F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in conds.items()]))
     return scoped.select(
-        KEY,
+        *keys,
         "scope",
         F.explode(labels).alias("category"),
         "date",
@@ -58,14 +59,16 @@ def duration_categories(bounds: DataFrame) -> DataFrame:
     )
 
 
-def category_counts(people: DataFrame, bounds: DataFrame) -> DataFrame:
+def category_counts(
+    people: DataFrame, bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS
+) -> DataFrame:
     """Days per category for each person and scope, zero counts included."""
-    scoped = scoped_day_records(bounds).select(KEY, "scope", "date", "duration_ms")
+    scoped = scoped_day_records(bounds, keys).select(*keys, "scope", "date", "duration_ms")
     rows = scoped.unionByName(
-        scope_pairs_rows(people, {"date": "date", "duration_ms": "bigint"})
+        scope_pairs_rows(people, {"date": "date", "duration_ms": "bigint"}, keys)
     )
     conds = category_conditions(F.col("duration_ms"), F.col("date"))
-    grouped = rows.groupBy(KEY, "scope").agg(
+    grouped = rows.groupBy(*keys, "scope").agg(
         *[F.count(F.when(c, F.lit(1))).alias(f"c{i}") for i, c in enumerate(conds.values())]
     )
     counts = F.array(
@@ -74,19 +77,21 @@ def category_counts(people: DataFrame, bounds: DataFrame) -> DataFrame:
             for i, n in enumerate(CATEGORIES)
         ]
     )
-    return grouped.select(KEY, "scope", F.inline(counts))
+    return grouped.select(*keys, "scope", F.inline(counts))
 
 
-def category_list_columns(people: DataFrame, bounds: DataFrame) -> DataFrame:
+def category_list_columns(
+    people: DataFrame, bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS
+) -> DataFrame:
     """Per person and scope, one column per category holding its date-ordered day records.
 
     A list holds at most one record per calendar day of the scope, so its size is bounded
     by the calendar, not by the number of sessions.
     """
-    scoped = scoped_day_records(bounds)
+    scoped = scoped_day_records(bounds, keys)
     record = F.struct(*[F.col(c) for c in DAY_RECORD_FIELDS])
     conds = category_conditions(F.col("duration_ms"), F.col("date"))
-    rows = scoped.select(KEY, "scope", record.alias("rec"), "duration_ms", "date").unionByName(
+    rows = scoped.select(*keys, "scope", record.alias("rec"), "duration_ms", "date").unionByName(
         scope_pairs_rows(
             people,
             {
@@ -95,9 +100,10 @@ def category_list_columns(people: DataFrame, bounds: DataFrame) -> DataFrame:
                 "duration_ms": "bigint",
                 "date": "date",
             },
+            keys,
         )
     )
-    return rows.groupBy(KEY, "scope").agg(
+    return rows.groupBy(*keys, "scope").agg(
         *[
             F.sort_array(F.collect_list(F.when(c, F.col("rec")))).alias(name)
             for name, c in conds.items()
@@ -105,10 +111,12 @@ def category_list_columns(people: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
-def category_lists(people: DataFrame, bounds: DataFrame) -> DataFrame:
+def category_lists(
+    people: DataFrame, bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS
+) -> DataFrame:
     """Each category's day records as one date-ordered list per person and scope."""
-    grouped = category_list_columns(people, bounds)
+    grouped = category_list_columns(people, bounds, keys)
     lists = F.array(
         *[F.struct(F.lit(n).alias("category"), F.col(n).alias("days")) for n in CATEGORIES]
     )
-    return grouped.select(KEY, "scope", F.inline(lists))
+    return grouped.select(*keys, "scope", F.inline(lists))

@@ -8,26 +8,29 @@ also holds a value equal to the top edge. Everything is one aggregation per
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftbook.operators.daily import ALL_SCOPE
+from shiftbook.operators.daily import ALL_SCOPE, DEFAULT_KEYS
 from shiftbook.operators.rollups import scope_pairs_rows
 
-KEY = "subscriber_id"
 HOURS = 24
 
 
-def clock_histogram(people: DataFrame, completed: DataFrame, minute_col: str) -> DataFrame:
+def clock_histogram(
+    people: DataFrame, completed: DataFrame, minute_col: str, keys: Sequence[str] = DEFAULT_KEYS
+) -> DataFrame:
     """Sessions per one-hour bin of `minute_col` for every person and scope."""
     scopes = F.array_compact(
         F.array(F.lit(ALL_SCOPE), F.lpad(F.year("date").cast("string"), 4, "0"))
     )
     rows = completed.select(
-        KEY, F.explode(scopes).alias("scope"), F.col(minute_col).alias("m")
-    ).unionByName(scope_pairs_rows(people, {"m": "int"}))
+        *keys, F.explode(scopes).alias("scope"), F.col(minute_col).alias("m")
+    ).unionByName(scope_pairs_rows(people, {"m": "int"}, keys))
     hour = F.floor(F.col("m") / 60)
-    grouped = rows.groupBy(KEY, "scope").agg(
+    grouped = rows.groupBy(*keys, "scope").agg(
         F.min("m").alias("lo_m"),
         F.max("m").alias("hi_m"),
         *[F.count(F.when(hour == h, F.lit(1))).alias(f"h{h}") for h in range(HOURS)],
@@ -36,7 +39,7 @@ def clock_histogram(people: DataFrame, completed: DataFrame, minute_col: str) ->
     hi0 = F.coalesce(F.ceil(F.col("hi_m") / 60), F.lit(HOURS)).cast("int")
     same = lo0 == hi0
     ranged = grouped.select(
-        KEY,
+        *keys,
         "scope",
         F.when(same, F.greatest(lo0 - 1, F.lit(0))).otherwise(lo0).alias("lo"),
         F.when(same, F.least(hi0 + 1, F.lit(HOURS))).otherwise(hi0).alias("hi"),
@@ -45,9 +48,9 @@ def clock_histogram(people: DataFrame, completed: DataFrame, minute_col: str) ->
     )
     b = F.col("bin_start")
     return ranged.select(
-        KEY, "scope", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("bin_start"), "hi", "c"
+        *keys, "scope", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("bin_start"), "hi", "c"
     ).select(
-        KEY,
+        *keys,
         "scope",
         b.cast("int").alias("bin_start"),
         (b + 1).cast("int").alias("bin_end"),
@@ -58,9 +61,13 @@ def clock_histogram(people: DataFrame, completed: DataFrame, minute_col: str) ->
     )
 
 
-def arrival_histogram(people: DataFrame, completed: DataFrame) -> DataFrame:
-    return clock_histogram(people, completed, "arrival_minute")
+def arrival_histogram(
+    people: DataFrame, completed: DataFrame, keys: Sequence[str] = DEFAULT_KEYS
+) -> DataFrame:
+    return clock_histogram(people, completed, "arrival_minute", keys)
 
 
-def exit_histogram(people: DataFrame, completed: DataFrame) -> DataFrame:
-    return clock_histogram(people, completed, "exit_minute")
+def exit_histogram(
+    people: DataFrame, completed: DataFrame, keys: Sequence[str] = DEFAULT_KEYS
+) -> DataFrame:
+    return clock_histogram(people, completed, "exit_minute", keys)

@@ -70,3 +70,38 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         )
     )
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_pooled_reports_equal_one_persons_reports(w):
+    """With keys=(), every report over one person's rows equals that person's report."""
+    from shiftbook.operators import categories as cat_ops
+
+    person = "42"
+    mine = w.completed.where(F.col("subscriber_id") == person)
+    people = w.people.where(F.col("subscriber_id") == person)
+    bounds_k = daily.daily_with_bounds(mine)
+    bounds_p = daily.daily_with_bounds(mine, keys=())
+    daily_k = daily.daily_hours(None, bounds=bounds_k)
+    daily_p = daily.daily_hours(None, keys=(), bounds=bounds_p)
+    pairs = [
+        (rollups.monthly_hours(daily_k), rollups.monthly_hours(daily_p, keys=())),
+        (rollups.yearly_comparison(daily_k), rollups.yearly_comparison(daily_p, keys=())),
+        (rollups.weekday_average(people, daily_k), rollups.weekday_average(people.select(), daily_p, keys=())),
+        (rollups.overall_summary(people, bounds_k), rollups.overall_summary(people.select(), bounds_p, keys=())),
+        (cat_ops.category_counts(people, bounds_k), cat_ops.category_counts(people.select(), bounds_p, keys=())),
+        (histograms.exit_histogram(people, mine), histograms.exit_histogram(people.select(), mine, keys=())),
+    ]
+    for keyed, pooled in pairs:
+        keyed = keyed.drop("subscriber_id")
+        assert keyed.exceptAll(pooled).count() == 0 and pooled.exceptAll(keyed).count() == 0
+
+
+def test_pooled_summary_on_empty_input_has_one_row(spark):
+    from shiftbook.sources.tables import LANDING_SCHEMA_DDL
+    from shiftbook.operators import records, sessions
+
+    empty = spark.createDataFrame([], LANDING_SCHEMA_DDL)
+    completed = sessions.completed_sessions(sessions.prepare_sessions(records.current_records(empty)))
+    s = rollups.overall_summary(spark.range(1).select(), daily.daily_with_bounds(completed, keys=()), keys=())
+    rows = s.collect()
+    assert len(rows) == 1 and rows[0].days_count == 0 and rows[0].total_hours == 0.0
