@@ -60,15 +60,24 @@ class DailyState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshot_every = snapshot_every
+        self._known_commits: list[tuple[int, str, object, bool]] | None = None
 
     # ------------------------------------------------------------ commits
 
     def _commit_rows(self) -> list[tuple[int, str, object, bool]]:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
-        except Exception:
-            return []
-        return sorted((r["seq"], r["attempt"], r["watermark"], bool(r["snapshot"])) for r in rows)
+        """Commit markers (a handful of tiny rows), read once and refreshed after a commit.
+
+        One state folder has one writer at a time, so the cached list stays current.
+        """
+        if self._known_commits is None:
+            try:
+                rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
+            except Exception:
+                rows = []
+            self._known_commits = sorted(
+                (r["seq"], r["attempt"], r["watermark"], bool(r["snapshot"])) for r in rows
+            )
+        return self._known_commits
 
     def _commits(self) -> list[tuple[int, str, object]]:
         return [(seq, att, mark) for seq, att, mark, _ in self._commit_rows()]
@@ -224,6 +233,7 @@ class DailyState:
             F.lit(snapshot).alias("snapshot"),
         )
         mark.coalesce(1).write.parquet(f"{self.root}/_commits/commit={seq}")
+        self._known_commits = None
         return True
 
 
