@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from shiftbook.plans import report_job
 from shiftbook.sources import export_pages as pages_src
