@@ -235,22 +235,31 @@ def score_unreviewed(model, features: DataFrame, verdicts: DataFrame) -> DataFra
 # ------------------------------------------------------------------ forecast
 
 
-def monthly_hours_forecast(monthly_all: DataFrame, history_months: int = 6) -> DataFrame:
-    """Next month's hours per person: the lower of last month and the recent 3-month level.
-
-    The target is the month after the latest month in the data. Months without work count
-    as 0. Taking the lower of the two keeps the forecast from overshooting when recent
-    work drops (leavers, partial months), at the cost of a slight low bias otherwise.
+def monthly_hours_forecast(monthly_all: DataFrame, horizon=None, history_months: int = 6) -> DataFrame:
+    """Next month's hours per person: the lower of the last complete month and the level of
+    the last three complete months.
+
+    The target is the month after the latest month in the data. `horizon` (a date Column,
+    the last worked date in the data) tells whether that latest month is complete; when it
+    ends before the month does, the partial month is left out of the history rather than
+    read as a collapse in hours. Months without work count as 0. Taking the lower of the
+    two keeps the forecast from overshooting when work drops (leavers, short months).
+    People qualify with work in one of the `history_months` months before the target.
     """
     latest = monthly_all.select(F.max("month")).scalar()
     target = F.add_months(latest, 1)
-    offset = F.months_between(target, F.col("month")).cast("int")
-    recent = monthly_all.where((offset >= 1) & (offset <= history_months))
-    per_person = recent.groupBy(KEY).agg(
-        F.sum(F.when(offset == 1, F.col("total_hours")).otherwise(0.0)).alias("last"),
-        (F.sum(F.when(offset <= 3, F.col("total_hours")).otherwise(0.0)) / 3).alias("level3"),
+    if horizon is None:
+        last_complete = latest
+    else:
+        last_complete = F.when(horizon < F.last_day(latest), F.add_months(latest, -1)).otherwise(latest)
+    back = F.months_between(last_complete, F.col("month")).cast("int") + 1
+    ahead = F.months_between(target, F.col("month")).cast("int")
+    per_person = monthly_all.groupBy(KEY).agg(
+        F.count(F.when((ahead >= 1) & (ahead <= history_months), F.lit(1))).alias("recent_months"),
+        F.sum(F.when(back == 1, F.col("total_hours")).otherwise(0.0)).alias("last"),
+        (F.sum(F.when((back >= 1) & (back <= 3), F.col("total_hours")).otherwise(0.0)) / 3).alias("level3"),
     )
-    return per_person.select(
+    return per_person.where(F.col("recent_months") > 0).select(
         KEY,
         target.alias("target_month"),
         F.greatest(F.least("last", "level3"), F.lit(0.0)).alias("forecast_hours"),
@@ -265,7 +274,8 @@ def forecast_backtest(monthly_all: DataFrame) -> tuple[float, float, int]:
     """
     latest = monthly_all.select(F.max("month")).scalar()
     history = monthly_all.where(F.col("month") < latest)
-    forecast = monthly_hours_forecast(history)
+    # Fitted on the months before the latest one, whose history ends on a month's last day.
+    forecast = monthly_hours_forecast(history, F.date_sub(latest, 1))
     actual = monthly_all.where(F.col("month") == latest).select(KEY, F.col("total_hours").alias("actual"))
     naive = history.where(F.col("month") == F.add_months(latest, -1)).select(
         KEY, F.col("total_hours").alias("naive")

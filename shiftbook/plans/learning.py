@@ -32,8 +32,9 @@ def review_rejection_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_hours_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each person's forecast hours for the month after the last month with data."""
-    monthly = rollups.monthly_hours(Inputs(spark, base_dir).daily)
-    return models.monthly_hours_forecast(monthly.where(F.col("scope") == "all"))
+    daily = Inputs(spark, base_dir).daily
+    monthly = rollups.monthly_hours(daily).where(F.col("scope") == "all")
+    return models.monthly_hours_forecast(monthly, daily.select(F.max("date")).scalar())
 
 
 def missing_exit_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
