@@ -292,7 +292,9 @@ def streaming_review_verdicts(reviews_stream: DataFrame, root: str) -> DataFrame
 
 
 def _hour_of(ntz_col: str):
-    return F.date_trunc("HOUR", F.col(ntz_col))
+    """Start of the clock hour of a wall-clock timestamp, as TIMESTAMP_NTZ (zone-free)."""
+    hour_us = 3_600_000_000
+    return from_epoch_us(F.floor(epoch_us(ntz_col) / hour_us) * hour_us)
 
 
 def ingest_rate_hourly(records_stream: DataFrame, root: str) -> DataFrame:
