@@ -48,7 +48,7 @@ def record_validation(current: DataFrame, subscribers: DataFrame) -> DataFrame:
         "unknown_subscriber": F.col("_known").isNull(),
     }
     issues = F.sort_array(
-        F.array_compact(F.array(*[F.when(t, F.lit(code)) for code, t in tests.items()]))
+        F.array_compact(F.array(*[F.when(tests[code], F.lit(code)) for code in ISSUE_CODES]))
     )
     return (
         rows.select("id", KEY, issues.alias("issues"))

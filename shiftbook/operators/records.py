@@ -9,7 +9,7 @@ ever sorted or collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.sources.tables import RECORD_FIELDS
@@ -17,11 +17,6 @@ from shiftbook.sources.tables import RECORD_FIELDS
 LANDING_COLUMNS = RECORD_FIELDS + ["ingested_at"]
 
 
-def _latest(columns: list[str], order: Column) -> list[Column]:
-    winner = F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("w")
-    return [winner]
-
-
 # Fields the typed session columns are derived from.
 SESSION_SOURCE_FIELDS = [
     "subscriber_id",
@@ -136,6 +131,6 @@ def merge_versions(current: DataFrame, page_records: DataFrame) -> DataFrame:
     return (
         landing.unionByName(pages)
         .groupBy("id")
-        .agg(*_latest(others, order))
+        .agg(F.max_by(F.struct(*others), order).alias("w"))
         .select("id", *[F.col(f"w.{c}").alias(c) for c in others])
     )
