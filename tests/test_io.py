@@ -47,6 +47,8 @@ def test_page_parsing_sets_bad_pages_aside(spark):
         (3, "900", 3, json.dumps({"data": None})),
         (4, "901", 1, json.dumps({"per_page": 50})),
         (5, "901", 1, ""),
+        (6, "901", 2, json.dumps({"data": [RECORD]}) + " trailing text"),
+        (7, "901", 3, "\n  " + json.dumps({"data": []}, indent=2) + "\n"),
     ]
     import datetime as dt
 
@@ -58,10 +60,11 @@ def test_page_parsing_sets_bad_pages_aside(spark):
     assert [(r.page_id, r.record_pos, r.id, r.duration_minutes) for r in recs] == [
         (1, 0, 7, "560"), (1, 1, 8, "NaN"),
     ]
-    assert sorted(r.page_id for r in pages_src.bad_pages(parsed).collect()) == [2, 5]
+    assert sorted(r.page_id for r in pages_src.bad_pages(parsed).collect()) == [2, 5, 6]
     comp = {r.subscriber_id: r for r in pages_src.export_completeness(parsed).collect()}
     assert comp["900"].pages_expected == 3 and comp["900"].missing_pages == [2]
     assert comp["900"].records_received == 2 and comp["901"].pages_expected == 0
+    assert comp["901"].pages_ok == 2
 
 
 def test_no_pages_is_an_error(spark):
