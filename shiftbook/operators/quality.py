@@ -1,8 +1,8 @@
 """Data-quality checks on current records and sessions.
 
 All checks are single-pass projections or hash aggregations. Lookups against the
-people table are plain equi-joins; Spark broadcasts that side only when its measured
-size is under `spark.sql.autoBroadcastJoinThreshold`, and shuffles it otherwise.
+people table go through `lookup_join`: broadcast when a bounded count proves the table
+small, a shuffle join with adaptive skew splitting otherwise.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.functions.parsing import MS_PER_DAY, MS_PER_HOUR, is_plain_number
+from shiftbook.operators.joins import lookup_join
 from shiftbook.operators.records import LANDING_COLUMNS
 from shiftbook.operators.sessions import COMPLETED_STATUS, STARTED_STATUS, with_session_columns
 
@@ -31,10 +32,15 @@ ISSUE_CODES = [
 
 def record_validation(current: DataFrame, subscribers: DataFrame) -> DataFrame:
     """One row per current record with at least one issue, issues sorted and distinct."""
-    known = subscribers.select(F.col(KEY).alias("_known")).distinct()
-    rows = with_session_columns(
-        current.select("id", KEY, "enter_date_time", "exit_date_time", "duration_minutes", "status")
-    ).join(known, F.col(KEY) == F.col("_known"), "left")
+    known = subscribers.select(F.col(KEY).alias("_known"), F.lit(True).alias("_is_known")).distinct()
+    rows = lookup_join(
+        with_session_columns(
+            current.select("id", KEY, "enter_date_time", "exit_date_time", "duration_minutes", "status")
+        ).withColumn("_known", F.col(KEY)),
+        known,
+        "_known",
+        "left",
+    )
     status = F.col("status")
     tests = {
         "bad_enter": F.col("enter_date_time").isNotNull() & F.col("enter_ts").isNull(),
@@ -45,7 +51,7 @@ def record_validation(current: DataFrame, subscribers: DataFrame) -> DataFrame:
         "no_exit_completed": (status == COMPLETED_STATUS) & F.col("exit_ts").isNull(),
         "exit_before_enter": F.col("exit_ts") < F.col("enter_ts"),
         "over_24h": F.col("duration_ms") > F.lit(MS_PER_DAY),
-        "unknown_subscriber": F.col("_known").isNull(),
+        "unknown_subscriber": F.col("_is_known").isNull(),
     }
     issues = F.sort_array(
         F.array_compact(F.array(*[F.when(tests[code], F.lit(code)) for code in ISSUE_CODES]))
@@ -103,7 +109,7 @@ def orphan_subscribers(prepared: DataFrame, subscribers: DataFrame) -> DataFrame
     known = subscribers.select(KEY).distinct()
     is_completed = (F.col("status") == COMPLETED_STATUS) & F.col("duration_ms").isNotNull()
     return (
-        prepared.join(known, KEY, "left_anti")
+        lookup_join(prepared, known, KEY, "left_anti")
         .groupBy(KEY)
         .agg(
             F.count(F.lit(1)).alias("records"),
@@ -121,9 +127,11 @@ def sessions_outside_employment(completed: DataFrame, subscribers: DataFrame) ->
         F.col("left_on").isNotNull() & (F.col("date") > F.col("left_on")), F.lit("after_leaving")
     )
     return (
-        completed.where(F.col("date").isNotNull())
-        .select("id", KEY, "date", "duration_ms")
-        .join(people, KEY)
+        lookup_join(
+            completed.where(F.col("date").isNotNull()).select("id", KEY, "date", "duration_ms"),
+            people,
+            KEY,
+        )
         .select("id", KEY, "date", side.alias("side"), "duration_ms")
         .where(F.col("side").isNotNull())
     )

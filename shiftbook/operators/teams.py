@@ -2,7 +2,8 @@
 
 A person's team comes from the people table by exact subscriber_id; people missing
 there, or with a null team, form the group with a null team_id. The people table is
-one row per person, so the lookup join never multiplies daily rows.
+one row per person, so the lookup join never multiplies daily rows; it is broadcast only
+when a bounded count proves it small (see `operators.joins`).
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import functions as F
 from shiftbook.functions.parsing import MS_PER_HOUR
 from shiftbook.operators.categories import WEEKEND_DAYS
 from shiftbook.operators.daily import DEFAULT_TARGET_HOURS
+from shiftbook.operators.joins import lookup_join
 
 KEY = "subscriber_id"
 
 
 def with_team(daily: DataFrame, subscribers: DataFrame) -> DataFrame:
     teams = subscribers.select(KEY, F.col("team_id").cast("bigint").alias("team_id"))
-    return daily.join(teams, KEY, "left")
+    return lookup_join(daily, teams, KEY, "left")
 
 
 def team_daily_hours(daily: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def personal_target_attainment(daily: DataFrame, subscribers: DataFrame) -> Data
     """Per person and year, days reaching the person's own target (9 hours when unset)."""
     targets = subscribers.select(KEY, "target_hours")
     target = F.coalesce(F.col("target_hours").cast("double"), F.lit(float(DEFAULT_TARGET_HOURS)))
-    rows = daily.join(targets, KEY, "left").withColumn("target", target)
+    rows = lookup_join(daily, targets, KEY, "left").withColumn("target", target)
     return (
         rows.groupBy(KEY, "year", "target")
         .agg(
