@@ -105,3 +105,19 @@ def test_pooled_summary_on_empty_input_has_one_row(spark):
     s = rollups.overall_summary(spark.range(1).select(), daily.daily_with_bounds(completed, keys=()), keys=())
     rows = s.collect()
     assert len(rows) == 1 and rows[0].days_count == 0 and rows[0].total_hours == 0.0
+
+
+@pytest.mark.parametrize("bucket_hours", [1, 24 * 7])
+def test_interval_buckets_do_not_change_results(spark, sf001, w, bucket_hours):
+    from compare import assert_same_rows, duckdb_rows
+    from shiftbook.operators import intervals
+    from shiftbook.plans import spans
+
+    assert_same_rows(
+        intervals.overlapping_sessions(w.completed, bucket_hours=bucket_hours),
+        duckdb_rows(spans.OVERLAPPING_SESSIONS_SQL, sf001),
+    )
+    assert_same_rows(
+        intervals.continuous_shifts(w.completed, bucket_hours=bucket_hours),
+        duckdb_rows(spans.CONTINUOUS_SHIFTS_SQL, sf001),
+    )
