@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftbook.plans import report_job
 from shiftbook.sources import export_pages as pages_src
@@ -112,3 +113,36 @@ def test_summary_document_has_explicit_nulls(spark):
     doc = json.loads(report_job.summary_documents(current.select("subscriber_id").distinct(), bounds).first().document)
     assert len(doc) == 12 and doc["start_date"] is None and doc["avg_exit"] is None
     assert doc["yearly_stats"] == [] and doc["duration_categories"]["weekend_work"] == []
+
+
+def test_report_tables_equal_standalone_queries(spark, sf0001, scratch):
+    from pathlib import Path
+
+    from shiftbook.plans import core, reports
+
+    records = spark.read.parquet(f"{sf0001}/attendance_records.parquet")
+    root = scratch / "report-eq"
+    report_job.build_report(records, str(root))
+    run_dir = sorted((root / "versions").iterdir())[-1]
+    standalone = {
+        "daily_hours": core.scoped_daily_hours,
+        "day_details": core.day_details,
+        "monthly_hours": reports.monthly_hours,
+        "weekday_average": reports.weekday_average,
+        "arrival_histogram": reports.arrival_histogram,
+        "exit_histogram": reports.exit_histogram,
+        "duration_categories": reports.duration_categories,
+        "category_counts": reports.category_counts,
+        "yearly_comparison": reports.yearly_comparison,
+        "overall_summary": reports.overall_summary,
+    }
+    for name, runner in standalone.items():
+        expected = runner(spark, sf0001)
+        written = spark.read.parquet(str(Path(run_dir) / name)).withColumn(
+            "scope", F.col("scope").cast("string")
+        )
+        if "scope" not in expected.columns:
+            expected = expected.withColumn("scope", F.lit("all"))
+        written = written.select(*expected.columns)
+        assert written.exceptAll(expected).count() == 0, name
+        assert expected.exceptAll(written).count() == 0, name
