@@ -157,3 +157,26 @@ def team_tree_hours(daily: DataFrame, subscribers: DataFrame, teams: DataFrame)
         .agg(F.count_distinct(KEY).alias("people"), F.sum("ms").alias("ms"))
         .select("team_id", "year", "people", (F.col("ms") / MS_PER_HOUR).alias("total_hours"))
     )
+
+
+def site_daily_hours(daily: DataFrame, subscribers: DataFrame, teams: DataFrame) -> DataFrame:
+    """People, person-days meeting the target and hours per site and day.
+
+    A person's site is their team's site, trimmed and lower-cased so spellings of one place
+    meet; people without a team, with a team absent from the teams table or a team without
+    a site form the group with a null site.
+    """
+    sites = teams.select(
+        F.col("team_id").cast("bigint").alias("team_id"),
+        F.lower(F.trim(F.col("site"))).alias("site"),
+    )
+    rows = lookup_join(with_team(daily, subscribers), sites, "team_id", "left")
+    return (
+        rows.groupBy("site", "date")
+        .agg(
+            F.count(F.lit(1)).alias("people"),
+            F.count_if("meets_9h").alias("people_met_9h"),
+            F.sum("duration_ms").cast("bigint").alias("duration_ms"),
+        )
+        .withColumn("total_hours", F.col("duration_ms") / MS_PER_HOUR)
+    )

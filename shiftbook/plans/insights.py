@@ -384,3 +384,18 @@ def review_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reviewer: how long after a session's end its reviews come."""
     w = Inputs(spark, base_dir)
     return reviews.review_turnaround(w.reviews, w.prepared)
+
+
+def site_daily_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours and headcount per site (trimmed, lower-cased) and day, for facility planning."""
+    w = Inputs(spark, base_dir)
+    return teams.site_daily_hours(w.daily, w.subscribers, w.teams)
+
+
+SITE_DAILY_HOURS_SQL = with_ctes(*DAILY_CTES, TEAM_CTE) + """
+SELECT lower(trim(t.site)) AS site, d.date, CAST(count(*) AS BIGINT) AS people,
+       CAST(count_if(d.meets_9h) AS BIGINT) AS people_met_9h,
+       CAST(sum(d.duration_ms) AS BIGINT) AS duration_ms,
+       CAST(sum(d.duration_ms) AS BIGINT) / 3600000 AS total_hours
+FROM team_days d LEFT JOIN teams t ON CAST(t.team_id AS BIGINT) = d.team_id
+GROUP BY 1, 2"""
