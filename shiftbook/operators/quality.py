@@ -1,6 +1,6 @@
 """Data-quality checks on current records and sessions.
 
-All checks are single-pass projections or hash aggregations. Lookups against the
+All checks are single-pass projections or aggregations. Lookups against the
 people table go through `lookup_join`: broadcast when a bounded count proves the table
 small, a shuffle join with adaptive skew splitting otherwise.
 """

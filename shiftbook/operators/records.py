@@ -2,9 +2,10 @@
 
 The landing table holds every version of a session as it arrived: the early `started`
 snapshot, the `completed` one, later manual corrections and exact repeats of batches
-loaded twice. All reductions here are hash aggregations with `max_by`, so each mapper
-keeps one candidate per id before the shuffle (partial aggregation) and no id group is
-ever sorted or collected.
+loaded twice. All reductions here are aggregations by id (a `max` over one struct, or
+`max_by`): each mapper keeps one candidate per id before the shuffle (partial
+aggregation), and no id's versions are ever collected into a list. Text-valued buffers
+make Spark use its sort-based aggregate, which spills to disk instead of failing.
 """
 
 from __future__ import annotations
