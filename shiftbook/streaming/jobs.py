@@ -15,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from shiftbook.functions.parsing import MS_PER_HOUR
@@ -54,6 +55,14 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, path: str | None = Non
         raise q.exception()
 
 
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Rows a stream has written to `path`; no rows (with `schema`) when none were written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
+
+
 def as_event_time(ntz_col: str):
     """A TIMESTAMP with the same wall-clock reading, for watermarks (which need TIMESTAMP)."""
     return F.timestamp_micros(epoch_us(ntz_col))
@@ -109,7 +118,10 @@ class CurrentVersionsLog:
 
     def last_landing(self):
         """The greatest ingested_at of any row folded in so far, as a scalar Column."""
-        return self.spark.read.parquet(f"{self.root}/_progress").select(F.max("max_ingested_at")).scalar()
+        progress = read_output(
+            self.spark, f"{self.root}/_progress", "batch_id BIGINT, max_ingested_at TIMESTAMP_NTZ"
+        )
+        return progress.select(F.max("max_ingested_at")).scalar()
 
     def read(self) -> DataFrame:
         snap = self._latest_snapshot()
@@ -197,8 +209,9 @@ def late_rows(records_stream: DataFrame) -> DataFrame:
 
 
 def streaming_late_records(records_stream: DataFrame, root: str) -> DataFrame:
-    run_to_end(late_rows(records_stream).writeStream.format("parquet"), f"{root}/_checkpoint", f"{root}/late")
-    return records_stream.sparkSession.read.parquet(f"{root}/late")
+    late = late_rows(records_stream)
+    run_to_end(late.writeStream.format("parquet"), f"{root}/_checkpoint", f"{root}/late")
+    return read_output(records_stream.sparkSession, f"{root}/late", late.schema)
 
 
 # ------------------------------------------------------------------ export pages
@@ -211,18 +224,14 @@ def streaming_page_ingest(pages_stream: DataFrame, root: str) -> tuple[DataFrame
     file sink's commit log makes every page's output appear exactly once across restarts.
     """
     parsed = pages_src.parse_pages(pages_stream)
-    run_to_end(
-        pages_src.page_records(parsed).writeStream.format("parquet"),
-        f"{root}/_checkpoint_records",
-        f"{root}/records",
-    )
-    run_to_end(
-        pages_src.bad_pages(parsed).writeStream.format("parquet"),
-        f"{root}/_checkpoint_quarantine",
-        f"{root}/quarantine",
-    )
+    records, bad = pages_src.page_records(parsed), pages_src.bad_pages(parsed)
+    run_to_end(records.writeStream.format("parquet"), f"{root}/_checkpoint_records", f"{root}/records")
+    run_to_end(bad.writeStream.format("parquet"), f"{root}/_checkpoint_quarantine", f"{root}/quarantine")
     spark = pages_stream.sparkSession
-    return spark.read.parquet(f"{root}/records"), spark.read.parquet(f"{root}/quarantine")
+    return (
+        read_output(spark, f"{root}/records", records.schema),
+        read_output(spark, f"{root}/quarantine", bad.schema),
+    )
 
 
 # ------------------------------------------------------------------ monthly, watermarked
@@ -258,9 +267,9 @@ def monthly_hours_watermarked(records_stream: DataFrame, lateness: str = "45 day
 
 
 def streaming_monthly_hours_watermark(records_stream: DataFrame, root: str) -> DataFrame:
-    writer = monthly_hours_watermarked(records_stream).writeStream.outputMode("append").format("parquet")
-    run_to_end(writer, f"{root}/_checkpoint", f"{root}/monthly")
-    return records_stream.sparkSession.read.parquet(f"{root}/monthly")
+    monthly = monthly_hours_watermarked(records_stream)
+    run_to_end(monthly.writeStream.outputMode("append").format("parquet"), f"{root}/_checkpoint", f"{root}/monthly")
+    return read_output(records_stream.sparkSession, f"{root}/monthly", monthly.schema)
 
 
 # ------------------------------------------------------------------ reviews
@@ -277,7 +286,8 @@ def streaming_review_verdicts(reviews_stream: DataFrame, root: str) -> DataFrame
     updates = latest_verdicts(reviews_stream)
     writer = updates.writeStream.outputMode("update").foreachBatch(_append_log(f"{root}/updates"))
     run_to_end(writer, f"{root}/_checkpoint")
-    log = spark.read.parquet(f"{root}/updates")
+    logged = T.StructType(updates.schema.fields + [T.StructField("batch_id", T.LongType())])
+    log = read_output(spark, f"{root}/updates", logged)
     return log.groupBy("record_id").agg(
         F.max_by(F.struct("verdict", "reviews", "last_reviewed_at"), "batch_id").alias("r")
     ).select(
@@ -322,15 +332,23 @@ def ingest_rate_hourly(records_stream: DataFrame, root: str) -> DataFrame:
 
     run_to_end(typed.writeStream.foreachBatch(fold), f"{root}/_checkpoint")
     counts = (
-        spark.read.parquet(f"{root}/counts")
+        read_output(
+            spark,
+            f"{root}/counts",
+            "batch_id BIGINT, window_start TIMESTAMP_NTZ, rows BIGINT, late_rows BIGINT",
+        )
         .dropDuplicates(["batch_id", "window_start"])
         .groupBy("window_start")
         .agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
     )
-    ids = spark.read.parquet(f"{root}/ids").groupBy("window_start").agg(
+    ids = read_output(spark, f"{root}/ids", "window_start TIMESTAMP_NTZ, id BIGINT").groupBy(
+        "window_start"
+    ).agg(
         F.count_distinct("id").alias("ids")
     )
-    people = spark.read.parquet(f"{root}/people").groupBy("window_start").agg(
+    people = read_output(
+        spark, f"{root}/people", "window_start TIMESTAMP_NTZ, subscriber_id STRING"
+    ).groupBy("window_start").agg(
         F.count_distinct(KEY).alias("people")
     )
     return counts.join(ids, "window_start").join(people, "window_start").select(

@@ -114,3 +114,20 @@ def test_current_versions_log_snapshots(spark, sf001, scratch, landing_parts):
     assert _same(log.read(), core.current_records(spark, sf001))
     latest = Inputs(spark, sf001).records.agg(F.max("ingested_at")).first()[0]
     assert spark.range(1).select(log.last_landing()).first()[0] == latest
+
+
+def test_streams_over_an_empty_folder_return_no_rows(spark, scratch):
+    empty = scratch / "empty-stream"
+    empty.mkdir()
+
+    def stream():
+        return jobs.read_stream(spark, str(empty), LANDING_SCHEMA_DDL)
+
+    assert jobs.streaming_records_upsert(stream(), str(scratch / "e1")).count() == 0
+    assert jobs.streaming_open_session_alerts(stream(), str(scratch / "e2")).count() == 0
+    assert jobs.streaming_late_records(stream(), str(scratch / "e3")).count() == 0
+    assert jobs.streaming_monthly_hours_watermark(stream(), str(scratch / "e4")).count() == 0
+    assert jobs.ingest_rate_hourly(stream(), str(scratch / "e5")).count() == 0
+    assert jobs.streaming_daily_hours(stream(), str(scratch / "e6")).count() == 0
+    reviews = jobs.read_stream(spark, str(empty), REVIEWS_SCHEMA_DDL)
+    assert jobs.streaming_review_verdicts(reviews, str(scratch / "e7")).count() == 0
