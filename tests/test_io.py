@@ -146,3 +146,12 @@ def test_report_tables_equal_standalone_queries(spark, sf0001, scratch):
         written = written.select(*expected.columns)
         assert written.exceptAll(expected).count() == 0, name
         assert expected.exceptAll(written).count() == 0, name
+
+
+def test_command_line_report(spark, sf0001, scratch, capsys):
+    from shiftbook.__main__ import main
+
+    main(["report", "--tables", sf0001, "--out", str(scratch / "cli-report")])
+    lines = [l.split("\t") for l in capsys.readouterr().out.strip().splitlines()]
+    assert ["day_details", "all"] in [l[:2] for l in lines]
+    assert all(int(n) > 0 for _, _, n in lines)
