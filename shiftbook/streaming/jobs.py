@@ -240,22 +240,32 @@ def streaming_page_ingest(pages_stream: DataFrame, root: str) -> tuple[DataFrame
 def monthly_hours_watermarked(records_stream: DataFrame, lateness: str = "45 days") -> DataFrame:
     """Monthly hours per person with an event-time watermark on the session's month.
 
-    A session counts in the month of its enter time, with the first completed version of
-    each id to arrive (later corrections need retraction, which streaming_daily_hours
-    does). A month is final once the watermark passes it; rows for months already behind
-    the watermark are dropped as too late.
+    Two chained event-time aggregations: the newest version of each session while its
+    month is open (so a correction that lands in time replaces the earlier version), then
+    the month's sum over sessions whose newest version is completed with a duration. A
+    month is final once the watermark passes it; versions for months already behind the
+    watermark are dropped as too late.
     """
-    typed = with_session_columns(records_stream.select(*LANDING_COLUMNS))
-    done = typed.where(
-        (F.col("status") == COMPLETED_STATUS) & F.col("duration_ms").isNotNull() & F.col("date").isNotNull()
+    typed = with_session_columns(records_stream.select(*LANDING_COLUMNS)).where(
+        F.col("date").isNotNull()
     )
     month_start = F.timestamp_micros(epoch_us(F.trunc("date", "month").cast("timestamp_ntz")))
-    return (
-        done.withColumn("month_ts", month_start)
+    newest = (
+        typed.withColumn("month_ts", month_start)
         .withWatermark("month_ts", lateness)
-        .dropDuplicatesWithinWatermark(["id"])
-        .groupBy(KEY, "month_ts")
-        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("duration_ms").alias("duration_ms"))
+        .groupBy("id", "month_ts")
+        .agg(
+            F.max_by(
+                F.struct(KEY, "status", "duration_ms"), F.struct("updated_at", "ingested_at")
+            ).alias("v")
+        )
+    )
+    done = newest.where(
+        (F.col("v.status") == COMPLETED_STATUS) & F.col("v.duration_ms").isNotNull()
+    )
+    return (
+        done.groupBy(F.col(f"v.{KEY}").alias(KEY), "month_ts")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("v.duration_ms").alias("duration_ms"))
         .select(
             KEY,
             F.to_date(from_epoch_us(F.unix_micros("month_ts"))).alias("month"),

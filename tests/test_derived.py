@@ -113,13 +113,17 @@ def test_exit_imputation_on_made_up_rows(spark):
 
 def test_month_watermark_finalises_and_drops_late_rows(spark, scratch):
     # Made-up landing batches: January and February first, then March and a late January row.
-    def rows(items):
+    def rows(items, minutes="60", updated="u"):
         return [
-            (i, "P", e, None, "60", None, "completed", "0", "x", "u", dt.datetime(2026, 4, 1)) for i, e in items
+            (i, "P", e, None, minutes, None, "completed", "0", "x", updated, dt.datetime(2026, 4, 1))
+            for i, e in items
         ]
 
     first = rows([(1, "2026-01-10 09:00:00"), (2, "2026-02-10 09:00:00")])
-    second = rows([(3, "2026-03-10 09:00:00"), (4, "2026-01-20 09:00:00")])
+    # A correction of session 2 (newer version, 120 minutes) lands while February is open.
+    second = rows([(3, "2026-03-10 09:00:00"), (4, "2026-01-20 09:00:00")]) + rows(
+        [(2, "2026-02-10 09:00:00")], minutes="120", updated="v"
+    )
     folder = scratch / "landing"
     spark.createDataFrame(first, LANDING_SCHEMA_DDL).coalesce(1).write.parquet(str(folder / "b1"))
     stream_dir = scratch / "stream"
@@ -136,6 +140,7 @@ def test_month_watermark_finalises_and_drops_late_rows(spark, scratch):
     s = jobs.read_stream(spark, str(stream_dir), LANDING_SCHEMA_DDL, max_files_per_trigger=1)
     writer = jobs.monthly_hours_watermarked(s, lateness="1 day").writeStream.outputMode("append").format("parquet")
     jobs.run_to_end(writer, f"{root}/_checkpoint", f"{root}/monthly")
-    out = {r.month: r.sessions for r in spark.read.parquet(f"{root}/monthly").collect()}
-    assert out.get(dt.date(2026, 1, 1)) == 1
+    out = {r.month: (r.sessions, r.duration_ms) for r in spark.read.parquet(f"{root}/monthly").collect()}
+    assert out.get(dt.date(2026, 1, 1)) == (1, 3_600_000)
+    assert out.get(dt.date(2026, 2, 1)) == (1, 7_200_000)
     assert dt.date(2026, 3, 1) not in out
