@@ -155,3 +155,25 @@ def test_command_line_report(spark, sf0001, scratch, capsys):
     lines = [l.split("\t") for l in capsys.readouterr().out.strip().splitlines()]
     assert ["day_details", "all"] in [l[:2] for l in lines]
     assert all(int(n) > 0 for _, _, n in lines)
+
+
+def test_versioned_table_hides_uncommitted_runs(spark, scratch):
+    from shiftbook.plans.workspace import VersionedTable
+
+    table = VersionedTable(spark, str(scratch / "vt"))
+    first = table.publish(spark.range(3))
+    # A run that stopped after writing its files but before its commit marker.
+    table.write(spark.range(100), "99999999999999999999-stopped")
+    assert table.latest_run() == first and table.read().count() == 3
+    second = table.publish(spark.range(5))
+    assert table.latest_run() == second and table.read().count() == 5
+    assert table.read(first).count() == 3
+
+
+def test_records_upsert_is_idempotent(spark, sf001):
+    from shiftbook.plans import exports
+
+    a = exports.records_upsert(spark, sf001)
+    b = exports.records_upsert(spark, sf001)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert a.count() == a.select("id").distinct().count()
