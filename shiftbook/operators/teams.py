@@ -180,3 +180,36 @@ def site_daily_hours(daily: DataFrame, subscribers: DataFrame, teams: DataFrame)
         )
         .withColumn("total_hours", F.col("duration_ms") / MS_PER_HOUR)
     )
+
+
+def team_overtime_monthly(daily: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per team and month, overtime above each person's own daily target.
+
+    A day's overtime is max(0, duration_ms - target), the target being the person's
+    target_hours (9 when unset or unknown). people counts persons with a worked day in the
+    month, people_with_overtime those with any overtime, and overtime_share their ratio.
+    """
+    people = subscribers.select(KEY, F.col("team_id").cast("bigint").alias("team_id"), "target_hours")
+    target_ms = F.coalesce(F.col("target_hours").cast("double"), F.lit(float(DEFAULT_TARGET_HOURS))) * MS_PER_HOUR
+    over = F.greatest(F.col("duration_ms") - target_ms, F.lit(0.0))
+    per_person = (
+        lookup_join(daily, people, KEY, "left")
+        .groupBy("team_id", F.trunc("date", "month").alias("month"), KEY)
+        .agg(F.sum(over).alias("overtime_ms"))
+    )
+    return (
+        per_person.groupBy("team_id", "month")
+        .agg(
+            F.count(F.lit(1)).alias("people"),
+            F.count(F.when(F.col("overtime_ms") > 0, F.lit(1))).alias("people_with_overtime"),
+            F.sum("overtime_ms").alias("overtime_ms"),
+        )
+        .select(
+            "team_id",
+            "month",
+            "people",
+            "people_with_overtime",
+            (F.col("people_with_overtime") / F.col("people")).alias("overtime_share"),
+            (F.col("overtime_ms") / MS_PER_HOUR).alias("overtime_hours"),
+        )
+    )

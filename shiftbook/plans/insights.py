@@ -399,3 +399,23 @@ SELECT lower(trim(t.site)) AS site, d.date, CAST(count(*) AS BIGINT) AS people,
        CAST(sum(d.duration_ms) AS BIGINT) / 3600000 AS total_hours
 FROM team_days d LEFT JOIN teams t ON CAST(t.team_id AS BIGINT) = d.team_id
 GROUP BY 1, 2"""
+
+
+def team_overtime_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per team and month, overtime above each person's own daily target."""
+    w = Inputs(spark, base_dir)
+    return teams.team_overtime_monthly(w.daily, w.subscribers)
+
+
+TEAM_OVERTIME_MONTHLY_SQL = with_ctes(*DAILY_CTES) + """
+, per_person AS (
+  SELECT CAST(s.team_id AS BIGINT) AS team_id, CAST(date_trunc('month', d.date) AS DATE) AS month,
+         d.subscriber_id,
+         sum(greatest(d.duration_ms - COALESCE(CAST(s.target_hours AS DOUBLE), 9.0) * 3600000, 0.0)) AS overtime_ms
+  FROM daily_hours d LEFT JOIN subscribers s USING (subscriber_id)
+  GROUP BY ALL)
+SELECT team_id, month, CAST(count(*) AS BIGINT) AS people,
+       CAST(count_if(overtime_ms > 0) AS BIGINT) AS people_with_overtime,
+       count_if(overtime_ms > 0) / count(*) AS overtime_share,
+       sum(overtime_ms) / 3600000 AS overtime_hours
+FROM per_person GROUP BY team_id, month"""
