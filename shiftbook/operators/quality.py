@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from shiftbook.functions.parsing import MS_PER_DAY, MS_PER_HOUR, is_plain_number
 from shiftbook.operators.joins import lookup_join
-from shiftbook.operators.records import LANDING_COLUMNS
-from shiftbook.operators.sessions import COMPLETED_STATUS, STARTED_STATUS, with_session_columns
+from shiftbook.operators.records import LANDING_COLUMNS, SESSION_SOURCE_FIELDS, current_records
+from shiftbook.operators.sessions import (
+    COMPLETED_STATUS,
+    STARTED_STATUS,
+    prepare_sessions,
+    with_session_columns,
+)
 
 KEY = "subscriber_id"
 
@@ -174,3 +179,60 @@ def overnight_sessions(completed: DataFrame) -> DataFrame:
     return completed.where(
         F.col("enter_ts").isNotNull() & F.col("exit_ts").isNotNull() & (span > 0)
     ).select("id", KEY, "enter_ts", "exit_ts", span.cast("int").alias("days_spanned"), "duration_ms")
+
+
+def late_corrections_impact(records: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Per person and month: hours as reported when the month closed versus hours now.
+
+    A session belongs to the month of its current version's enter date. Its reported
+    version is its newest version among those landed before the cut-off, `grace_days`
+    after the month ends. Hours count a version that is completed with a duration and dated
+    in that month. changed_sessions counts sessions whose counted milliseconds differ
+    (including sessions that landed only after the cut-off, or stopped counting).
+    """
+    core = records.select(*LANDING_COLUMNS)
+    now = prepare_sessions(current_records(core, payload=SESSION_SOURCE_FIELDS)).where(
+        F.col("date").isNotNull()
+    )
+    counts = (F.col("status") == COMPLETED_STATUS) & F.col("duration_ms").isNotNull()
+    keyed = now.select(
+        "id",
+        KEY,
+        F.trunc("date", "month").alias("month"),
+        F.when(counts, F.col("duration_ms")).alias("ms_now"),
+    ).withColumn(
+        "cutoff", F.date_add(F.add_months("month", 1), grace_days).cast("timestamp_ntz")
+    )
+    landed = core.join(keyed.select("id", "cutoff"), "id").where(
+        F.col("ingested_at") < F.col("cutoff")
+    )
+    then = prepare_sessions(current_records(landed.drop("cutoff"), payload=SESSION_SOURCE_FIELDS))
+    reported = then.select(
+        "id",
+        F.when(counts, F.col("duration_ms")).alias("ms_then"),
+        F.trunc("date", "month").alias("month_then"),
+    )
+    joined = keyed.join(reported, "id", "left").withColumn(
+        "ms_then", F.when(F.col("month_then") == F.col("month"), F.col("ms_then"))
+    )
+    return (
+        joined.groupBy(KEY, "month")
+        .agg(
+            F.sum("ms_then").alias("ms_then"),
+            F.sum("ms_now").alias("ms_now"),
+            F.count(F.when(~F.col("ms_now").eqNullSafe(F.col("ms_then")), F.lit(1))).alias(
+                "changed_sessions"
+            ),
+        )
+        .select(
+            KEY,
+            "month",
+            (F.coalesce(F.col("ms_then"), F.lit(0)) / MS_PER_HOUR).alias("hours_reported"),
+            (F.coalesce(F.col("ms_now"), F.lit(0)) / MS_PER_HOUR).alias("hours_now"),
+            (
+                (F.coalesce(F.col("ms_now"), F.lit(0)) - F.coalesce(F.col("ms_then"), F.lit(0)))
+                / MS_PER_HOUR
+            ).alias("change_hours"),
+            "changed_sessions",
+        )
+    )

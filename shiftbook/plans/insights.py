@@ -9,7 +9,14 @@ from shiftbook.functions.parsing import PLAIN_NUMBER_PATTERN
 from shiftbook.operators import quality, records, reviews, rollups, teams, trends
 from shiftbook.plans.inputs import Inputs
 from shiftbook.plans.workspace import VersionedTable, job_folder
-from shiftbook.plans.sql_parts import BASE_CTES, DAILY_CTES, with_ctes
+from shiftbook.plans.sql_parts import (
+    BASE_CTES,
+    DAILY_CTES,
+    elapsed_ms_sql,
+    minutes_ms_sql,
+    parse_wall_sql,
+    with_ctes,
+)
 
 # ---------------------------------------------------------------- data quality
 
@@ -419,3 +426,45 @@ SELECT team_id, month, CAST(count(*) AS BIGINT) AS people,
        count_if(overtime_ms > 0) / count(*) AS overtime_share,
        sum(overtime_ms) / 3600000 AS overtime_hours
 FROM per_person GROUP BY team_id, month"""
+
+
+def late_corrections_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per person and month, hours as reported a week after the month closed versus now."""
+    return quality.late_corrections_impact(Inputs(spark, base_dir).records)
+
+
+LATE_CORRECTIONS_IMPACT_SQL = with_ctes(*BASE_CTES[:2]) + f"""
+, keyed AS (
+  SELECT id, subscriber_id, CAST(date_trunc('month', date) AS DATE) AS month,
+         CASE WHEN status = 'completed' AND duration_ms IS NOT NULL THEN duration_ms END AS ms_now,
+         CAST(CAST(date_trunc('month', date) AS DATE) + INTERVAL 1 MONTH + INTERVAL 7 DAY AS TIMESTAMP) AS cutoff
+  FROM prepared_sessions WHERE date IS NOT NULL),
+reported_versions AS (
+  SELECT * FROM (
+    SELECT a.*, row_number() OVER (
+             PARTITION BY a.id ORDER BY a.updated_at DESC, a.ingested_at DESC, a.status DESC NULLS LAST,
+             a.duration_minutes DESC NULLS LAST, a.exit_date_time DESC NULLS LAST,
+             a.enter_date_time DESC NULLS LAST, a.subscriber_id DESC NULLS LAST) AS rn
+    FROM attendance_records a JOIN keyed k ON k.id = a.id
+    WHERE a.ingested_at < k.cutoff) x
+  WHERE rn = 1),
+reported_typed AS (
+  SELECT id, status, enter_ts,
+         COALESCE(supplied_ms, CASE WHEN enter_ts IS NOT NULL AND exit_ts IS NOT NULL
+                                    THEN {elapsed_ms_sql('enter_ts', 'exit_ts')} END) AS duration_ms
+  FROM (SELECT id, status, {parse_wall_sql('enter_date_time')} AS enter_ts,
+               {parse_wall_sql('exit_date_time')} AS exit_ts,
+               {minutes_ms_sql('duration_minutes')} AS supplied_ms
+        FROM reported_versions) p),
+joined AS (
+  SELECT k.subscriber_id, k.month, k.ms_now,
+         CASE WHEN t.status = 'completed' AND t.duration_ms IS NOT NULL
+               AND CAST(date_trunc('month', CAST(t.enter_ts AS DATE)) AS DATE) = k.month
+              THEN t.duration_ms END AS ms_then
+  FROM keyed k LEFT JOIN reported_typed t USING (id))
+SELECT subscriber_id, month,
+       COALESCE(sum(ms_then), 0) / 3600000 AS hours_reported,
+       COALESCE(sum(ms_now), 0) / 3600000 AS hours_now,
+       (COALESCE(sum(ms_now), 0) - COALESCE(sum(ms_then), 0)) / 3600000 AS change_hours,
+       CAST(count(*) FILTER (WHERE ms_now IS DISTINCT FROM ms_then) AS BIGINT) AS changed_sessions
+FROM joined GROUP BY subscriber_id, month"""

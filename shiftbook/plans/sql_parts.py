@@ -18,7 +18,8 @@ def parse_wall_sql(col: str) -> str:
     )
 
 
-def _minutes_ms(col: str) -> str:
+def minutes_ms_sql(col: str) -> str:
+    """DuckDB twin of the supplied-minutes parser: whole milliseconds, else NULL."""
     t = f"trim({col}, ' ')"
     return (
         f"CASE WHEN regexp_matches({t}, '{PLAIN_NUMBER_PATTERN}') THEN "
@@ -42,7 +43,7 @@ PREPARED_SESSIONS_CTE = f"""parsed_sessions AS (
   SELECT id, subscriber_id, status,
          {parse_wall_sql('enter_date_time')} AS enter_ts,
          {parse_wall_sql('exit_date_time')} AS exit_ts,
-         {_minutes_ms('duration_minutes')} AS supplied_ms
+         {minutes_ms_sql('duration_minutes')} AS supplied_ms
   FROM current_records
 ),
 prepared_sessions AS (
@@ -56,6 +57,11 @@ prepared_sessions AS (
   FROM parsed_sessions
 )"""
 
+def elapsed_ms_sql(start: str, end: str) -> str:
+    d = f"(epoch_us({end}) - epoch_us({start}))"
+    return f"({d} - {d} % 1000) // 1000"
+
+
 COMPLETED_SESSIONS_CTE = """completed_sessions AS (
   SELECT * FROM prepared_sessions WHERE status = 'completed' AND duration_ms IS NOT NULL
 )"""
