@@ -202,9 +202,11 @@ def person_scope_view(
     Without a scope the person's default (latest worked year, else all) is used. Only the
     chosen scope's partition is read, and the person filter is pushed into the scan.
     """
-    run_dir = VersionedTable(spark, report_root).version_path(
-        VersionedTable(spark, report_root).latest_run() or "missing"
-    )
+    store = VersionedTable(spark, report_root)
+    run = store.latest_run()
+    if run is None:
+        raise FileNotFoundError(f"no committed report under {report_root}")
+    run_dir = store.version_path(run)
     details = spark.read.parquet(f"{run_dir}/day_details")
     if scope is None:
         latest = (
