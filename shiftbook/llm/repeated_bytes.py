@@ -121,7 +121,7 @@ def earlier_strings(shard: pd.DataFrame, length: int) -> pd.DataFrame:
     )
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 16, shard_rows: int = 4000) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32, shard_rows: int = 4000) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 after removing repeated strings.
 
     A byte goes if a string of `length` bytes (8 at least) that covers it also starts
