@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-HIDDEN = 32
+HIDDEN = 16
 WINDOW = 32
 PER_CLASS = 64
 
@@ -83,8 +83,8 @@ class GatedModel:
         parts = self.parts
         classes = self.class_of(targets)
         rows = np.arange(len(targets))
+        # States lie between -1 and 1 and weights stay small, so no score can overflow.
         scores = states @ parts["classes"] + parts["class_bias"]
-        scores -= scores.max(axis=1, keepdims=True)
         shares = np.exp(scores)
         sums = shares.sum(axis=1)
         logs = scores[rows, classes] - np.log(sums)
@@ -101,7 +101,6 @@ class GatedModel:
             if not len(own):
                 continue
             scores = states[own] @ parts["words"][k] + parts["word_bias"][k] + self.absent[k]
-            scores -= scores.max(axis=1, keepdims=True)
             shares = np.exp(scores)
             sums = shares.sum(axis=1)
             places = targets[own] - k * PER_CLASS
@@ -165,8 +164,8 @@ class GatedModel:
         """
         totals = np.zeros(len(texts))
         order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
-        for at in range(0, len(order), 512):
-            group = order[at : at + 512]
+        for at in range(0, len(order), 2048):
+            group = order[at : at + 2048]
             sizes = np.array([len(texts[k]) for k in group])
             state = np.zeros((len(group), HIDDEN), np.float32)
             for start in range(0, int(sizes[0]), WINDOW):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftbook.llm.common import text_slices, utf8_texts
 
 # A word counts as common from this share of all words on, so at most 1 / COMMON_SHARE do.
-COMMON_SHARE = 1e-5
+COMMON_SHARE = 2e-6
 FLUSH_AT = 200_000
 
 
