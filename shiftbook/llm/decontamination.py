@@ -26,6 +26,7 @@ from shiftbook.llm.common import text_slices
 
 WORD = re.compile(r"\w+")
 SEED = 11
+WALKS = 4  # with random bits of their own, as one walk alone may drift off for long
 SAMPLED_STEPS = 4
 AGREEMENT = 0.42  # share of equal steps that walks at the edit limit have at least, usually
 PAIRS = 1 << 20  # slots of the table of word pairs that items hold
@@ -97,15 +98,15 @@ class ItemIndex:
                 self.pairs[slots] |= np.uint64(1 << k % 64)
         longest = max(self.by_size, default=1)
         random = np.random.default_rng(SEED)
-        self.walks = random.integers(0, 2, (steps_for(longest), 1024))
+        self.walks = random.integers(0, 2, (WALKS, steps_for(longest), 1024))
         self.samples: dict[int, np.ndarray] = {}
         self.keys: dict[int, dict[int, list[int]]] = {}
         for size, members in self.by_size.items():
-            samples = random.integers(0, steps_for(size), (repeats_for(recall), SAMPLED_STEPS))
-            self.samples[size] = samples
-            walks = embed(np.array([self.items[k][1] for k in members]), self.walks)
+            repeats = -(-repeats_for(recall) // WALKS)
+            self.samples[size] = random.integers(0, steps_for(size), (WALKS, repeats, SAMPLED_STEPS))
+            own_keys = self.key_rows(np.array([self.items[k][1] for k in members]), size)
             keys: dict[int, list[int]] = defaultdict(list)
-            for k, own in zip(members, self.key_rows(walks, samples).tolist(), strict=True):
+            for k, own in zip(members, own_keys.tolist(), strict=True):
                 for key in own:
                     keys[key].append(k)
             self.keys[size] = keys
@@ -116,13 +117,18 @@ class ItemIndex:
     def pair_slots(words: np.ndarray) -> np.ndarray:
         return (words[:-1] * 7919 + words[1:] * 104729) % PAIRS
 
-    @staticmethod
-    def key_rows(walks: np.ndarray, samples: np.ndarray) -> np.ndarray:
-        keys = np.broadcast_to(np.arange(len(samples), dtype=np.uint64), (len(walks), len(samples)))
-        for column in samples.T:
-            keys = keys * np.uint64(0x9E3779B97F4A7C15) + walks[:, column].astype(np.uint64)
-            keys = keys ^ (keys >> np.uint64(29))
-        return keys
+    def key_rows(self, words: np.ndarray, size: int) -> np.ndarray:
+        """The hash keys of equally long word sequences, one column per sampling."""
+        columns = []
+        for number, (bits, samples) in enumerate(zip(self.walks, self.samples[size], strict=True)):
+            walks = embed(words, bits)
+            first = np.arange(len(samples), dtype=np.uint64) + np.uint64(number * len(samples))
+            keys = np.broadcast_to(first, (len(words), len(samples)))
+            for column in samples.T:
+                keys = keys * np.uint64(0x9E3779B97F4A7C15) + walks[:, column].astype(np.uint64)
+                keys = keys ^ (keys >> np.uint64(29))
+            columns.append(keys)
+        return np.concatenate(columns, axis=1)
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """Items in a text: item_id, first word, words in the item, edits."""
@@ -145,10 +151,16 @@ class ItemIndex:
             starts = np.flatnonzero(inside >= self.needed[which])
             if not len(starts):
                 continue
+            # Of overlapping windows those that share most pairs; the exact check looks
+            # at the words around them too.
+            around = np.lib.stride_tricks.sliding_window_view(
+                np.pad(inside, edits), 2 * edits + 1
+            )
+            starts = starts[inside[starts] == around[starts].max(axis=1)]
             for at in range(0, len(starts), 4096):
                 part = starts[at : at + 4096]
                 windows = np.lib.stride_tricks.sliding_window_view(padded, size)[part]
-                keys = self.key_rows(embed(windows, self.walks), self.samples[size])
+                keys = self.key_rows(windows, size)
                 places = np.searchsorted(self.known[size], keys).clip(max=len(self.known[size]) - 1)
                 rows, columns = np.nonzero(self.known[size][places] == keys)
                 candidates = {
