@@ -70,6 +70,11 @@ def arrival_pattern_clusters(bounds: DataFrame, k: int = 4, max_iter: int = 100,
     assembled = VectorAssembler(inputCols=PATTERN_FEATURES, outputCol="v").transform(feats)
     n_distinct = feats.select(*PATTERN_FEATURES).distinct().limit(k).count()
     k_eff = max(1, min(k, n_distinct))
+    if n_distinct < 2:  # nobody, or people who are all alike
+        means = feats.agg(*[F.avg(f).alias(f"center_{f}") for f in PATTERN_FEATURES])
+        return feats.select(KEY, *PATTERN_FEATURES, F.lit(0).alias("cluster")).select(
+            "*", *[means.select(f"center_{f}").scalar().alias(f"center_{f}") for f in PATTERN_FEATURES]
+        )
     seeded = KMeans(k=k_eff, seed=seed, featuresCol="v", maxIter=5).fit(assembled)
     centres = [list(map(float, c)) for c in seeded.clusterCenters()]
     while len(centres) < k_eff:
@@ -92,13 +97,15 @@ def arrival_pattern_clusters(bounds: DataFrame, k: int = 4, max_iter: int = 100,
                 far = labelled.orderBy(F.col("d2").desc(), F.col(KEY)).first()
                 new_centres.append([float(far[f]) for f in PATTERN_FEATURES])
         if previous is not None and all(
-            math.isclose(a, b, rel_tol=0, abs_tol=1e-12)
+            math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-9)
             for c0, c1 in zip(new_centres, previous)
             for a, b in zip(c0, c1)
         ) and len(stats) == k_eff:
             centres = new_centres
             break
         previous = centres = new_centres
+    else:
+        raise RuntimeError(f"the clusters still change after {max_iter} steps")
     cluster, _ = _nearest(centres)
     labelled = feats.withColumn("cluster", cluster.cast("int"))
     centre_rows = labelled.groupBy("cluster").agg(

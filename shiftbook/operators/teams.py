@@ -84,6 +84,11 @@ def weekend_share_by_team(daily: DataFrame, subscribers: DataFrame) -> DataFrame
     )
 
 
+def whole_ms(hours):
+    """Hours as whole milliseconds: 8.8 h is exactly 31,680,000 ms, not a little more."""
+    return F.round((F.col(hours) if isinstance(hours, str) else hours) * MS_PER_HOUR).cast("bigint")
+
+
 def personal_target_attainment(daily: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Per person and year, days reaching the person's own target (9 hours when unset)."""
     targets = subscribers.select(KEY, "target_hours")
@@ -93,7 +98,7 @@ def personal_target_attainment(daily: DataFrame, subscribers: DataFrame) -> Data
         rows.groupBy(KEY, "year", "target")
         .agg(
             F.count(F.lit(1)).alias("days_worked"),
-            F.count(F.when(F.col("duration_ms") >= F.col("target") * MS_PER_HOUR, F.lit(1))).alias(
+            F.count(F.when(F.col("duration_ms") >= whole_ms("target"), F.lit(1))).alias(
                 "days_met_target"
             ),
         )
@@ -190,8 +195,8 @@ def team_overtime_monthly(daily: DataFrame, subscribers: DataFrame) -> DataFrame
     month, people_with_overtime those with any overtime, and overtime_share their ratio.
     """
     people = subscribers.select(KEY, F.col("team_id").cast("bigint").alias("team_id"), "target_hours")
-    target_ms = F.coalesce(F.col("target_hours").cast("double"), F.lit(float(DEFAULT_TARGET_HOURS))) * MS_PER_HOUR
-    over = F.greatest(F.col("duration_ms") - target_ms, F.lit(0.0))
+    target = F.coalesce(F.col("target_hours").cast("double"), F.lit(float(DEFAULT_TARGET_HOURS)))
+    over = F.greatest(F.col("duration_ms") - whole_ms(target), F.lit(0)).cast("double")
     per_person = (
         lookup_join(daily, people, KEY, "left")
         .groupBy("team_id", F.trunc("date", "month").alias("month"), KEY)

@@ -230,8 +230,8 @@ def personal_target_attainment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 PERSONAL_TARGET_ATTAINMENT_SQL = with_ctes(*DAILY_CTES) + """
 SELECT subscriber_id, year, target_hours, CAST(count(*) AS BIGINT) AS days_worked,
-       CAST(count_if(duration_ms >= target_hours * 3600000) AS BIGINT) AS days_met_target,
-       count_if(duration_ms >= target_hours * 3600000) / count(*) AS rate
+       CAST(count_if(duration_ms >= round(target_hours * 3600000)) AS BIGINT) AS days_met_target,
+       count_if(duration_ms >= round(target_hours * 3600000)) / count(*) AS rate
 FROM (SELECT d.*, COALESCE(CAST(s.target_hours AS DOUBLE), 9.0) AS target_hours
       FROM daily_hours d LEFT JOIN subscribers s USING (subscriber_id)) x
 GROUP BY subscriber_id, year, target_hours"""
@@ -418,7 +418,7 @@ TEAM_OVERTIME_MONTHLY_SQL = with_ctes(*DAILY_CTES) + """
 , per_person AS (
   SELECT CAST(s.team_id AS BIGINT) AS team_id, CAST(date_trunc('month', d.date) AS DATE) AS month,
          d.subscriber_id,
-         sum(greatest(d.duration_ms - COALESCE(CAST(s.target_hours AS DOUBLE), 9.0) * 3600000, 0.0)) AS overtime_ms
+         sum(greatest(d.duration_ms - round(COALESCE(CAST(s.target_hours AS DOUBLE), 9.0) * 3600000), 0.0)) AS overtime_ms
   FROM daily_hours d LEFT JOIN subscribers s USING (subscriber_id)
   GROUP BY ALL)
 SELECT team_id, month, CAST(count(*) AS BIGINT) AS people,

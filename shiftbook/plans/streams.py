@@ -28,31 +28,31 @@ def _records_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_records_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current-session table kept up to date from the landing stream."""
-    root = job_folder(spark, "stream_current_sessions", base_dir)
+    root = job_folder(spark, "stream_current_sessions", base_dir, "attendance_records")
     return jobs.streaming_records_upsert(_records_stream(spark, base_dir), root)
 
 
 def streaming_daily_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily hours maintained as record versions land, superseded versions retracted."""
-    root = job_folder(spark, "stream_daily_hours", base_dir)
+    root = job_folder(spark, "stream_daily_hours", base_dir, "attendance_records")
     return jobs.streaming_daily_hours(_records_stream(spark, base_dir), root)
 
 
 def streaming_open_session_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions left open 16 hours or more as of the end of the landing stream."""
-    root = job_folder(spark, "stream_open_alerts", base_dir)
+    root = job_folder(spark, "stream_open_alerts", base_dir, "attendance_records")
     return jobs.streaming_open_session_alerts(_records_stream(spark, base_dir), root)
 
 
 def streaming_late_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Record versions that landed more than seven days after their session ended."""
-    root = job_folder(spark, "stream_late_records", base_dir)
+    root = job_folder(spark, "stream_late_records", base_dir, "attendance_records")
     return jobs.streaming_late_records(_records_stream(spark, base_dir), root)
 
 
 def streaming_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export pages ingested as fetched: record rows out, malformed pages quarantined."""
-    root = job_folder(spark, "stream_page_ingest", base_dir)
+    root = job_folder(spark, "stream_page_ingest", base_dir, "export_pages")
     pages = jobs.read_stream(
         spark, tables.stream_path(base_dir, tables.EXPORT_PAGES), tables.EXPORT_PAGES_SCHEMA_DDL
     )
@@ -62,13 +62,13 @@ def streaming_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_monthly_hours_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly hours per person from the landing stream, finalised by an event-time watermark."""
-    root = job_folder(spark, "stream_monthly_hours", base_dir)
+    root = job_folder(spark, "stream_monthly_hours", base_dir, "attendance_records")
     return jobs.streaming_monthly_hours_watermark(_records_stream(spark, base_dir), root)
 
 
 def streaming_review_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest review verdict per session, kept as reviews stream in."""
-    root = job_folder(spark, "stream_review_verdicts", base_dir)
+    root = job_folder(spark, "stream_review_verdicts", base_dir, "session_reviews")
     reviews = jobs.read_stream(
         spark, tables.stream_path(base_dir, tables.SESSION_REVIEWS), tables.REVIEWS_SCHEMA_DDL
     )
@@ -77,7 +77,7 @@ def streaming_review_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landing volume per hour of ingestion time, from the landing stream."""
-    root = job_folder(spark, "stream_ingest_rate", base_dir)
+    root = job_folder(spark, "stream_ingest_rate", base_dir, "attendance_records")
     return jobs.ingest_rate_hourly(_records_stream(spark, base_dir), root)
 
 
@@ -89,7 +89,7 @@ def incremental_report_refresh(spark: SparkSession, base_dir: str, parts: int =
     touch. A last refresh with no new rows changes nothing.
     """
     records = Inputs(spark, base_dir).records
-    state = DailyState(spark, job_folder(spark, "incremental_daily", base_dir))
+    state = DailyState(spark, job_folder(spark, "incremental_daily", base_dir, "attendance_records"))
     for cut in increment_cuts(records, parts):
         bound = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
         refresh_from_landing(state, records.where(F.col("ingested_at") <= bound))

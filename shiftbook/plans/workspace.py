@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,15 @@ LAYOUT_VERSION = 7
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder: `spark.checkpoint.dir`, set here only when it is unset.
+    """The shared work folder: `spark.checkpoint.dir`.
 
-    Only a session without the setting (a laptop or a test run) gets a fresh local folder.
+    Only a session on one machine may leave it unset and gets a fresh local folder. On a
+    cluster every executor would write to a disk of its own, so there it is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="shiftbook-work-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -45,8 +50,32 @@ def dataset_key(base_dir: str) -> str:
     return f"{name}-{digest}"
 
 
-def job_folder(spark: SparkSession, job: str, base_dir: str) -> str:
-    return f"{work_root(spark)}/{PRODUCT_FOLDER}/v{LAYOUT_VERSION}/{job}/{dataset_key(base_dir)}"
+def job_folder(spark: SparkSession, job: str, base_dir: str, table: str | None = None) -> str:
+    """Where a job keeps its outputs. With `table`, a replaced table file gets a new folder.
+
+    Jobs that resume need that: what they kept describes the old file. A table stored as a
+    folder only gains files, so its folder stays.
+    """
+    folder = f"{work_root(spark)}/{PRODUCT_FOLDER}/v{LAYOUT_VERSION}/{job}/{dataset_key(base_dir)}"
+    if table is None:
+        return folder
+    path = f"{base_dir.rstrip('/')}/{table}.parquet"
+    files = spark.read.format("binaryFile").load(path).select("path", "modificationTime", "length")
+    first = files.limit(2).collect()
+    if len(first) == 1 and first[0]["path"].endswith(f"/{table}.parquet"):
+        state = f"{first[0]['modificationTime']} {first[0]['length']}"
+        return f"{folder}-{hashlib.sha1(state.encode()).hexdigest()[:10]}"
+    return folder
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet rows under `path`, or None if it doesn't exist; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def new_run_id() -> str:
@@ -85,9 +114,8 @@ class VersionedTable:
         return run_id
 
     def committed_runs(self) -> list[str]:
-        try:
-            markers = self.spark.read.parquet(f"{self.root}/_commits")
-        except Exception:
+        markers = read_if_present(self.spark, f"{self.root}/_commits", "run_id STRING")
+        if markers is None:
             return []
         return sorted(r[0] for r in markers.select("run_id").distinct().collect())
 

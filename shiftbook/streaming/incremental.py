@@ -29,6 +29,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftbook.plans.workspace import read_if_present
 from shiftbook.operators.daily import DAILY_COLUMNS, daily_hours, daily_with_bounds
 from shiftbook.operators.records import LANDING_COLUMNS, current_records
 from shiftbook.functions.parsing import wall_time
@@ -53,6 +54,9 @@ def _same_month(left: DataFrame, right: DataFrame):
     return (left["id"] == right["id"]) & left[MONTH].eqNullSafe(right[MONTH])
 
 
+COMMITS_DDL = "seq BIGINT, attempt STRING, watermark TIMESTAMP_NTZ, snapshot BOOLEAN"
+
+
 class DailyState:
     """Current sessions and the daily series, maintained increment by increment."""
 
@@ -70,13 +74,13 @@ class DailyState:
         One state folder has one writer at a time, so the cached list stays current.
         """
         if self._known_commits is None:
-            try:
-                rows = self.spark.read.parquet(f"{self.root}/_commits").collect()
-            except Exception:
-                rows = []
-            self._known_commits = sorted(
-                (r["seq"], r["attempt"], r["watermark"], bool(r["snapshot"])) for r in rows
-            )
+            markers = read_if_present(self.spark, f"{self.root}/_commits", COMMITS_DDL)
+            rows = markers.collect() if markers is not None else []
+            # Of attempts that both committed a sequence number, any one is complete.
+            by_seq = {r["seq"]: r for r in sorted(rows, key=lambda r: (r["seq"], r["attempt"]))}
+            self._known_commits = [
+                (r["seq"], r["attempt"], r["watermark"], bool(r["snapshot"])) for r in by_seq.values()
+            ]
         return self._known_commits
 
     def _commits(self) -> list[tuple[int, str, object]]:
@@ -232,7 +236,7 @@ class DailyState:
             "watermark",
             F.lit(snapshot).alias("snapshot"),
         )
-        mark.coalesce(1).write.parquet(f"{self.root}/_commits/commit={seq}")
+        mark.coalesce(1).write.parquet(f"{self.root}/_commits/commit={seq}-{attempt}")
         self._known_commits = None
         return True
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
+from shiftbook.plans.workspace import read_if_present
 from shiftbook.functions.parsing import MS_PER_HOUR
 from shiftbook.operators.intervals import epoch_us, from_epoch_us
 from shiftbook.operators.records import LANDING_COLUMNS, current_records
@@ -57,10 +58,8 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str, path: str | None = Non
 
 def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """Rows a stream has written to `path`; no rows (with `schema`) when none were written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    written = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if written is None else written
 
 
 def as_event_time(ntz_col: str):
@@ -93,10 +92,7 @@ class CurrentVersionsLog:
         self.snapshot_every = snapshot_every
 
     def _latest_snapshot(self) -> tuple[int, str] | None:
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/_snapshots").collect()
-        except Exception:
-            return None
+        rows = read_output(self.spark, f"{self.root}/_snapshots", "batch_id BIGINT, path STRING").collect()
         if not rows:
             return None
         best = max(rows, key=lambda r: (r["batch_id"], r["path"]))
@@ -125,10 +121,9 @@ class CurrentVersionsLog:
 
     def read(self) -> DataFrame:
         snap = self._latest_snapshot()
-        try:
-            log = self.spark.read.parquet(f"{self.root}/versions")
-        except Exception:
-            log = self.spark.createDataFrame([], LANDING_SCHEMA_DDL + ", batch_id BIGINT")
+        log = read_output(
+            self.spark, f"{self.root}/versions", LANDING_SCHEMA_DDL + ", batch_id BIGINT"
+        )
         if snap is None:
             return current_records(log.drop("batch_id"))
         after = log.where(F.col("batch_id") > F.lit(snap[0])).drop("batch_id")
@@ -185,33 +180,26 @@ def streaming_daily_hours(records_stream: DataFrame, root: str) -> DataFrame:
 
 
 def late_rows(records_stream: DataFrame) -> DataFrame:
-    """Landing rows that arrived more than seven days after the session they describe ended.
-
-    Exact repeats share ingested_at, so deduplicating within an ingestion-time watermark
-    drops them with bounded state.
-    """
+    """Landing rows that arrived more than seven days after the session they describe ended."""
     typed = with_session_columns(records_stream.select(*LANDING_COLUMNS))
     anchor = F.coalesce(F.col("exit_ts"), F.col("enter_ts"))
     lateness_us = F.timestamp_diff("MICROSECOND", anchor, F.col("ingested_at"))
-    return (
-        typed.where(anchor.isNotNull() & (lateness_us > F.lit(LATE_AFTER_MS * 1000)))
-        .withColumn("_event", as_event_time("ingested_at"))
-        .withWatermark("_event", "1 hour")
-        .dropDuplicatesWithinWatermark(LANDING_COLUMNS)
-        .select(
-            "id",
-            KEY,
-            "updated_at",
-            "ingested_at",
-            (lateness_us / (MS_PER_HOUR * 1000)).alias("lateness_hours"),
-        )
+    return typed.where(anchor.isNotNull() & (lateness_us > F.lit(LATE_AFTER_MS * 1000))).select(
+        *LANDING_COLUMNS, (lateness_us / (MS_PER_HOUR * 1000)).alias("lateness_hours")
     )
 
 
 def streaming_late_records(records_stream: DataFrame, root: str) -> DataFrame:
+    """Append late rows as they land and drop exact repeats on reading.
+
+    Files may be read in any order, so no watermark on landing time is safe here.
+    """
     late = late_rows(records_stream)
     run_to_end(late.writeStream.format("parquet"), f"{root}/_checkpoint", f"{root}/late")
-    return read_output(records_stream.sparkSession, f"{root}/late", late.schema)
+    kept = read_output(records_stream.sparkSession, f"{root}/late", late.schema)
+    return kept.dropDuplicates(LANDING_COLUMNS).select(
+        "id", KEY, "updated_at", "ingested_at", "lateness_hours"
+    )
 
 
 # ------------------------------------------------------------------ export pages
@@ -237,51 +225,32 @@ def streaming_page_ingest(pages_stream: DataFrame, root: str) -> tuple[DataFrame
 # ------------------------------------------------------------------ monthly, watermarked
 
 
-def monthly_hours_watermarked(records_stream: DataFrame, lateness: str = "45 days") -> DataFrame:
-    """Monthly hours per person with an event-time watermark on the session's month.
+def streaming_monthly_hours_watermark(
+    records_stream: DataFrame, root: str, lateness_days: int = 45
+) -> DataFrame:
+    """Monthly hours per person for closed months, from the sessions' current versions.
 
-    Two chained event-time aggregations: the newest version of each session while its
-    month is open (so a correction that lands in time replaces the earlier version), then
-    the month's sum over sessions whose newest version is completed with a duration. A
-    month is final once the watermark passes it; versions for months already behind the
-    watermark are dropped as too late.
+    A month closes once rows have landed `lateness_days` after its end. Landing time alone
+    decides, so neither a mistyped clock-in date nor the order of files can close a month.
+    A version that landed after its own month had closed comes too late and is dropped. A
+    session that a correction moves to another month counts there only.
     """
-    typed = with_session_columns(records_stream.select(*LANDING_COLUMNS)).where(
-        F.col("date").isNotNull()
-    )
-    month_start = F.timestamp_micros(epoch_us(F.trunc("date", "month").cast("timestamp_ntz")))
-    newest = (
-        typed.withColumn("month_ts", month_start)
-        .withWatermark("month_ts", lateness)
-        .groupBy("id", "month_ts")
-        .agg(
-            F.max_by(
-                F.struct(KEY, "status", "duration_ms"), F.struct("updated_at", "ingested_at")
-            ).alias("v")
-        )
-    )
-    done = newest.where(
-        (F.col("v.status") == COMPLETED_STATUS) & F.col("v.duration_ms").isNotNull()
+    typed = with_session_columns(records_stream.select(*LANDING_COLUMNS))
+    closes = F.date_add(F.last_day("date"), 1 + lateness_days).cast("timestamp_ntz")
+    in_time = typed.where(F.col("date").isNotNull() & (F.col("ingested_at") < closes))
+    log = stream_current_versions(in_time, root)
+    done = with_session_columns(log.read()).where(
+        (F.col("status") == COMPLETED_STATUS)
+        & F.col("duration_ms").isNotNull()
+        & (closes <= log.last_landing())
     )
     return (
-        done.groupBy(F.col(f"v.{KEY}").alias(KEY), "month_ts")
-        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("v.duration_ms").alias("duration_ms"))
-        .select(
-            KEY,
-            F.to_date(from_epoch_us(F.unix_micros("month_ts"))).alias("month"),
-            "sessions",
-            "duration_ms",
-            (F.col("duration_ms") / MS_PER_HOUR).alias("total_hours"),
-        )
+        done.groupBy(KEY, F.trunc("date", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("sessions"), F.sum("duration_ms").alias("duration_ms"))
+        .withColumn("total_hours", F.col("duration_ms") / MS_PER_HOUR)
     )
 
 
-def streaming_monthly_hours_watermark(records_stream: DataFrame, root: str) -> DataFrame:
-    monthly = monthly_hours_watermarked(records_stream)
-    run_to_end(monthly.writeStream.outputMode("append").format("parquet"), f"{root}/_checkpoint", f"{root}/monthly")
-    return read_output(records_stream.sparkSession, f"{root}/monthly", monthly.schema)
-
-
 # ------------------------------------------------------------------ reviews
 
 

@@ -111,36 +111,81 @@ def test_exit_imputation_on_made_up_rows(spark):
     assert got[5].basis == "everyone" and got[5].imputed_duration_ms == 8 * 3_600_000
 
 
-def test_month_watermark_finalises_and_drops_late_rows(spark, scratch):
-    # Made-up landing batches: January and February first, then March and a late January row.
-    def rows(items, minutes="60", updated="u"):
-        return [
-            (i, "P", e, None, minutes, None, "completed", "0", "x", updated, dt.datetime(2026, 4, 1))
-            for i, e in items
-        ]
-
-    first = rows([(1, "2026-01-10 09:00:00"), (2, "2026-02-10 09:00:00")])
-    # A correction of session 2 (newer version, 120 minutes) lands while February is open.
-    second = rows([(3, "2026-03-10 09:00:00"), (4, "2026-01-20 09:00:00")]) + rows(
-        [(2, "2026-02-10 09:00:00")], minutes="120", updated="v"
+def _land(spark, stream_dir, name, rows):
+    """Add one file of made-up landing rows to a stream's folder."""
+    folder = stream_dir.parent / f"{name}-written"
+    spark.createDataFrame(rows, LANDING_SCHEMA_DDL).coalesce(1).write.parquet(str(folder))
+    stream_dir.mkdir(exist_ok=True)
+    for f in folder.glob("*.parquet"):
+        (stream_dir / f"{name}-{f.name}").write_bytes(f.read_bytes())
+
+
+def _landed(i, enter, landed, minutes="60", updated="u"):
+    return (i, "P", enter, None, minutes, None, "completed", "0", "x", updated, landed)
+
+
+def test_months_close_by_landing_time(spark, scratch):
+    day = dt.datetime
+    root, folder = str(scratch / "months"), scratch / "stream"
+
+    def run():
+        stream = jobs.read_stream(spark, str(folder), LANDING_SCHEMA_DDL, max_files_per_trigger=1)
+        out = jobs.streaming_monthly_hours_watermark(stream, root, lateness_days=30)
+        return {r.month: (r.sessions, r.duration_ms) for r in out.collect()}
+
+    _land(spark, folder, "b1", [
+        _landed(1, "2026-01-10 09:00:00", day(2026, 1, 11)),
+        _landed(2, "2026-01-12 09:00:00", day(2026, 1, 13)),
+        _landed(3, "2099-01-10 09:00:00", day(2026, 1, 14)),  # a mistyped year closes nothing
+    ])
+    assert run() == {}
+    _land(spark, folder, "b2", [
+        _landed(2, "2026-02-12 09:00:00", day(2026, 2, 14), "120", "v"),  # moved to February
+        _landed(4, "2026-03-10 09:00:00", day(2026, 4, 5)),
+        _landed(5, "2026-01-20 09:00:00", day(2026, 4, 5)),  # too late for January
+    ])
+    _land(spark, folder, "b3", [_landed(6, "2026-02-20 09:00:00", day(2026, 2, 21))])  # read last
+    assert run() == {dt.date(2026, 1, 1): (1, 3_600_000), dt.date(2026, 2, 1): (2, 10_800_000)}
+
+
+def test_late_rows_read_out_of_landing_order(spark, scratch):
+    root, folder = str(scratch / "late"), scratch / "stream"
+    first = _landed(1, "2026-01-10 09:00:00", dt.datetime(2026, 3, 1, 12))
+    _land(spark, folder, "b1", [first])
+    stream = lambda: jobs.read_stream(spark, str(folder), LANDING_SCHEMA_DDL)
+    assert jobs.streaming_late_records(stream(), root).count() == 1
+    _land(spark, folder, "b2", [first, _landed(2, "2026-01-11 09:00:00", dt.datetime(2026, 3, 1, 9))])
+    assert sorted(r.id for r in jobs.streaming_late_records(stream(), root).collect()) == [1, 2]
+
+
+def test_a_half_written_marker_does_not_block(spark, scratch):
+    from shiftbook.streaming.incremental import DailyState
+
+    rows = [_landed(1, "2026-01-10 09:00:00", dt.datetime(2026, 1, 11))]
+    state = DailyState(spark, str(scratch / "state"))
+    (scratch / "state" / "_commits" / "commit=0-stopped" / "_temporary").mkdir(parents=True)
+    state.apply(spark.createDataFrame(rows, LANDING_SCHEMA_DDL), seq=0)
+    assert state.daily().count() == 1
+
+
+def test_a_replaced_table_file_gets_a_new_work_folder(spark, scratch):
+    from shiftbook.plans.workspace import job_folder
+
+    (scratch / "t.parquet").write_bytes(b"one")
+    before = job_folder(spark, "job", str(scratch), "t")
+    assert job_folder(spark, "job", str(scratch), "t") == before
+    (scratch / "t.parquet").write_bytes(b"another")
+    assert job_folder(spark, "job", str(scratch), "t") != before
+
+
+def test_personal_targets_are_whole_milliseconds(spark):
+    from shiftbook.operators import teams
+
+    targets = [("a", 8.8), ("b", 8.2), ("c", 8.05), ("d", 8.55)]
+    people = spark.createDataFrame([(k, 1, t) for k, t in targets], "subscriber_id STRING, team_id BIGINT, target_hours DOUBLE")
+    daily = spark.createDataFrame(
+        [(k, dt.date(2026, 1, 5), 2026, round(t * 3_600_000)) for k, t in targets],
+        "subscriber_id STRING, date DATE, year INT, duration_ms BIGINT",
     )
-    folder = scratch / "landing"
-    spark.createDataFrame(first, LANDING_SCHEMA_DDL).coalesce(1).write.parquet(str(folder / "b1"))
-    stream_dir = scratch / "stream"
-    stream_dir.mkdir()
-    for f in (folder / "b1").glob("*.parquet"):
-        (stream_dir / f"b1-{f.name}").write_bytes(f.read_bytes())
-    root = str(scratch / "wm")
-    s = jobs.read_stream(spark, str(stream_dir), LANDING_SCHEMA_DDL, max_files_per_trigger=1)
-    writer = jobs.monthly_hours_watermarked(s, lateness="1 day").writeStream.outputMode("append").format("parquet")
-    jobs.run_to_end(writer, f"{root}/_checkpoint", f"{root}/monthly")
-    spark.createDataFrame(second, LANDING_SCHEMA_DDL).coalesce(1).write.parquet(str(folder / "b2"))
-    for f in (folder / "b2").glob("*.parquet"):
-        (stream_dir / f"b2-{f.name}").write_bytes(f.read_bytes())
-    s = jobs.read_stream(spark, str(stream_dir), LANDING_SCHEMA_DDL, max_files_per_trigger=1)
-    writer = jobs.monthly_hours_watermarked(s, lateness="1 day").writeStream.outputMode("append").format("parquet")
-    jobs.run_to_end(writer, f"{root}/_checkpoint", f"{root}/monthly")
-    out = {r.month: (r.sessions, r.duration_ms) for r in spark.read.parquet(f"{root}/monthly").collect()}
-    assert out.get(dt.date(2026, 1, 1)) == (1, 3_600_000)
-    assert out.get(dt.date(2026, 2, 1)) == (1, 7_200_000)
-    assert dt.date(2026, 3, 1) not in out
+    assert all(r.rate == 1 for r in teams.personal_target_attainment(daily, people).collect())
+    assert teams.team_overtime_monthly(daily, people).first().people_with_overtime == 0

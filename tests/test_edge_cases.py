@@ -21,8 +21,8 @@ EDGE_ROWS = [
     (2, "A", "2026-01-05 09:00:00", "2026-01-05 13:00:00", "240", "completed"),
     (3, "A", "2026-01-05 14:00:00", "2026-01-05 19:00:00", "300", "completed"),
     (4, "A", "2026-01-06 09:00:00", "2026-01-06 17:59:50", "n/a", "completed"),
-    (5, "A", "2026-01-07 09:17:53", "2026-01-07 18:37:32", "560", "completed"),
-    (6, "A", "2026-01-08 09:23:03", None, None, "started"),
+    (5, "A", "2026-01-21 08:12:00", "2026-01-21 16:54:00", "585", "completed"),
+    (6, "A", "2026-01-22 10:05:30", None, None, "started"),
     (7, "A", "2026-01-10 00:30:00", "2026-01-10 12:30:00", "720", "completed"),
     (8, "A", "2026-01-11 10:00:00", None, "60", "completed"),
     (9, "A", "bad", "2026-01-12 15:10:00", "120", "completed"),
@@ -62,7 +62,7 @@ def test_day_records(edge):
         ("A", "2025-12-31"): ("Wednesday", 8.0, False, "10:00 PM", "6:00 AM"),
         ("A", "2026-01-05"): ("Monday", 9.0, True, "9:00 AM", "7:00 PM"),
         ("A", "2026-01-06"): ("Tuesday", 9.0, False, "9:00 AM", "5:59 PM"),
-        ("A", "2026-01-07"): ("Wednesday", 9.33, True, "9:17 AM", "6:37 PM"),
+        ("A", "2026-01-21"): ("Wednesday", 9.75, True, "8:12 AM", "4:54 PM"),
         ("A", "2026-01-10"): ("Saturday", 12.0, True, "12:30 AM", "12:30 PM"),
         ("A", "2026-01-11"): ("Sunday", 1.0, False, "10:00 AM", "N/A"),
         ("A", "2026-03-02"): ("Monday", -1.0, False, "10:00 AM", "9:00 AM"),
@@ -72,7 +72,7 @@ def test_day_records(edge):
 
 def test_supplied_duration_wins_and_fill_keeps_seconds(edge):
     ms = {r.id: r.duration_ms for r in edge["prepared"].collect()}
-    assert ms[5] == 560 * 60_000
+    assert ms[5] == 585 * 60_000
     assert ms[4] == (8 * 3600 + 59 * 60 + 50) * 1000
     assert ms[12] == -3_600_000
     assert ms[10] is None
@@ -89,12 +89,12 @@ def test_summary_for_a(edge):
     s = rollups.overall_summary(edge["people"], edge["bounds"]).where("subscriber_id = 'A'").first()
     assert (s.start_date, s.end_date) == (dt.date(2025, 12, 31), dt.date(2026, 3, 2))
     assert (s.days_count, s.days_met_9h, s.days_not_met_9h) == (7, 3, 4)
-    assert s.total_hours == pytest.approx(47.330556, abs=1e-6)
-    assert s.avg_daily_hours == pytest.approx(6.761508, abs=1e-6)
+    assert s.total_hours == pytest.approx(47.747222, abs=1e-6)
+    assert s.avg_daily_hours == pytest.approx(6.821032, abs=1e-6)
     assert s.median_daily_hours == pytest.approx(8.997222, abs=1e-6)
-    assert s.avg_arrival == pytest.approx(9.969048, abs=1e-6)
-    assert s.avg_exit == pytest.approx(13.85, abs=1e-6)
-    assert (s.avg_arrival_label, s.avg_exit_label) == ("9:58 AM", "1:51 PM")
+    assert s.avg_arrival == pytest.approx(9.814286, abs=1e-6)
+    assert s.avg_exit == pytest.approx(13.563889, abs=1e-6)
+    assert (s.avg_arrival_label, s.avg_exit_label) == ("9:49 AM", "1:34 PM")
 
 
 def test_years_months_weekdays(edge):
@@ -102,16 +102,16 @@ def test_years_months_weekdays(edge):
     years = {r.year: r for r in rollups.yearly_comparison(d).where("subscriber_id = 'A'").collect()}
     assert (years[2025].days_worked, years[2025].total_hours, years[2025].days_met_9h) == (1, 8.0, 0)
     assert years[2026].days_worked == 6 and years[2026].days_met_9h == 3
-    assert years[2026].total_hours == pytest.approx(39.330556, abs=1e-6)
-    assert years[2026].avg_daily_hours == pytest.approx(6.555093, abs=1e-6)
+    assert years[2026].total_hours == pytest.approx(39.747222, abs=1e-6)
+    assert years[2026].avg_daily_hours == pytest.approx(6.624537, abs=1e-6)
     months = {
         r.month.isoformat(): r.total_hours
         for r in rollups.monthly_hours(d).where("subscriber_id = 'A' AND scope = 'all'").collect()
     }
-    assert months == pytest.approx({"2025-12-01": 8.0, "2026-01-01": 40.330556, "2026-03-01": -1.0}, abs=1e-6)
+    assert months == pytest.approx({"2025-12-01": 8.0, "2026-01-01": 40.747222, "2026-03-01": -1.0}, abs=1e-6)
     week = rollups.weekday_average(edge["people"], d).where("subscriber_id = 'A' AND scope = 'all'")
     avgs = [r.avg_hours for r in week.orderBy("weekday_index").collect()]
-    expected = [4.0, 8.997222, 8.666667, None, None, 12.0, 1.0]
+    expected = [4.0, 8.997222, 8.875, None, None, 12.0, 1.0]
     assert [None if a is None else round(a, 6) for a in avgs] == expected
 
 
@@ -136,12 +136,12 @@ def _bins(df, scope):
 def test_histograms(edge):
     arr = histograms.arrival_histogram(edge["people"], edge["completed"])
     ext = histograms.exit_histogram(edge["people"], edge["completed"])
-    assert _bins(arr, "all") == ((0, 22), {0: 1, 9: 3, 10: 2, 14: 1, 21: 1})
+    assert _bins(arr, "all") == ((0, 22), {0: 1, 8: 1, 9: 2, 10: 2, 14: 1, 21: 1})
     assert _bins(arr, "2025") == ((21, 23), {22: 1})
-    assert _bins(arr, "2026") == ((0, 14), {0: 1, 9: 3, 10: 2, 13: 1})
-    assert _bins(ext, "all") == ((6, 19), {6: 1, 9: 1, 12: 1, 13: 1, 15: 1, 17: 1, 18: 2})
+    assert _bins(arr, "2026") == ((0, 14), {0: 1, 8: 1, 9: 2, 10: 2, 13: 1})
+    assert _bins(ext, "all") == ((6, 19), {6: 1, 9: 1, 12: 1, 13: 1, 15: 1, 16: 1, 17: 1, 18: 1})
     assert _bins(ext, "2025") == ((5, 7), {6: 1})
-    assert _bins(ext, "2026") == ((9, 19), {9: 1, 12: 1, 13: 1, 17: 1, 18: 2})
+    assert _bins(ext, "2026") == ((9, 19), {9: 1, 12: 1, 13: 1, 16: 1, 17: 1, 18: 1})
 
 
 def test_open_session_alone_gives_zero_summary(spark):
