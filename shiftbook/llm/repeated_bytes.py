@@ -24,7 +24,11 @@ BYTE_HASHES = (np.arange(1, 257, dtype=np.uint64) * MIX) ^ (
 
 
 def byte_units(text: bytes):
-    return BYTE_HASHES[np.frombuffer(text, np.uint8)], lambda start, end: text[start:end]
+    return (
+        len(text),
+        lambda: BYTE_HASHES[np.frombuffer(text, np.uint8)],
+        lambda start, end: text[start:end],
+    )
 
 
 def kept_bytes(text: bytes, removed: np.ndarray) -> tuple:

@@ -22,8 +22,11 @@ from shiftbook.llm.repeats import remove_repeats
 def word_units(text: bytes):
     words = text.split()
     digest = xxhash.xxh64_intdigest
-    units = np.array([digest(w) for w in words], np.uint64)
-    return units, lambda start, end: b" ".join(words[start:end])
+    return (
+        len(words),
+        lambda: np.array([digest(w) for w in words], np.uint64),
+        lambda start, end: b" ".join(words[start:end]),
+    )
 
 
 def kept_words(text: bytes, removed: np.ndarray) -> tuple:

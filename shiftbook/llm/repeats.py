@@ -73,7 +73,8 @@ def anchors(units: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
-Units = Callable[[bytes], tuple[np.ndarray, Callable[[int, int], bytes]]]
+# Of a text: how many units it has, a function for their hashes, and one for the text of a span.
+Units = Callable[[bytes], tuple[int, Callable[[], np.ndarray], Callable[[int, int], bytes]]]
 
 
 def occurrences(docs: DataFrame, units_of: Units, window: int, gram: int) -> DataFrame:
@@ -88,10 +89,10 @@ def occurrences(docs: DataFrame, units_of: Units, window: int, gram: int) -> Dat
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             columns: list[list[np.ndarray]] = [[] for _ in range(5)]
             for doc_id, text in zip(ids, utf8_texts(batch.column(1)), strict=True):
-                units, content = units_of(text)
-                hashes, first, last = anchors(units, window, gram)
-                if not len(hashes):
+                count, units, content = units_of(text)
+                if count < window:
                     continue
+                hashes, first, last = anchors(units(), window, gram)
                 digest = xxhash.xxh3_64_intdigest
                 ends = (last + window).tolist()
                 contexts = [digest(content(a, b)) for a, b in zip(first.tolist(), ends, strict=True)]
@@ -186,7 +187,7 @@ def remove_repeats(
                 batch.column(2).to_pylist(),
                 strict=True,
             ):
-                units, content = units_of(text)
+                count, _, content = units_of(text)
                 spans = spans or []
                 row = {"doc_id": doc_id, "text": None, "summary": None, "open": None}
                 unsettled = [s for s in spans if s["anchor"] is not None]
@@ -206,7 +207,7 @@ def remove_repeats(
                     starts, sizes = (
                         np.array([s[k] for s in sure], np.int64) for k in ("start", "size")
                     )
-                    values = summarise(text, covered(starts, sizes, len(units)))
+                    values = summarise(text, covered(starts, sizes, count))
                     row["summary"] = dict(zip(names, values, strict=True))
                     row["spans"] = None
                 rows.append(row)
@@ -239,11 +240,11 @@ def remove_repeats(
         for batch in text_slices(batches):
             rows = []
             for row in batch.to_pylist():
-                units, _ = units_of(row["text"])
+                count, _, _ = units_of(row["text"])
                 starts, sizes = (
                     np.array([s[k] for s in row["spans"]], np.int64) for k in ("start", "size")
                 )
-                values = summarise(row["text"], covered(starts, sizes, len(units)))
+                values = summarise(row["text"], covered(starts, sizes, count))
                 rows.append({"doc_id": row["doc_id"]} | dict(zip(names, values, strict=True)))
             yield pa.RecordBatch.from_pylist(rows, schema=last_schema)
 
