@@ -155,7 +155,7 @@ def session_features(current_typed: DataFrame) -> DataFrame:
         "status",
         "duration_ms",
         "date",
-        F.coalesce(F.greatest(F.least(dur / MS_PER_HOUR, F.lit(48.0)), F.lit(-24.0)), F.lit(0.0)).alias("duration_h"),
+        F.coalesce(dur / MS_PER_HOUR, F.lit(0.0)).alias("duration_h"),
         _flag(F.col("exit_ts").isNull()).alias("no_exit"),
         _flag(F.col("enter_ts").isNull()).alias("no_enter"),
         _flag(dur > 14 * MS_PER_HOUR).alias("over_14h"),

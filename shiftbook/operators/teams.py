@@ -8,6 +8,8 @@ when a bounded count proves it small (see `operators.joins`).
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,8 +133,7 @@ def team_ancestors(teams: DataFrame, max_depth: int | None = None) -> DataFrame:
     )
     closure = known.select("team_id", F.col("team_id").alias("ancestor_id"))
     frontier = closure
-    limit = max_depth if max_depth is not None else 10_000
-    for _ in range(limit):
+    for _ in itertools.count() if max_depth is None else range(max_depth):
         step = (
             frontier.withColumnRenamed("ancestor_id", "via")
             .join(parents, "via")
