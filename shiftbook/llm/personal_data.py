@@ -89,9 +89,9 @@ def spans_sql(form: Form) -> str:
 def find_personal_data(
     docs: DataFrame, rounds: int = 3, confidence: float = 0.9, support: int = 5
 ) -> DataFrame:
-    """doc_id, `base` (matches of the fixed forms) and `more` (what patterns revealed).
+    """doc_id, a hash of the text, `base` (matches of the fixed forms) and `more` (what patterns revealed).
 
-    Both are arrays of kind, start, end (exclusive, in code points), value and the word to
+    The last two are arrays of kind, start, end (exclusive, in code points), value and the word to
     the left; `base` is in the order of the forms, then of the text. A pattern reveals
     identifiers once it holds at least `support` different seeds and its confidence reaches
     `confidence`. Null and empty texts have no spans. Rows that repeat stay apart. Other
@@ -100,10 +100,16 @@ def find_personal_data(
     base = ", ".join(spans_sql(form) for form in FORMS)
     scanned = stored(
         docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-        .select("doc_id", F.expr(f"concat({base})").alias("base"), F.expr(spans_sql(OTHER)).alias("others"))
+        .select(
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            F.expr(f"concat({base})").alias("base"),
+            F.expr(spans_sql(OTHER)).alias("others"),
+        )
         .select(
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
+            "text_hash",
             "base",
             F.expr(
                 "filter(others, o -> NOT exists(base, b -> b.start < o.end AND o.start < b.end))"
@@ -145,30 +151,37 @@ def find_personal_data(
         .agg(F.array_sort(F.collect_list("span")).alias("more"))
     )
     return scanned.join(revealed, "row", "left").select(
-        "doc_id", "base", F.coalesce("more", F.expr(f"cast(array() AS ARRAY<{SPAN}>)")).alias("more")
+        "doc_id", "text_hash", "base", F.coalesce("more", F.expr(f"cast(array() AS ARRAY<{SPAN}>)")).alias("more")
     )
 
 
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with every span replaced by its kind in brackets; other texts stay as they are.
 
-    Spans that overlap become one. Rows that share a doc_id must have equal texts.
+    Spans that overlap become one. Rows find their spans by id and text, so different texts
+    may share an id.
     """
+    places = F.transform(
+        F.concat("base", "more"),
+        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")),
+    )
     spans = (
         find_personal_data(docs)
-        .select("doc_id", F.array_sort(F.transform(F.concat("base", "more"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("spans"))
+        .select(F.col("doc_id").alias("key"), "text_hash", F.array_sort(places).alias("spans"))
         .where(F.size("spans") > 0)
-        .dropDuplicates(["doc_id"])
+        .dropDuplicates(["key", "text_hash"])
     )
-    redacted = """transform(array(aggregate(spans,
+    redacted = """transform(array(aggregate(s.spans,
             struct(0 AS at, '' AS done),
-            (a, s) -> struct(greatest(a.at, s.end) AS at, if(s.start < a.at, a.done, concat(
-                a.done, substring(text, a.at + 1, s.start - a.at), '[', s.kind, ']')) AS done))),
-        a -> concat(a.done, substring(text, a.at + 1)))[0]"""
-    columns = [F.col(f"d.{c}") for c in docs.columns if c != "text"]
+            (a, x) -> struct(greatest(a.at, x.end) AS at, if(x.start < a.at, a.done, concat(
+                a.done, substring(d.text, a.at + 1, x.start - a.at), '[', x.kind, ']')) AS done))),
+        a -> concat(a.done, substring(d.text, a.at + 1)))[0]"""
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.key")) & (F.xxhash64("d.text") == F.col("s.text_hash"))
+    text = F.when(F.col("s.spans").isNull(), F.col("d.text")).otherwise(
+        F.expr(redacted)
+    )
     return (
         docs.alias("d")
-        .join(spans.select(F.col("doc_id").alias("key"), "spans"), F.col("d.doc_id").eqNullSafe(F.col("key")), "left")
-        .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.expr(redacted)))
-        .select(*(F.col(c) for c in docs.columns))
+        .join(spans.alias("s"), same, "left")
+        .select(*(text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns))
     )

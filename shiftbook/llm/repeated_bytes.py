@@ -104,24 +104,33 @@ def earlier_strings(shard: pd.DataFrame, length: int) -> pd.DataFrame:
         part = eights[order + at]
         same[1:] &= part[1:] == part[:-1]
     classes = np.cumsum(~same)
-    docs = shard["doc_id"].to_numpy()[row[order]]
+    docs, versions = (shard[c].to_numpy()[row[order]] for c in ("doc_id", "version"))
     places = shard["start"].to_numpy()[row[order]] + order - starts[row[order]]
     ranked = np.lexsort((places, docs, classes))
-    classes, docs, places = classes[ranked], docs[ranked], places[ranked]
+    classes, docs, versions, places = (x[ranked] for x in (classes, docs, versions, places))
     # Rows that repeat a doc_id tie with the first and stay.
     lead = np.maximum.accumulate(
         np.where(np.diff(classes, prepend=-1) != 0, np.arange(len(classes)), 0)
     )
     later = (docs != docs[lead]) | (places != places[lead])
-    docs, places = docs[later], places[later]
-    ranked = np.lexsort((places, docs))
-    docs, places = docs[ranked], places[ranked]
+    docs, versions, places = docs[later], versions[later], places[later]
+    ranked = np.lexsort((places, versions, docs))
+    docs, versions, places = docs[ranked], versions[ranked], places[ranked]
     first = np.ones(len(docs), bool)
-    first[1:] = (docs[1:] != docs[:-1]) | (places[1:] > places[:-1] + 1)
+    first[1:] = (
+        (docs[1:] != docs[:-1])
+        | (versions[1:] != versions[:-1])
+        | (places[1:] > places[:-1] + 1)
+    )
     at = np.flatnonzero(first)
     end = np.append(at[1:], len(docs)) - 1 if len(at) else at
     return pd.DataFrame(
-        {"doc_id": docs[at], "start": places[at], "size": places[end] - places[at] + length}
+        {
+            "doc_id": docs[at],
+            "version": versions[at],
+            "start": places[at],
+            "size": places[end] - places[at] + length,
+        }
     )
 
 
@@ -140,7 +149,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32, sh
             contexts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
             .groupBy("shard")
             .applyInPandas(
-                lambda shard: earlier_strings(shard, length), "doc_id BIGINT, start INT, size INT"
+                lambda shard: earlier_strings(shard, length),
+                "doc_id BIGINT, version INT, start INT, size INT",
             )
         )
 

@@ -41,19 +41,19 @@ def windows(contexts: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, start, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for doc_id, version, start, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = content.split(b" ")
                 for k in range(len(words) - length + 1):
-                    rows.append((xxhash.xxh3_128_digest(b" ".join(words[k : k + length])), doc_id, start + k))
-            columns = zip(*rows, strict=True) if rows else [[]] * 3
-            types = [pa.binary(), pa.int64(), pa.int32()]
+                    rows.append((xxhash.xxh3_128_digest(b" ".join(words[k : k + length])), doc_id, version, start + k))
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            types = [pa.binary(), pa.int64(), pa.int32(), pa.int32()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                ["content", "doc_id", "start"],
+                ["content", "doc_id", "version", "start"],
             )
 
-    return contexts.select("doc_id", "start", "content").mapInArrow(
-        cut, "content BINARY, doc_id BIGINT, start INT"
+    return contexts.select("doc_id", "version", "start", "content").mapInArrow(
+        cut, "content BINARY, doc_id BIGINT, version INT, start INT"
     )
 
 
@@ -73,7 +73,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
         return (
             found.join(first.where("times > 1"), "content")
             .where(F.struct("doc_id", "start") > F.col("first"))
-            .select("doc_id", "start", F.lit(window).alias("size"))
+            .select("doc_id", "version", "start", F.lit(window).alias("size"))
         )
 
     return remove_repeats(

@@ -21,6 +21,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shiftbook.llm.common import stored, text_slices, utf8_texts
 
@@ -86,9 +88,9 @@ def occurrences(docs: DataFrame, units_of: Units, window: int, gram: int) -> Dat
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2048):
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            columns: list[list[np.ndarray]] = [[] for _ in range(5)]
-            for doc_id, text in zip(ids, utf8_texts(batch.column(1)), strict=True):
+            ids, versions = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 2))
+            columns: list[list[np.ndarray]] = [[] for _ in range(6)]
+            for doc_id, text, version in zip(ids, utf8_texts(batch.column(1)), versions, strict=True):
                 count, units, content = units_of(text)
                 if count < window:
                     continue
@@ -96,33 +98,36 @@ def occurrences(docs: DataFrame, units_of: Units, window: int, gram: int) -> Dat
                 digest = xxhash.xxh3_64_intdigest
                 ends = (last + window).tolist()
                 contexts = [digest(content(a, b)) for a, b in zip(first.tolist(), ends, strict=True)]
-                row = hashes, np.array(contexts, np.uint64), np.full(len(hashes), doc_id), first, last
+                same = (np.full(len(hashes), value) for value in (doc_id, version))
+                row = hashes, np.array(contexts, np.uint64), *same, first, last
                 for held, values in zip(columns, row, strict=True):
                     held.append(values)
             if not columns[0]:
                 continue
-            anchor, context, doc, first, last = map(np.concatenate, columns)
-            order = np.lexsort((first, doc, context, anchor))
-            anchor, context, doc, first, last = (
-                x[order] for x in (anchor, context, doc, first, last)
-            )
-            copy = np.zeros(len(anchor), bool)
-            copy[1:] = (anchor[1:] == anchor[:-1]) & (context[1:] == context[:-1])
+            held = [np.concatenate(column) for column in columns]
+            order = np.lexsort((held[4], held[2], held[1], held[0]))
+            anchor, context, doc, version, first, last = (x[order] for x in held)
+            begins = np.ones(len(anchor), bool)
+            begins[1:] = (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])
+            lead = np.maximum.accumulate(np.where(begins, np.arange(len(anchor)), 0))
+            copy = (doc != doc[lead]) | (first != first[lead])
             key = np.where(copy, (doc.view(np.uint64) ^ first.view(np.uint64) << np.uint64(32)) * MIX, anchor)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(key.view(np.int64)),
                     pa.array(context.view(np.int64)),
                     pa.array(doc),
+                    pa.array(version),
                     pa.array(first.astype(np.int32)),
                     pa.array((last - first + window).astype(np.int32)),
                     pa.array(copy),
                 ],
-                ["anchor", "context", "doc_id", "start", "size", "copy"],
+                ["anchor", "context", "doc_id", "version", "start", "size", "copy"],
             )
 
     return docs.mapInArrow(
-        scan, "anchor BIGINT, context BIGINT, doc_id BIGINT, start INT, size INT, copy BOOLEAN"
+        scan,
+        "anchor BIGINT, context BIGINT, doc_id BIGINT, version INT, start INT, size INT, copy BOOLEAN",
     )
 
 
@@ -130,13 +135,13 @@ def repeated_contexts(found: DataFrame) -> DataFrame:
     """Places that surely repeat (`anchor` null) and those to be judged window by window."""
     among_equals = Window.partitionBy("anchor", "copy", "context").orderBy("doc_id", "start")
     around = Window.partitionBy("anchor", "copy")
-    ranked = found.withColumn("place", F.row_number().over(among_equals))
+    ranked = found.withColumn("place", F.rank().over(among_equals))
     judged = ranked.withColumn(
         "differs", F.min("context").over(around) != F.max("context").over(around)
     )
     repeats = F.col("copy") | (F.col("place") > 1)
     return judged.where(repeats | F.col("differs")).select(
-        "doc_id", "start", "size", F.when(~repeats, F.col("anchor")).alias("anchor")
+        "doc_id", "version", "start", "size", F.when(~repeats, F.col("anchor")).alias("anchor")
     )
 
 
@@ -148,10 +153,12 @@ def covered(starts: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def spans_by_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(F.col("doc_id").alias("key")).agg(
+def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each text with the list of its spans, null if it has none."""
+    listed = spans.groupBy("doc_id", "version").agg(
         F.collect_list(F.struct("start", "size", "anchor")).alias("spans")
     )
+    return texts.join(listed, ["doc_id", "version"], "left")
 
 
 def remove_repeats(
@@ -165,15 +172,16 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove every unit that a repeated window covers; one summary row per document.
 
-    `judge` gets anchor, doc_id, start and content of the contexts that differ and returns
-    doc_id, start and size of the windows in them that also start earlier. `summarise`
+    `judge` gets anchor, doc_id, version, start and content of the contexts that differ and
+    returns doc_id, version, start and size of the windows in them that also start earlier. `summarise`
     makes the result's columns from a text and the mask of its removed units. Null texts
     count as empty. Rows without a doc_id come before all others; rows that repeat a
-    doc_id are one document, neither earlier than the other.
+    doc_id count as one document, so of a window at the same place in both neither goes.
+    `version` is a hash of the text that keeps different texts with equal ids apart.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text")
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"), "text", F.hash("text").alias("version"))
     repeats = stored(repeated_contexts(occurrences(texts, units_of, window, gram)))
-    marked = texts.join(spans_by_document(repeats), F.col("doc_id") == F.col("key"), "left").drop("key")
+    marked = with_spans(texts, repeats).select("doc_id", "version", "text", "spans")
     names = [part.split()[0] for part in summary_ddl.split(",")]
     summary_type = f"STRUCT<{summary_ddl.replace(' ', ':').replace(',:', ',')}>"
 
@@ -181,15 +189,16 @@ def remove_repeats(
         """Summaries of the texts that are settled; contexts to judge of the others."""
         for batch in text_slices(batches):
             rows: list[dict] = []
-            for doc_id, text, spans in zip(
+            for doc_id, version, text, spans in zip(
                 batch.column(0).to_pylist(),
-                utf8_texts(batch.column(1)),
-                batch.column(2).to_pylist(),
+                batch.column(1).to_pylist(),
+                utf8_texts(batch.column(2)),
+                batch.column(3).to_pylist(),
                 strict=True,
             ):
                 count, _, content = units_of(text)
                 spans = spans or []
-                row = {"doc_id": doc_id, "text": None, "summary": None, "open": None}
+                row = {"doc_id": doc_id, "version": version, "text": None, "summary": None, "open": None}
                 unsettled = [s for s in spans if s["anchor"] is not None]
                 sure = [s for s in spans if s["anchor"] is None]
                 row["spans"] = [{"start": s["start"], "size": s["size"], "anchor": None} for s in sure]
@@ -214,26 +223,19 @@ def remove_repeats(
             yield pa.RecordBatch.from_pylist(rows, schema=first_schema)
 
     first_ddl = (
-        f"doc_id BIGINT, text BINARY, spans ARRAY<STRUCT<start:INT,size:INT,anchor:BIGINT>>, "
+        f"doc_id BIGINT, version INT, text BINARY, spans ARRAY<STRUCT<start:INT,size:INT,anchor:BIGINT>>, "
         f"open ARRAY<STRUCT<anchor:BIGINT,start:INT,content:BINARY>>, summary {summary_type}"
     )
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    first_schema = to_arrow_schema(_parse_datatype_string(first_ddl))
-    last_schema = to_arrow_schema(_parse_datatype_string(f"doc_id BIGINT, {summary_ddl}"))
+    first_schema = to_arrow_schema(StructType.fromDDL(first_ddl))
+    last_schema = to_arrow_schema(StructType.fromDDL(f"doc_id BIGINT, {summary_ddl}"))
     halfway = stored(marked.mapInArrow(finish, first_ddl))
-    contexts = halfway.where("open IS NOT NULL").select("doc_id", F.inline("open"))
+    contexts = halfway.where("open IS NOT NULL").select("doc_id", "version", F.inline("open"))
     earlier = judge(contexts).withColumn("anchor", F.lit(None).cast("bigint"))
-    unsettled = (
-        halfway.where("open IS NOT NULL")
-        .select("doc_id", "text", F.col("spans").alias("sure"))
-        .join(spans_by_document(earlier), F.col("doc_id") == F.col("key"), "left")
-        .select(
-            "doc_id",
-            "text",
-            F.concat("sure", F.coalesce("spans", F.expr("slice(sure, 1, 0)"))).alias("spans"),
-        )
+    rest = halfway.where("open IS NOT NULL").select("doc_id", "version", "text", F.col("spans").alias("sure"))
+    unsettled = with_spans(rest, earlier).select(
+        "doc_id",
+        "text",
+        F.concat("sure", F.coalesce("spans", F.expr("slice(sure, 1, 0)"))).alias("spans"),
     )
 
     def finish_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
