@@ -16,6 +16,7 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,20 +43,25 @@ def steps_for(size: int) -> int:
 
 
 def embed(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Random-walk embedding of equally long word sequences, one per row.
+    """Random-walk embeddings of equally long word sequences: walk, step, sequence.
 
-    A walk reads each word for two steps on average. It stops early enough that few walks
-    reach the end, where all of them would look alike.
+    `bits` holds random bits by step, walk and word. A walk reads each word for two
+    steps on average. It stops early enough that few walks reach the end, where all of them
+    would look alike.
     """
     count, size = words.shape
-    padded = np.column_stack([words, np.full(count, -1, words.dtype)])
-    at = np.zeros(count, np.int64)
-    rows = np.arange(count)
-    out = np.empty((count, steps_for(size)), np.int32)
-    for step in range(steps_for(size)):
-        symbol = padded[rows, np.minimum(at, size)]
-        out[:, step] = symbol
-        at += bits[step, symbol & 1023]
+    steps = steps_for(size)
+    padded = np.full((count, size + steps), -1, np.int32)
+    padded[:, :size] = words
+    padded = padded.ravel()
+    slots = padded & 1023
+    walks = bits.shape[1]
+    at = np.tile(np.arange(count) * (size + steps), (walks, 1))
+    walk = np.arange(walks)[:, None]
+    out = np.empty((walks, steps, count), np.int32)
+    for step in range(steps):
+        out[:, step] = padded[at]
+        at += bits[step, walk, slots[at]]
     return out
 
 
@@ -98,7 +104,7 @@ class ItemIndex:
                 self.pairs[slots] |= np.uint64(1 << k % 64)
         longest = max(self.by_size, default=1)
         random = np.random.default_rng(SEED)
-        self.walks = random.integers(0, 2, (WALKS, steps_for(longest), 1024))
+        self.walks = random.integers(0, 2, (steps_for(longest), WALKS, 1024))
         self.samples: dict[int, np.ndarray] = {}
         self.keys: dict[int, dict[int, list[int]]] = {}
         for size, members in self.by_size.items():
@@ -119,21 +125,19 @@ class ItemIndex:
 
     def key_rows(self, words: np.ndarray, size: int) -> np.ndarray:
         """The hash keys of equally long word sequences, one column per sampling."""
-        columns = []
-        for number, (bits, samples) in enumerate(zip(self.walks, self.samples[size], strict=True)):
-            walks = embed(words, bits)
-            first = np.arange(len(samples), dtype=np.uint64) + np.uint64(number * len(samples))
-            keys = np.broadcast_to(first, (len(words), len(samples)))
-            for column in samples.T:
-                keys = keys * np.uint64(0x9E3779B97F4A7C15) + walks[:, column].astype(np.uint64)
-                keys = keys ^ (keys >> np.uint64(29))
-            columns.append(keys)
-        return np.concatenate(columns, axis=1)
+        samples = self.samples[size]
+        walks = embed(words, self.walks)
+        keys = np.arange(samples[..., 0].size, dtype=np.uint64).reshape(*samples.shape[:2], 1)
+        for k in range(SAMPLED_STEPS):
+            sampled = walks[np.arange(WALKS)[:, None], samples[..., k]]
+            keys = keys * np.uint64(0x9E3779B97F4A7C15) + sampled.astype(np.uint64)
+            keys = keys ^ (keys >> np.uint64(29))
+        return keys.reshape(-1, len(words)).T
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """Items in a text: item_id, first word, words in the item, edits."""
-        get = self.numbers.get
-        words = np.array([get(w, -1) for w in WORD.findall(text.lower())], np.int64)
+        found = WORD.findall(text.lower())
+        words = np.fromiter(map(self.numbers.get, found, repeat(-1)), np.int64, len(found))
         if not len(words):
             return []
         both = np.flatnonzero((words[:-1] >= 0) & (words[1:] >= 0))
