@@ -65,14 +65,13 @@ def embed(words: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return out
 
 
-def edit_distance_within(item: list[int], text: list[int]) -> tuple[int, int]:
+def edit_distance_within(item: list[int], text: np.ndarray) -> tuple[int, int]:
     """The least word edits from `item` to any part of `text`, and where that part ends."""
-    other = np.array(text)
     count = np.arange(len(text) + 1)
     row = np.zeros(len(text) + 1, np.int64)
     for word in item:
         below = row + 1
-        below[1:] = np.minimum(below[1:], row[:-1] + (other != word))
+        below[1:] = np.minimum(below[1:], row[:-1] + (text != word))
         row = np.minimum.accumulate(below - count) + count
     end = int(row.argmin())
     return int(row[end]), end
@@ -172,13 +171,19 @@ class ItemIndex:
                     for row, column in zip(rows.tolist(), columns.tolist(), strict=True)
                     for k in self.keys[size][int(keys[row, column])]
                 }
+                # Windows of an item that lie close together are checked as one stretch.
+                stretches: list[list[int]] = []
                 for k, start in sorted(candidates):
-                    item_id, item = self.items[k]
-                    if k in best and (best[k][1] == 0 or abs(best[k][0] - start) <= edits):
+                    if stretches and stretches[-1][0] == k and start - stretches[-1][2] <= size:
+                        stretches[-1][2] = start
+                    else:
+                        stretches.append([k, start, start])
+                for k, start, last in stretches:
+                    if k in best and best[k][1] == 0:
                         continue
                     before = max(0, start - edits)
                     distance, end = edit_distance_within(
-                        item, words[before : start + size + edits].tolist()
+                        self.items[k][1], words[before : last + size + edits]
                     )
                     if distance <= edits and (k not in best or distance < best[k][1]):
                         best[k] = (max(0, before + end - size), distance)
