@@ -1,6 +1,7 @@
-"""Command line: run the report job over a table folder.
+"""Command line: run the report job over a table folder or exported JSON files.
 
     python -m shiftbook report --tables /data/attendance --out /shared/reports/attendance
+    python -m shiftbook report --exports /data/exports --out /shared/reports/attendance
 
 Writes every report table partitioned by scope and one JSON summary document per person
 as a new committed version under --out, then prints the rows written per table and scope.
@@ -13,19 +14,26 @@ import argparse
 from pyspark.sql import SparkSession
 
 from shiftbook.plans.report_job import build_report
-from shiftbook.sources import tables
+from shiftbook.sources import export_pages, tables
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shiftbook")
     sub = parser.add_subparsers(dest="command", required=True)
     report = sub.add_parser("report", help="write every report table and summary document")
-    report.add_argument("--tables", required=True, help="folder holding attendance_records.parquet")
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding attendance_records.parquet")
+    source.add_argument("--exports", help="exported JSON file, or a folder of them")
+    report.add_argument("--json-lines", action="store_true", help="exports hold one envelope per line")
     report.add_argument("--out", required=True, help="report folder (a new version is added)")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("shiftbook-report").getOrCreate()
-    counts = build_report(tables.attendance_records(spark, args.tables), args.out)
+    if args.exports:
+        records = export_pages.landing_from_exports(spark, args.exports, args.json_lines)
+    else:
+        records = tables.attendance_records(spark, args.tables)
+    counts = build_report(records, args.out)
     for row in counts.orderBy("table_name", "scope").collect():
         print(f"{row.table_name}\t{row.scope}\t{row.row_count}")
 

@@ -33,6 +33,22 @@ def test_read_export_files(spark, scratch):
     assert rows[0].duration_minutes == "505" and rows[0].work_description is None
 
 
+def test_report_from_exported_files(spark, scratch, capsys):
+    from shiftbook.__main__ import main
+
+    _write(scratch / "exp" / "p1.json", json.dumps({"data": [RECORD, dict(RECORD, id=8)]}, indent=2))
+    rows = pages_src.read_export_files(spark, str(scratch / "exp"))
+    landed = pages_src.landing_from_exports(spark, str(scratch / "exp"))
+    assert landed.drop("ingested_at").collect() == rows.collect()
+    assert landed.where("ingested_at IS NULL").isEmpty()
+    assert landed.schema["ingested_at"].dataType.typeName() == "timestamp_ntz"
+    main(["report", "--exports", str(scratch / "exp"), "--out", str(scratch / "report")])
+    assert "daily_hours\tall\t1" in capsys.readouterr().out
+    _write(scratch / "none" / "p.json", json.dumps({"data": []}))
+    with pytest.raises(ValueError, match="no attendance records"):
+        main(["report", "--exports", str(scratch / "none"), "--out", str(scratch / "report")])
+
+
 def test_missing_and_malformed_files_fail(spark, scratch):
     with pytest.raises(Exception):
         pages_src.read_export_files(spark, str(scratch / "nowhere")).collect()
