@@ -154,12 +154,6 @@ class ItemIndex:
             starts = np.flatnonzero(inside >= self.needed[which])
             if not len(starts):
                 continue
-            # Of overlapping windows those that share most pairs; the exact check looks
-            # at the words around them too.
-            around = np.lib.stride_tricks.sliding_window_view(
-                np.pad(inside, edits), 2 * edits + 1
-            )
-            starts = starts[inside[starts] == around[starts].max(axis=1)]
             for at in range(0, len(starts), 4096):
                 part = starts[at : at + 4096]
                 windows = np.lib.stride_tricks.sliding_window_view(padded, size)[part]
