@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-HIDDEN = 16
+HIDDEN = 32
 WINDOW = 32
 PER_CLASS = 64
 
@@ -119,41 +119,54 @@ class GatedModel:
         The state is carried from window to window, errors flow back within one window.
         """
         joined = np.concatenate([np.zeros(1, np.int64), *texts])
-        length = (len(joined) - 1) // streams
-        if length < 1:
+        if len(joined) < 2:
             return self.weights
-        given = joined[: length * streams].reshape(streams, length).T
-        wanted = joined[1 : length * streams + 1].reshape(streams, length).T
-        squares = np.full(len(self.weights), 1e-3, np.float32)
+        # The last stream is filled up from the beginning, so that no token is left out.
+        length = -(-(len(joined) - 1) // streams)
+        given = np.resize(joined[:-1], (streams, length)).T
+        wanted = np.resize(joined[1:], (streams, length)).T
+        # Only the inputs of words that occur in a window change with it.
+        inputs = self.parts["inputs"]
+        input_squares = np.full(inputs.shape, 1e-3, np.float32)
+        others = self.weights[inputs.size :]
+        squares = np.full(len(others), 1e-3, np.float32)
+        shapes = {name: shape for name, shape in self.shapes.items() if name != "inputs"}
         state = np.zeros((streams, HIDDEN), np.float32)
         for start in range(0, length, WINDOW):
             tokens, targets = given[start : start + WINDOW], wanted[start : start + WINDOW]
-            flat = np.zeros_like(self.weights)
-            gradient = self.split(flat, self.shapes)
+            flat = np.zeros_like(others)
+            gradient = self.split(flat, shapes)
             states, kept = self.run(tokens, state)
             by_state = self.log_probabilities(
                 states.reshape(-1, HIDDEN), targets.ravel(), gradient
             ).reshape(states.shape)
+            before, keep, reset, fresh, own = (np.stack(x) for x in zip(*kept, strict=True))
+            # How the gates and the fresh state answer to a change of the next state.
+            by_fresh = (1 - keep) * (1 - fresh * fresh)
+            by_keep = (before - fresh) * keep * (1 - keep)
+            by_reset = by_fresh * own * reset * (1 - reset)
+            slopes = np.stack([by_keep, by_reset, by_fresh * reset], axis=2)
             back = np.zeros_like(state)
-            by_input = np.empty((*tokens.shape, 3 * HIDDEN), np.float32)
+            totals = np.empty_like(states)
+            by_own = np.empty((*tokens.shape, 3, HIDDEN), np.float32)
+            turned = np.ascontiguousarray(self.parts["state"].T)
             for step in range(len(tokens) - 1, -1, -1):
-                before, keep, reset, fresh, own = kept[step]
-                total = back + by_state[step]
-                by_fresh = total * (1 - keep) * (1 - fresh * fresh)
-                by_keep = total * (before - fresh) * keep * (1 - keep)
-                by_reset = by_fresh * own * reset * (1 - reset)
-                by_input[step] = np.concatenate([by_keep, by_reset, by_fresh], axis=1)
-                by_own = np.concatenate([by_keep, by_reset, by_fresh * reset], axis=1)
-                gradient["state"] += before.T @ by_own
-                back = total * keep + by_own @ self.parts["state"].T
+                total = np.add(back, by_state[step], out=totals[step])
+                np.multiply(slopes[step], total[:, None], out=by_own[step])
+                back = total * keep[step] + by_own[step].reshape(streams, -1) @ turned
+            by_own = by_own.reshape(-1, 3 * HIDDEN)
+            gradient["state"] += before.reshape(-1, HIDDEN).T @ by_own
+            by_input = by_own
+            by_input[:, 2 * HIDDEN :] = (totals * by_fresh).reshape(-1, HIDDEN)
             order = np.argsort(tokens.ravel(), kind="stable")
             seen, first = np.unique(tokens.ravel()[order], return_index=True)
-            gradient["inputs"][seen] = np.add.reduceat(
-                by_input.reshape(-1, 3 * HIDDEN)[order], first, axis=0
-            )
-            flat /= np.float32(np.sqrt(targets.size))
+            scale = np.float32(np.sqrt(targets.size))
+            change = np.add.reduceat(by_input[order], first, axis=0) / scale
+            input_squares[seen] += change * change
+            inputs[seen] -= np.float32(rate) * change / np.sqrt(input_squares[seen])
+            flat /= scale
             squares += flat * flat
-            self.weights -= np.float32(rate) * flat / np.sqrt(squares)
+            others -= np.float32(rate) * flat / np.sqrt(squares)
             state = states[-1]
         return self.weights
 

@@ -23,8 +23,8 @@ from shiftbook.llm.common import stored, text_slices, utf8_texts
 from shiftbook.llm.gated_network import GatedModel
 from shiftbook.llm.word_counts import COMMON_SHARE, count_words, words_of
 
-VOCABULARY = 2047
-ENDINGS = 32
+VOCABULARY = 4095
+ENDINGS = 64
 REPLICAS = 12
 ROUNDS = 2
 
