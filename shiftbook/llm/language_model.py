@@ -1,8 +1,8 @@
 """Score whole documents with a recurrent language model and with plain word counts.
 
-Word counts cover every training document. The recurrent model is trained in rounds: each
-replica learns from its own share of the training documents, and the replicas' weights are
-averaged. Common words have a place in the model; all other words belong to open classes by
+Word counts cover every training document, and so does the recurrent model. It is trained in
+rounds: the training documents are dealt out over the rounds and, within each, over replicas
+that learn side by side and whose weights are then averaged. Common words have a place in the model; all other words belong to open classes by
 their ending, within which their probability follows from their count. Common words are few
 by definition and go to every task; the counts of rare words reach the documents by a join.
 """
@@ -25,7 +25,8 @@ from shiftbook.llm.word_counts import COMMON_SHARE, count_words, words_of
 
 VOCABULARY = 4095
 ENDINGS = 64
-REPLICAS = 12
+REPLICAS = 12  # at least
+REPLICA_TOKENS = 4_000_000  # about as many in each round; more text means more replicas
 ROUNDS = 2
 
 
@@ -44,11 +45,29 @@ def tokens_of(words: list[bytes], places: dict[bytes, int], closed: int) -> np.n
     return tokens
 
 
-def trained_model(training: DataFrame, places: dict[bytes, int], share: int) -> np.ndarray:
-    """Weights after ROUNDS rounds, each over its own 1/`share` of the training texts."""
+def summed_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row with the average of all weights, by size, and the sum of the sizes."""
+    total, size = 0.0, 0
+    for batch in text_slices(batches, 1):
+        row = batch.to_pylist()[0]
+        total = total + np.frombuffer(row["weights"], np.float32).astype(np.float64) * row["size"]
+        size += row["size"]
+    if size:
+        average = (total / size).astype(np.float32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([average.tobytes()]), pa.array([size])], ["weights", "size"]
+        )
+
+
+def trained_model(training: DataFrame, places: dict[bytes, int], tokens: int) -> np.ndarray:
+    """Weights after ROUNDS rounds, which together cover every training text once.
+
+    `tokens` is about the number of tokens in the texts.
+    """
     words = len(places)
     weights = GatedModel(words, ENDINGS).weights
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(share * REPLICAS))
+    replicas = max(REPLICAS, -(-tokens // (ROUNDS * REPLICA_TOKENS)))
+    dealt = training.withColumn("place", F.xxhash64("doc_id", "text"))
     for turn in range(ROUNDS):
         start = weights
 
@@ -70,24 +89,25 @@ def trained_model(training: DataFrame, places: dict[bytes, int], share: int) ->
                     [pa.array([model.weights.tobytes()]), pa.array([trained])], ["weights", "size"]
                 )
 
-        replicas = (
-            training.withColumn("place", place)
-            .where(F.col("place") % share == turn % share)
-            .repartition(REPLICAS, "place")
+        learned = (
+            dealt.where(F.pmod("place", F.lit(ROUNDS)) == turn)
+            .repartition(replicas)
             .select("text")
             .mapInArrow(learn, "weights BINARY, size BIGINT")
-            .collect()  # at most REPLICAS rows of fixed size
+            .repartition(math.isqrt(replicas))
+            .mapInArrow(summed_weights, "weights BINARY, size BIGINT")
+            .collect()  # few rows of fixed size, as each averages many replicas
         )
-        if replicas:
+        if learned:
             weights = np.average(
-                [np.frombuffer(r["weights"], np.float32) for r in replicas],
+                [np.frombuffer(r["weights"], np.float32) for r in learned],
                 axis=0,
-                weights=[r["size"] for r in replicas],
+                weights=[r["size"] for r in learned],
             ).astype(np.float32)
     return weights
 
 
-def score_documents(docs: DataFrame, is_training: Column, share: int = 16) -> DataFrame:
+def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score (both log10).
 
     A token is a word or the end of a text. `base_score` sums the smoothed log10 share of
@@ -132,7 +152,7 @@ def score_documents(docs: DataFrame, is_training: Column, share: int = 16) -> Da
     ):
         sizes[r["ending"]] += r["count"] + 0.5 * r["kinds"]
     class_logs = np.log10(sizes)
-    weights = trained_model(training.select("doc_id", "text"), places, share)
+    weights = trained_model(training.select("doc_id", "text"), places, total)
     shared = spark.sparkContext.broadcast((common, places, weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
