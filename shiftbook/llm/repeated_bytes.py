@@ -1,7 +1,8 @@
 """Remove byte strings that repeat, found in suffix order.
 
 Spark deals the contexts that may hold repeated strings out to shards, so that equal
-strings always meet. Each shard sorts its suffixes by a difference cover: triples at two
+strings always meet. Where too many contexts for one shard surround the same bytes, such as a
+line that many documents share, their strings are grouped by hash instead. Each shard sorts its suffixes by a difference cover: triples at two
 of three positions are sorted and named, the names are sorted by recursion, the remaining
 suffixes are merged in, and neighbours are then compared over the wanted length.
 """
@@ -134,6 +135,36 @@ def earlier_strings(shard: pd.DataFrame, length: int) -> pd.DataFrame:
     )
 
 
+def split_contexts(contexts: DataFrame, shard_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Contexts with their shard, and those whose anchor has more than `shard_rows` contexts."""
+    shards = max(1, -(-contexts.count() // shard_rows))
+    crowded = stored(contexts.groupBy("anchor").count().where(F.col("count") > shard_rows).select("anchor"))
+    shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
+    return (
+        contexts.join(F.broadcast(crowded), "anchor", "left_anti").withColumn("shard", shard),
+        contexts.join(F.broadcast(crowded), "anchor", "left_semi"),
+    )
+
+
+def later_strings(contexts: DataFrame, length: int) -> DataFrame:
+    """Strings of `length` bytes in the contexts that also start earlier, found by hash."""
+    places = F.explode(F.expr(f"sequence(0, octet_length(content) - {length})"))
+    found = contexts.select("doc_id", "version", "start", "content", places.alias("at")).select(
+        "doc_id",
+        "version",
+        (F.col("start") + F.col("at")).alias("start"),
+        F.expr(f"unhex(md5(substring(content, at + 1, {length})))").alias("string"),
+    )
+    first = found.groupBy("string").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("times")
+    )
+    return (
+        found.join(first.where("times > 1"), "string")
+        .where(F.struct("doc_id", "start") > F.col("first"))
+        .select("doc_id", "version", "start", F.lit(length).alias("size"))
+    )
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32, shard_rows: int = 4000) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans and kept_sha256 after removing repeated strings.
 
@@ -144,15 +175,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, gram: int = 32, sh
     """
 
     def judge(contexts: DataFrame) -> DataFrame:
-        shards = max(1, -(-contexts.count() // shard_rows))
-        return (
-            contexts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-            .groupBy("shard")
-            .applyInPandas(
-                lambda shard: earlier_strings(shard, length),
-                "doc_id BIGINT, version INT, start INT, size INT",
-            )
+        dealt, crowded = split_contexts(contexts, shard_rows)
+        sorted_out = dealt.groupBy("shard").applyInPandas(
+            lambda shard: earlier_strings(shard, length),
+            "doc_id BIGINT, version INT, start INT, size INT",
         )
+        return sorted_out.union(later_strings(crowded, length))
 
     return remove_repeats(
         docs,
