@@ -13,7 +13,7 @@ next stage, so a lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.llm.common import benchmark, documents, labels, stored
@@ -24,38 +24,51 @@ from shiftbook.llm.simhash import near_duplicates
 from shiftbook.llm.toxicity import score_toxicity
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, as different texts may share an id or have none."""
+    return F.xxhash64("doc_id", "text")
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """The texts with their row keys in place of their ids."""
+    return docs.select(row_key().alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't among `rejected` (one column, doc_id)."""
-    return docs.join(rejected.where("doc_id IS NOT NULL").distinct(), "doc_id", "left_anti").select(
-        *docs.columns
-    )
+    """Documents whose row key isn't among `rejected` (one column, doc_id)."""
+    keys = rejected.distinct().withColumnRenamed("doc_id", "row_key")
+    return docs.withColumn("row_key", row_key()).join(keys, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, learned from all labels, rejects."""
     labelled = docs.join(labels(spark, base_dir).select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs, labelled)
+    scored = score_toxicity(keyed(docs), labelled)
     return without(docs, stored(scored.where("predicted = 1").select("doc_id")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the least id of each group; one row where rows repeat it.
 
-    Documents without an id stay.
+    Documents without an id come last.
     """
-    groups = stored(near_duplicates(docs, width=3, allowance=2))
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL"))
-    kept = without(docs, copies)
+    groups = stored(near_duplicates(keyed(docs), width=3, allowance=2))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    ids = docs.select(row_key().alias("row_key"), "doc_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = ids.join(members, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    kept = docs.withColumn("row_key", row_key()).join(stored(first.select("row_key")), "row_key", "left_semi")
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
-    return without(kept, repeated.select("doc_id")).union(again.dropDuplicates(["doc_id"]))
+        return kept.select(*docs.columns)
+    again = kept.join(repeated, kept["row_key"] == repeated["doc_id"], "left_semi")
+    once = without(kept.select(*docs.columns), repeated)
+    return once.union(again.dropDuplicates(["row_key"]).select(*docs.columns))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return without(docs, stored(find_leaks(docs, benchmark(spark, base_dir)).select("doc_id")))
+    return without(docs, stored(find_leaks(keyed(docs), benchmark(spark, base_dir)).select("doc_id")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
