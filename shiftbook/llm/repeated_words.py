@@ -1,7 +1,8 @@
-"""Remove passages of words that repeat, by windows of doubling length.
+"""Remove passages of words that repeat, found by an anchor of half a window's length.
 
-Windows repeated at half the length are extended to twice that length, and so on until no
-candidates survive or the full length is reached. Most text drops out at the first length.
+Each window is represented by one short run of words in it. Runs that occur once drop out,
+and so does most text. Contexts that are equal around a run repeat wholly; where they
+differ, their windows are compared at full length.
 """
 
 from __future__ import annotations
