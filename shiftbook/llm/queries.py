@@ -16,8 +16,15 @@ from shiftbook.llm.repeated_words import remove_repeated_words
 from shiftbook.llm.sharding import shard_documents
 from shiftbook.llm.simhash import near_duplicates
 from shiftbook.llm.toxicity import score_toxicity
+from shiftbook.llm.url_filter import judge_addresses
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
+ADDRESS_RULES = [
+    ("block", "net/"),
+    ("allow", "example.net/en/"),
+    ("block", "example.com/de/"),
+    ("allow", "org/fr/"),
+]
 
 
 def toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,3 +96,9 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def host_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and quality verdict of every document, its host's record included."""
     return judge_documents(documents(spark, base_dir))
+
+
+def judged_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the model learned from the rules."""
+    pages = spark.read.parquet(f"{base_dir.rstrip('/')}/pages.parquet")
+    return judge_addresses(pages, ADDRESS_RULES)
