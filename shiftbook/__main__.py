@@ -10,10 +10,16 @@ as a new committed version under --out, then prints the rows written per table a
 from __future__ import annotations
 
 import argparse
+import sys
 
 from pyspark.sql import SparkSession
 
-from shiftbook.plans.report_job import build_report
+from shiftbook.plans.report_job import (
+    SET_ASIDE_FOLDER,
+    build_report,
+    build_report_from_pages,
+    written_row_counts,
+)
 from shiftbook.sources import export_pages, tables
 
 
@@ -30,10 +36,14 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName("shiftbook-report").getOrCreate()
     if args.exports:
-        records = export_pages.landing_from_exports(spark, args.exports, args.json_lines)
+        pages = export_pages.file_pages(spark, args.exports, args.json_lines)
+        written = build_report_from_pages(pages, args.out)
+        counts = written_row_counts(spark, written)
+        malformed = spark.read.parquet(f"{written}/{SET_ASIDE_FOLDER}").count()
+        if malformed:
+            print(f"{malformed} malformed exports set aside", file=sys.stderr)
     else:
-        records = tables.attendance_records(spark, args.tables)
-    counts = build_report(records, args.out)
+        counts = build_report(tables.attendance_records(spark, args.tables), args.out)
     for row in counts.orderBy("table_name", "scope").collect():
         print(f"{row.table_name}\t{row.scope}\t{row.row_count}")
 

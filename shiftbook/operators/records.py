@@ -99,6 +99,32 @@ def version_history(records: DataFrame) -> DataFrame:
     )
 
 
+def newest_exports(page_records: DataFrame) -> DataFrame:
+    """One row per id that the pages hold: its newest exported version.
+
+    That has the greatest updated_at (as text, a null being oldest), then the latest
+    fetched_at, the greatest page_id and the greatest record_pos. Records without an id are
+    left out.
+    """
+    order = ["updated_at", "fetched_at", "page_id", "record_pos"]
+    others = [c for c in RECORD_FIELDS if c not in ("id", "updated_at")]
+    return (
+        page_records.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max(F.struct(*order, *others)).alias("w"))
+        .select("id", *[F.col(f"w.{c}").alias(c) for c in RECORD_FIELDS if c != "id"])
+    )
+
+
+def exported_sessions(page_records: DataFrame) -> DataFrame:
+    """The sessions that exported pages tell of, each once, however often it was fetched.
+
+    Identified records count in their newest version, others as often as they differ.
+    """
+    nameless = page_records.where(F.col("id").isNull()).select(*RECORD_FIELDS).distinct()
+    return newest_exports(page_records).select(*RECORD_FIELDS).unionByName(nameless)
+
+
 def merge_versions(current: DataFrame, page_records: DataFrame) -> DataFrame:
     """Merge page records into a current-session table by id, newest version winning.
 

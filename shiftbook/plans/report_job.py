@@ -1,25 +1,35 @@
-"""The report job: landing records in, every report table per scope plus one JSON summary
-document per person out, published as a new committed version of the report folder.
+"""The report job: records in, every report table per scope plus one JSON summary document
+per person out, published as a new committed version of the report folder. Records come
+from the landing table or straight from exported JSON pages.
 
-Shared intermediates (the daily series with day bounds, session clock minutes, the
-people list) are written once inside the run folder and read back, so each report table
-starts from a short lineage instead of re-deriving current versions from the landing
-table; a lost executor recomputes from those files, not from the raw input.
+Typed sessions are written once inside the run folder and read back, and so is the daily
+series made from them. Each report table starts from that short lineage instead of deriving
+current versions from the input again; a lost executor recomputes from those files.
+
+The views at the end answer questions about people from a stored report. Its commit names
+the state of the table that it was made from, so a view never serves a report of other rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.operators import categories as cat_ops
 from shiftbook.operators import daily as daily_ops
 from shiftbook.operators import histograms, rollups
-from shiftbook.operators.records import SESSION_SOURCE_FIELDS, current_records
+from shiftbook.operators.records import (
+    SESSION_SOURCE_FIELDS,
+    current_records,
+    exported_sessions,
+)
 from shiftbook.operators.sessions import completed_sessions, prepare_sessions
 from shiftbook.plans.inputs import Inputs
-from shiftbook.plans.workspace import VersionedTable, job_folder, new_run_id
-from shiftbook.sources.export_pages import require_rows
+from shiftbook.plans.workspace import VersionedTable, job_folder, new_run_id, table_state
+from shiftbook.sources import tables
+from shiftbook.sources.export_pages import bad_pages, page_records, parse_pages, require_rows
 
 KEY = "subscriber_id"
 
@@ -37,6 +47,7 @@ SCOPED_TABLES = [
 # Tables that exist for the all-years scope only.
 ALL_SCOPE_TABLES = ["yearly_comparison", "overall_summary"]
 SUMMARY_FOLDER = "summary_documents"
+SET_ASIDE_FOLDER = "malformed_pages"
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -130,35 +141,60 @@ def report_tables(people: DataFrame, bounds: DataFrame, minutes: DataFrame) -> d
     }
 
 
-def build_report(records: DataFrame, report_root: str) -> DataFrame:
-    """Run the whole report job and return (table_name, scope, row_count) of what it wrote.
+def write_report(
+    current: DataFrame, report_root: str, source: str | None = None, set_aside: DataFrame | None = None
+) -> str:
+    """Write a report of the current session versions and return its folder.
 
-    Fails on empty input before writing anything. The output is a new version under
-    `report_root`, committed only after every table is written; readers of the report
-    see the previous version until then.
+    The report is a new version under `report_root`, committed only after every table is
+    written; readers see the previous version until then. `source` is the state of the
+    input, for later readers, and `set_aside` lists input that couldn't be read.
     """
-    spark = records.sparkSession
-    require_rows(records, "attendance records")
+    spark = current.sparkSession
     store = VersionedTable(spark, report_root)
     run_id = new_run_id()
     run_dir = store.version_path(run_id)
     work = f"{run_dir}/_work"
 
-    current = current_records(records, payload=SESSION_SOURCE_FIELDS)
-    completed = completed_sessions(prepare_sessions(current))
+    typed = prepare_sessions(current).drop("id", "enter_ts", "exit_ts")
+    sessions = _materialise(typed, f"{work}/sessions")
+    completed = completed_sessions(sessions)
     bounds = _materialise(daily_ops.daily_with_bounds(completed), f"{work}/daily_bounds")
-    minutes = _materialise(
-        completed.select(KEY, "date", "arrival_minute", "exit_minute"), f"{work}/session_minutes"
-    )
-    people = _materialise(current.select(KEY).distinct(), f"{work}/people")
+    people = _materialise(sessions.select(KEY).distinct(), f"{work}/people")
 
-    for name, table in report_tables(people, bounds, minutes).items():
+    for name, table in report_tables(people, bounds, completed).items():
         table.write.mode("errorifexists").partitionBy("scope").parquet(f"{run_dir}/{name}")
     summary_structs(people, bounds).select(KEY, "summary.*").write.mode("errorifexists").option(
         "ignoreNullFields", "false"
     ).json(f"{run_dir}/{SUMMARY_FOLDER}")
-    store.commit(run_id)
-    return written_row_counts(spark, run_dir)
+    if set_aside is not None:
+        set_aside.write.mode("errorifexists").parquet(f"{run_dir}/{SET_ASIDE_FOLDER}")
+    store.commit(run_id, source)
+    return run_dir
+
+
+def build_report(records: DataFrame, report_root: str, source: str | None = None) -> DataFrame:
+    """Run the report job over landing records; returns (table_name, scope, row_count).
+
+    Fails on empty input before writing anything.
+    """
+    require_rows(records, "attendance records")
+    current = current_records(records, payload=SESSION_SOURCE_FIELDS)
+    return written_row_counts(records.sparkSession, write_report(current, report_root, source))
+
+
+def build_report_from_pages(pages: DataFrame, report_root: str) -> str:
+    """Run the report job over exported JSON pages and return the report's folder.
+
+    A record that names no person belongs to the page's. A session counts once, in its
+    newest version, however often and on whatever pages it was exported. Malformed pages
+    are listed in the report's folder. Pages without any record are an error; an earlier
+    report then stays as it was.
+    """
+    parsed = parse_pages(pages)
+    records = page_records(parsed, keep_fetch=True, name_owner=True)
+    require_rows(records, "attendance records")
+    return write_report(exported_sessions(records), report_root, set_aside=bad_pages(parsed))
 
 
 def written_row_counts(spark: SparkSession, run_dir: str) -> DataFrame:
@@ -178,8 +214,29 @@ def written_row_counts(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def attendance_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The report job over the landing table, published under the shared work folder."""
+    source = table_state(spark, base_dir, tables.ATTENDANCE_RECORDS)
     records = Inputs(spark, base_dir).records
-    return build_report(records, job_folder(spark, "attendance_report", base_dir))
+    return build_report(records, job_folder(spark, "attendance_report", base_dir), source)
+
+
+def report_from_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report job over the table of export pages; returns each person's overall summary."""
+    pages = Inputs(spark, base_dir).export_pages
+    written = build_report_from_pages(pages, job_folder(spark, "report_from_exports", base_dir))
+    summary = spark.read.parquet(f"{written}/overall_summary")
+    return summary.select(
+        KEY,
+        "start_date",
+        "end_date",
+        "days_count",
+        "days_met_9h",
+        "days_not_met_9h",
+        "total_hours",
+        "avg_daily_hours",
+        "median_daily_hours",
+        "avg_arrival",
+        "avg_exit",
+    )
 
 
 def yearly_stats_document(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,33 +251,53 @@ def summary_document(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary_documents(w.people, w.bounds)
 
 
-def person_scope_view(
-    spark: SparkSession, report_root: str, person: str, scope: str | None = None
-) -> DataFrame:
-    """One person's day records for a scope from the latest written report, by date.
-
-    Without a scope the person's default (latest worked year, else all) is used. Only the
-    chosen scope's partition is read, and the person filter is pushed into the scan.
-    """
+def latest_report(spark: SparkSession, report_root: str) -> str:
+    """The folder of the newest report under `report_root`."""
     store = VersionedTable(spark, report_root)
     run = store.latest_run()
     if run is None:
         raise FileNotFoundError(f"no committed report under {report_root}")
-    run_dir = store.version_path(run)
-    details = spark.read.parquet(f"{run_dir}/day_details")
+    return store.version_path(run)
+
+
+def matching_report(spark: SparkSession, base_dir: str) -> str:
+    """The folder of a report made from the landing table as it is now, built if there is none."""
+    store = VersionedTable(spark, job_folder(spark, "attendance_report", base_dir))
+    source = table_state(spark, base_dir, tables.ATTENDANCE_RECORDS)
+    run = store.latest_run(source)
+    if run is None:
+        attendance_report(spark, base_dir)
+        run = store.latest_run(source)
+    if run is None:
+        raise RuntimeError(f"{tables.ATTENDANCE_RECORDS} changed while its report was written")
+    return store.version_path(run)
+
+
+def scope_text(year: int) -> str:
+    return f"{year:04d}"
+
+
+def stored_table(spark: SparkSession, report: str, name: str, chosen: Column | None = None) -> DataFrame:
+    """A table of a stored report; a condition on `scope` limits which files are read."""
+    rows = spark.read.parquet(f"{report}/{name}")
+    return rows if chosen is None else rows.where(chosen)
+
+
+def scope_view(spark: SparkSession, report: str, person: str, scope: str | None = None) -> DataFrame:
+    """One person's day records for a scope, by date, from the report in the folder `report`.
+
+    Without a scope the person's default (latest worked year, else all) is used. Only the
+    chosen scope's partition is read, and the person filter is pushed into the scan.
+    """
+    mine = F.col(KEY) == person
     if scope is None:
-        latest = (
-            spark.read.parquet(f"{run_dir}/daily_hours")
-            .where((F.col("scope").cast("string") == daily_ops.ALL_SCOPE) & (F.col(KEY) == person))
-            .agg(F.max("year"))
-            .first()[0]
-        )
-        scope = f"{latest:04d}" if latest is not None else daily_ops.ALL_SCOPE
+        latest = stored_table(spark, report, "yearly_comparison", mine).agg(F.max("year")).first()[0]
+        scope = scope_text(latest) if latest is not None else daily_ops.ALL_SCOPE
     return (
-        details.where((F.col("scope").cast("string") == scope) & (F.col(KEY) == person))
+        stored_table(spark, report, "day_details", (F.col("scope") == scope) & mine)
         .select(
             KEY,
-            F.col("scope").cast("string").alias("scope"),
+            "scope",
             "date",
             "year",
             "weekday",
@@ -233,6 +310,13 @@ def person_scope_view(
     )
 
 
+def person_scope_view(
+    spark: SparkSession, report_root: str, person: str, scope: str | None = None
+) -> DataFrame:
+    """`scope_view` of the newest report under `report_root`."""
+    return scope_view(spark, latest_report(spark, report_root), person, scope)
+
+
 def busiest_person(records: DataFrame) -> str:
     """The subscriber with the most landing rows (ties to the smallest id): a demo default."""
     row = (
@@ -245,10 +329,53 @@ def busiest_person(records: DataFrame) -> str:
 
 
 def person_scope_view_default(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Serve the busiest person's default-scope day records from a freshly written report."""
-    root = job_folder(spark, "attendance_report", base_dir)
-    store = VersionedTable(spark, root)
-    if store.latest_run() is None:
-        attendance_report(spark, base_dir).collect()
-    person = busiest_person(Inputs(spark, base_dir).records)
-    return person_scope_view(spark, root, person)
+    """The busiest person's day records in their latest year, from the stored report."""
+    report = matching_report(spark, base_dir)
+    return scope_view(spark, report, busiest_person(Inputs(spark, base_dir).records))
+
+
+def year_view(
+    spark: SparkSession, report: str, persons: Sequence[str] | None = None, year: int | None = None
+) -> DataFrame:
+    """Yearly figures and category day lists of people, from the report in the folder `report`.
+
+    `persons` are subscriber ids (everyone by default) and `year` defaults to the latest year
+    in which each person worked. Who didn't work in the year has no row. Only the day records
+    of years that are shown are read. A day has one record in each category it belongs to, so
+    the lists are bounded by the calendar.
+    """
+    known = F.lit(True) if persons is None else F.col(KEY).isin(list(persons))
+    figures = ["days_worked", "total_hours", "avg_daily_hours", "days_met_9h", "days_not_met_9h"]
+    years = stored_table(spark, report, "yearly_comparison", known).select(KEY, "year", *figures)
+    if year is None:
+        latest = years.groupBy(KEY).agg(F.max(F.struct("year", *figures)).alias("latest"))
+        years = latest.select(KEY, "latest.*")
+        shown = [scope_text(r["year"]) for r in years.select("year").distinct().collect()]
+    else:
+        years, shown = years.where(F.col("year") == year), [scope_text(year)]
+
+    days = stored_table(spark, report, "duration_categories", F.col("scope").isin(shown) & known)
+    record = F.struct(*cat_ops.DAY_RECORD_FIELDS)
+    lists = (
+        days.withColumn("year", F.year("date"))
+        .groupBy(KEY, "year")
+        .agg(
+            *(
+                F.sort_array(F.collect_list(F.when(F.col("category") == name, record))).alias(name)
+                for name in cat_ops.CATEGORIES
+            )
+        )
+    )
+    entries = F.array(
+        *(F.struct(F.lit(name).alias("category"), F.col(name).alias("days")) for name in cat_ops.CATEGORIES)
+    )
+    return years.join(lists, [KEY, "year"]).select(
+        KEY, "year", *figures, entries.alias("duration_categories")
+    )
+
+
+def person_year_report(
+    spark: SparkSession, base_dir: str, persons: Sequence[str] | None = None, year: int | None = None
+) -> DataFrame:
+    """`year_view` of the landing table's report, which is built first unless it is up to date."""
+    return year_view(spark, matching_report(spark, base_dir), persons, year)

@@ -68,6 +68,18 @@ def job_folder(spark: SparkSession, job: str, base_dir: str, table: str | None =
     return folder
 
 
+def table_state(spark: SparkSession, base_dir: str, table: str) -> str:
+    """A short text that changes when the files of a table do; no data is read for it."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .load(f"{base_dir.rstrip('/')}/{table}.parquet")
+        .select(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)").alias("file"))
+    )
+    count, total = files.agg(F.count("file"), F.sum("file")).first()
+    return f"{count} {total}"
+
+
 def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The Parquet rows under `path`, or None if it doesn't exist; other errors are raised."""
     try:
@@ -101,9 +113,12 @@ class VersionedTable:
         writer.parquet(path)
         return path
 
-    def commit(self, run_id: str) -> None:
+    def commit(self, run_id: str, source: str | None = None) -> None:
+        """Publish a version; `source` tells which state of the input it was made from."""
         marker = self.spark.range(1).select(
-            F.lit(run_id).alias("run_id"), F.current_timestamp().alias("committed_at")
+            F.lit(run_id).alias("run_id"),
+            F.current_timestamp().alias("committed_at"),
+            F.lit(source).cast("string").alias("source"),
         )
         marker.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits/run={run_id}")
 
@@ -113,14 +128,17 @@ class VersionedTable:
         self.commit(run_id)
         return run_id
 
-    def committed_runs(self) -> list[str]:
-        markers = read_if_present(self.spark, f"{self.root}/_commits", "run_id STRING")
+    def committed_runs(self, source: str | None = None) -> list[str]:
+        markers = read_if_present(self.spark, f"{self.root}/_commits", "run_id STRING, source STRING")
         if markers is None:
             return []
+        if source is not None:
+            markers = markers.where(F.col("source") == source)
         return sorted(r[0] for r in markers.select("run_id").distinct().collect())
 
-    def latest_run(self) -> str | None:
-        runs = self.committed_runs()
+    def latest_run(self, source: str | None = None) -> str | None:
+        """The newest committed version, of those made from `source` if it is given."""
+        runs = self.committed_runs(source)
         return runs[-1] if runs else None
 
     def read(self, run_id: str | None = None) -> DataFrame:

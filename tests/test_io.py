@@ -37,24 +37,36 @@ def test_report_from_exported_files(spark, scratch, capsys):
     from shiftbook.__main__ import main
 
     _write(scratch / "exp" / "p1.json", json.dumps({"data": [RECORD, dict(RECORD, id=8)]}, indent=2))
-    rows = pages_src.read_export_files(spark, str(scratch / "exp"))
-    landed = pages_src.landing_from_exports(spark, str(scratch / "exp"))
-    assert landed.drop("ingested_at").collect() == rows.collect()
-    assert landed.where("ingested_at IS NULL").isEmpty()
-    assert landed.schema["ingested_at"].dataType.typeName() == "timestamp_ntz"
+    _write(scratch / "exp" / "p2.json", '{"data": [{"id": 1')
+    pages = pages_src.file_pages(spark, str(scratch / "exp"))
+    assert pages.where("fetched_at IS NULL").isEmpty()
+    assert pages.schema["fetched_at"].dataType.typeName() == "timestamp_ntz"
     main(["report", "--exports", str(scratch / "exp"), "--out", str(scratch / "report")])
-    assert "daily_hours\tall\t1" in capsys.readouterr().out
+    printed = capsys.readouterr()
+    assert "daily_hours\tall\t1" in printed.out and "1 malformed" in printed.err
     _write(scratch / "none" / "p.json", json.dumps({"data": []}))
     with pytest.raises(ValueError, match="no attendance records"):
         main(["report", "--exports", str(scratch / "none"), "--out", str(scratch / "report")])
 
 
-def test_missing_and_malformed_files_fail(spark, scratch):
-    with pytest.raises(Exception):
+def test_missing_files_fail(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         pages_src.read_export_files(spark, str(scratch / "nowhere")).collect()
-    _write(scratch / "bad" / "p.json", '{"data": [{"id": 1')
-    with pytest.raises(Exception):
-        pages_src.read_export_files(spark, str(scratch / "bad")).collect()
+
+
+def test_one_bad_file_or_record_spoils_no_other(spark, scratch):
+    _write(scratch / "exp" / "cut.json", '{"data": [{"id": 1')
+    _write(scratch / "exp" / "odd.json", json.dumps({"data": [dict(RECORD, id="5"), 17, dict(RECORD, id=[6])]}))
+    _write(scratch / "exp" / "good.json", json.dumps({"data": [RECORD]}, indent=2))
+    rows = pages_src.read_export_files(spark, str(scratch / "exp")).collect()
+    assert sorted((r.id, r.subscriber_id) for r in rows if r.id) == [(5, "900"), (7, "900")]
+    assert len(rows) == 4
+    parsed = pages_src.parse_pages(pages_src.file_pages(spark, str(scratch / "exp")))
+    assert [r.body_chars for r in pages_src.bad_pages(parsed).collect()] == [18]
+    lines = "\n".join(json.dumps({"data": [dict(RECORD, id=i)]}) for i in (1, 2)) + "\n\nnot an envelope\n"
+    _write(scratch / "lines" / "all.json", lines)
+    rows = pages_src.read_export_files(spark, str(scratch / "lines"), one_envelope_per_line=True).collect()
+    assert sorted(r.id for r in rows) == [1, 2]
 
 
 def test_page_parsing_sets_bad_pages_aside(spark):
