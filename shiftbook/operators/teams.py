@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.functions.parsing import MS_PER_HOUR
@@ -91,11 +91,20 @@ def whole_ms(hours):
     return F.round((F.col(hours) if isinstance(hours, str) else hours) * MS_PER_HOUR).cast("bigint")
 
 
+def personal_target() -> Column:
+    """The person's own daily target in hours; the default where it is unset or not finite."""
+    hours = F.col("target_hours").cast("double")
+    return F.when(F.abs(hours) < float("inf"), hours).otherwise(float(DEFAULT_TARGET_HOURS))
+
+
+def personal_target_ms() -> Column:
+    return whole_ms(personal_target())
+
+
 def personal_target_attainment(daily: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Per person and year, days reaching the person's own target (9 hours when unset)."""
     targets = subscribers.select(KEY, "target_hours")
-    target = F.coalesce(F.col("target_hours").cast("double"), F.lit(float(DEFAULT_TARGET_HOURS)))
-    rows = lookup_join(daily, targets, KEY, "left").withColumn("target", target)
+    rows = lookup_join(daily, targets, KEY, "left").withColumn("target", personal_target())
     return (
         rows.groupBy(KEY, "year", "target")
         .agg(
@@ -196,8 +205,7 @@ def team_overtime_monthly(daily: DataFrame, subscribers: DataFrame) -> DataFrame
     month, people_with_overtime those with any overtime, and overtime_share their ratio.
     """
     people = subscribers.select(KEY, F.col("team_id").cast("bigint").alias("team_id"), "target_hours")
-    target = F.coalesce(F.col("target_hours").cast("double"), F.lit(float(DEFAULT_TARGET_HOURS)))
-    over = F.greatest(F.col("duration_ms") - whole_ms(target), F.lit(0)).cast("double")
+    over = F.greatest(F.col("duration_ms") - personal_target_ms(), F.lit(0)).cast("double")
     per_person = (
         lookup_join(daily, people, KEY, "left")
         .groupBy("team_id", F.trunc("date", "month").alias("month"), KEY)

@@ -80,6 +80,13 @@ def table_state(spark: SparkSession, base_dir: str, table: str) -> str:
     return f"{count} {total}"
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """`df` written to the shared work folder and read back, for results that are used often."""
+    path = f"{work_root(df.sparkSession)}/{PRODUCT_FOLDER}/intermediate/{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
     """The Parquet rows under `path`, or None if it doesn't exist; other errors are raised."""
     try:
