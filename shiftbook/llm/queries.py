@@ -15,7 +15,7 @@ from shiftbook.llm.repeated_bytes import remove_repeated_bytes
 from shiftbook.llm.repeated_words import remove_repeated_words
 from shiftbook.llm.sharding import shard_documents
 from shiftbook.llm.simhash import near_duplicates
-from shiftbook.llm.toxicity import score_toxicity
+from shiftbook.llm.toxicity import labelled_texts, score_toxicity
 from shiftbook.llm.url_filter import judge_addresses
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
@@ -31,7 +31,7 @@ def toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out fold."""
     docs = documents(spark, base_dir)
     held_out = id_fold() == 0
-    labelled = docs.join(labels(spark, base_dir).where(~held_out), "doc_id")
+    labelled = labelled_texts(docs, labels(spark, base_dir).where(~held_out))
     scored = score_toxicity(docs, labelled)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "hits")
 

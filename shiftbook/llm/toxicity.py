@@ -22,7 +22,11 @@ from shiftbook.llm.common import stored, text_slices
 from shiftbook.llm.lexicon import EXACT, LexiconAutomaton
 
 WORD = re.compile(r"\w+")
-QUOTES = "\"'“”„«»‘’`"
+# An opening quotation mark stands before a word, a closing one after it, so that the
+# apostrophe in "don't" is neither.
+OPENING = re.compile(r"""(?<!\w)["'“„‘`](?=\w)|[«»](?=\s?\w)""")
+CLOSING = {'"': r'"(?!\w)', "'": r"'(?!\w)", "“": "”", "„": "[“”]", "‘": r"’(?!\w)", "`": r"[`'](?!\w)", "«": "»", "»": "«"}
+CLOSING = {mark: re.compile(r"(?<=[^\s])" + end if mark not in "«»" else end) for mark, end in CLOSING.items()}
 REPORTING = frozenset("said says wrote called quote quoted quotes term word".split())
 # Weights of log(1 + hits) before any label is seen: plain, misspelled, quoted plain, quoted
 # misspelled, weak, weak in 100 words; and the constant.
@@ -31,12 +35,13 @@ SHORTEST_STEM = 4
 LONGEST_STEM = 7
 
 
-def learned_lexicon(labelled: DataFrame, size: int = 200) -> tuple[list[str], list[str]]:
-    """At most `size` terms that toxic texts have far more often than others, and weak ones.
+def learned_lexicon(labelled: DataFrame) -> tuple[list[str], list[str]]:
+    """Terms that toxic texts have far more often than others, and weak ones.
 
     `labelled` has the columns text and toxic. A term must occur in 3 texts and in 4 in
     100 toxic ones, and 20 times as often as in the rest; 5 times for the weak terms. A
-    stem is chosen over the words that begin with it unless one word makes it up.
+    stem is chosen over the words that begin with it unless one word makes it up. As an
+    average text has only so many words, terms in 4 of 100 texts are few at any size.
     """
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,36 +79,39 @@ def learned_lexicon(labelled: DataFrame, size: int = 200) -> tuple[list[str], li
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= max(3, 0.04 * toxic)) & (rate >= 5))
         .withColumn("strong", rate >= 20)
-        .orderBy(F.desc("strong"), F.desc("toxic"), F.length("term"), "term")
-        .limit(20 * size)
         .collect()
     )
     strong = {r["term"]: r["toxic"] for r in chosen if r["strong"]}
     weak = {r["term"]: r["toxic"] for r in chosen if not r["strong"]}
-    return shortest_terms(strong)[:size], shortest_terms(weak)[:size]
+    return shortest_terms(strong), shortest_terms(weak)
 
 
 def shortest_terms(counts: dict[str, int]) -> list[str]:
     """Terms without those that a shorter stem covers, most frequent first."""
-    kept: list[str] = []
+    most: Counter[str] = Counter()  # texts with the most frequent whole word of each beginning
+    for word in (t for t in counts if not t.endswith("*")):
+        for k in range(SHORTEST_STEM, len(word) + 1):
+            most[word[:k]] = max(most[word[:k]], counts[word])
+    kept: set[str] = set()
     for term in sorted(counts, key=lambda t: (len(t.rstrip("*")), t)):
         bare = term.rstrip("*")
         shorter = [bare[:k] + "*" for k in range(SHORTEST_STEM, len(bare) + 1)]
         if any(s in kept for s in shorter):
             continue
-        whole = [t for t in counts if not t.endswith("*") and t.startswith(bare)]
-        if term.endswith("*") and any(counts[t] >= 0.9 * counts[term] for t in whole):
+        if term.endswith("*") and most[bare] >= 0.9 * counts[term]:
             continue  # one word makes up the stem
-        kept.append(term)
+        kept.add(term)
     return sorted(kept, key=lambda t: (-counts[t], t))
 
 
 def quoted(text: str, start: int, end: int, reach: int = 40) -> bool:
     """Whether a hit stands in quotation marks or next to a word of reporting."""
-    before, after = text[max(0, start - reach) : start], text[end : end + reach]
-    if any(q in before for q in QUOTES) and any(q in after for q in QUOTES):
-        return True
-    return any(w in REPORTING for w in WORD.findall(before)[-3:])
+    begin = max(0, start - reach)
+    for mark in OPENING.finditer(text, begin, end):
+        closing = CLOSING[mark[0]].search(text, mark.end(), end + reach)
+        if mark.start() < start and closing and closing.start() >= end:
+            return True
+    return any(w in REPORTING for w in WORD.findall(text[begin:start])[-3:])
 
 
 WEAK = 4
@@ -169,22 +177,38 @@ def fitted_weights(hits: np.ndarray, toxic: np.ndarray, strength: float = 1.0) -
     return weights
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 20_000) -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> DataFrame:
+    """text and toxic of about `sample` labelled documents, or of all if there are fewer.
+
+    `labels` has doc_id and toxic (0 or 1; other rows are left out). They are chosen by a hash
+    of their ids, before any text is read, so texts aren't shuffled to find them.
+    """
+    known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic")
+    )
+    steps = 1 << 30
+    share = min(1.0, sample / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < int(steps * share))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame, tasks: int = 64) -> DataFrame:
     """doc_id, score (0 to 1) and predicted (1 from 0.5 on) for every row of `docs`.
 
-    Learns from at most `sample` rows of `labelled` (text, toxic), chosen by a hash of
-    their text; equal texts count once and rows without a label are left out. Null and
-    empty texts get the score of a text without hits. Without labels nothing is toxic.
-    Columns besides doc_id and text are ignored.
+    Learns from `labelled` (text, toxic), over `tasks` tasks; `labelled_texts` chooses a
+    bounded number of them. Equal texts count once, as toxic if any of them is labelled so,
+    and rows without a label are left out. Null and empty texts get the score of a text
+    without hits. Without labels nothing is toxic. Repeated rows are each scored. Long texts
+    are scanned whole, one at a time. Columns besides doc_id and text are ignored.
     """
     labelled = (
         labelled.where("toxic IN (0, 1)")
-        .select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("place"))
-        .dropDuplicates(["place"])
-        .orderBy("place")
-        .limit(sample)
+        .select("text", F.col("toxic").cast("int").alias("toxic"))
+        .groupBy(F.xxhash64("text").alias("place"))
+        .agg(F.max(F.struct("toxic", "text")).alias("row"))
+        .select("row.text", "row.toxic")
     )
-    labelled = stored(labelled)
+    labelled = stored(labelled.repartition(tasks))
     lexicon = learned_lexicon(labelled)
     found = count_hits(labelled.select(F.col("toxic").alias("doc_id"), "text"), lexicon).collect()
     weights = fitted_weights(

@@ -9,7 +9,7 @@ import pytest
 import corpus_pipeline
 
 WORDS = "amber basil cedar delta ember fjord grove heath inlet jetty knoll larch meadow north".split()
-SCHEMA = "doc_id BIGINT, text STRING, n_chars BIGINT"
+SCHEMA = "doc_id BIGINT, text STRING, n_chars BIGINT, toxic STRING, row_key STRING"
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +20,10 @@ def made_up():
 
 
 def left(stage, spark, rows, folder):
-    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], SCHEMA).repartition(3)
-    return sorted(((r.doc_id or 0, r.text) for r in stage(spark, docs, str(folder)).collect()))
+    docs = spark.createDataFrame([(i, t, len(t), "clash", "kept") for i, t in rows], SCHEMA).repartition(3)
+    kept = stage(spark, docs, str(folder))
+    assert kept.columns == docs.columns and kept.where("row_key <> 'kept' OR toxic <> 'clash'").isEmpty()
+    return sorted((r.doc_id or 0, r.text) for r in kept.collect())
 
 
 def test_toxic_texts(spark, scratch, made_up):
