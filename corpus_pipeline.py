@@ -21,7 +21,7 @@ from shiftbook.llm.decontamination import find_leaks
 from shiftbook.llm.packing import pack_documents
 from shiftbook.llm.personal_data import redact_personal_data
 from shiftbook.llm.simhash import near_duplicates
-from shiftbook.llm.toxicity import score_toxicity
+from shiftbook.llm.toxicity import labelled_texts, score_toxicity
 
 
 def row_key() -> Column:
@@ -36,13 +36,13 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents whose row key isn't among `rejected` (one column, doc_id)."""
-    keys = rejected.distinct().withColumnRenamed("doc_id", "row_key")
-    return docs.withColumn("row_key", row_key()).join(keys, "row_key", "left_anti").select(*docs.columns)
+    keys = rejected.select(F.col("doc_id").alias("rejected_key")).distinct()
+    return docs.join(keys, row_key() == keys["rejected_key"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, learned from all labels, rejects."""
-    labelled = docs.join(labels(spark, base_dir).select("doc_id", "toxic"), "doc_id")
+    labelled = labelled_texts(docs, labels(spark, base_dir))
     scored = score_toxicity(keyed(docs), labelled)
     return without(docs, stored(scored.where("predicted = 1").select("doc_id")))
 
@@ -57,13 +57,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     ids = docs.select(row_key().alias("row_key"), "doc_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = ids.join(members, "row_key").groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
-    kept = docs.withColumn("row_key", row_key()).join(stored(first.select("row_key")), "row_key", "left_semi")
+    chosen = stored(first.select(F.col("row_key").alias("chosen_key")))
+    kept = docs.join(chosen, row_key() == chosen["chosen_key"], "left_semi")
     repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
-        return kept.select(*docs.columns)
-    again = kept.join(repeated, kept["row_key"] == repeated["doc_id"], "left_semi")
-    once = without(kept.select(*docs.columns), repeated)
-    return once.union(again.dropDuplicates(["row_key"]).select(*docs.columns))
+        return kept
+    keys = repeated.toDF("repeated_key")
+    again = kept.join(keys, row_key() == keys["repeated_key"], "left_semi")
+    return without(kept, repeated).union(again.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
