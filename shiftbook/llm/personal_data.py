@@ -64,26 +64,66 @@ OTHER = Form(
 SPAN = "STRUCT<kind:STRING,start:INT,end:INT,value:STRING,left:STRING>"
 
 
+# The last word of a gap, with signs like the colon in "id:". Possessive, so long gaps stay linear.
+LAST_WORD = r"(?<![\p{L}\p{N}_:=#])([\p{L}\p{N}_:=#]++)[^\p{L}\p{N}_]*+$"
+FAR = 2**31 - 1
+
+
+def literal(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\") + "'"
+
+
+def named(value: str, name: str, expression: str) -> str:
+    """SQL for `expression`, in which `name` stands for `value`, computed once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
+def running(values: str, combine: str) -> str:
+    """SQL array of the totals up to each element, `combine` being a function of x and y.
+
+    Each step combines twice as far, so long arrays take few passes instead of one per element.
+    """
+    return f"""aggregate(sequence(0, 30), {values}, (s, k) -> if(shiftleft(1, k) >= size(s), s,
+        concat(slice(s, 1, shiftleft(1, k)), zip_with(
+            slice(s, shiftleft(1, k) + 1, size(s) - shiftleft(1, k)), slice(s, 1, size(s) - shiftleft(1, k)),
+            (x, y) -> {combine}))))"""
+
+
+def before(totals: str, first: int) -> str:
+    """SQL array of the totals up to the element before each."""
+    return f"slice(concat(array({first}), {totals}), 1, size({totals}))"
+
+
 def spans_sql(form: Form) -> str:
     """An SQL array of a form's matches in `text`, with places in code points.
 
     The texts between matches and the matches themselves alternate, so their lengths add
     up to the places.
     """
-    pattern = form.pattern.replace("\\", "\\\\")
-    return f"""CASE WHEN {form.needs} THEN aggregate(
-        zip_with(split(text, '{pattern}', -1), regexp_extract_all(text, '{pattern}', 0),
-            (gap, m) -> struct(length(gap) AS gap, right(gap, 40) AS before, m AS m)),
-        struct(0 AS at, cast(array() AS ARRAY<{SPAN}>) AS spans),
-        (a, x) -> struct(
-            a.at + coalesce(x.gap, 0) + coalesce(length(x.m), 0) AS at,
-            if(x.m IS NOT NULL AND transform(array(x.m), m -> {form.holds})[0],
-                concat(a.spans, array(cast(struct(
-                    '{form.kind}' AS kind, a.at + x.gap AS start, a.at + x.gap + length(x.m) AS end,
-                    x.m AS value,
-                    lower(regexp_extract(x.before, '([\\\\p{{L}}\\\\p{{N}}_:=#]+)[^\\\\p{{L}}\\\\p{{N}}_]*$', 1)) AS left
-                ) AS {SPAN}))), a.spans) AS spans),
-        a -> a.spans) ELSE cast(array() AS ARRAY<{SPAN}>) END"""
+    pattern = literal(form.pattern)
+    lengths = "zip_with(gaps, found, (gap, m) -> coalesce(length(gap), 0) + coalesce(length(m), 0))"
+    span = f"""cast(struct('{form.kind}' AS kind, x.end - length(x.m) AS start, x.end AS end, x.m AS value,
+        lower(regexp_extract(x.gap, {literal(LAST_WORD)}, 1)) AS left) AS {SPAN})"""
+    matches = "zip_with(arrays_zip(gaps, found), ends, (x, end) -> struct(x.gaps AS gap, x.found AS m, end AS end))"
+    kept = f"filter({matches}, x -> x.m IS NOT NULL AND {named('x.m', 'm', form.holds)})"
+    placed = named(running(lengths, "x + y"), "ends", f"transform({kept}, x -> {span})")
+    found = named(f"regexp_extract_all(text, {pattern}, 0)", "found", placed)
+    return f"""CASE WHEN {form.needs} THEN {named(f"split(text, {pattern}, -1)", "gaps", found)}
+        ELSE cast(array() AS ARRAY<{SPAN}>) END"""
+
+
+def apart_sql() -> str:
+    """An SQL array of those spans in `others` that overlap none in `base`."""
+    spans = """array_sort(concat(
+        transform(base, b -> struct(b.start AS start, 0 AS other, b.end AS end, b AS span)),
+        transform(others, o -> struct(o.start AS start, 1 AS other, o.end AS end, o AS span))))"""
+    reach = running("transform(spans, s -> if(s.other = 0, s.end, 0))", "greatest(x, y)")
+    following = running(f"reverse(transform(spans, s -> if(s.other = 0, s.start, {FAR})))", "least(x, y)")
+    free = "s.s.other = 1 AND s.reached <= s.s.start AND s.next >= s.s.end"
+    # The element itself is no base span where `other` is 1, so totals may include it.
+    joined = "zip_with(zip_with(spans, reach, (s, r) -> struct(s AS s, r AS reached)), next, (s, n) -> struct(s.s AS s, s.reached AS reached, n AS next))"
+    kept = f"transform(filter({joined}, s -> {free}), s -> s.s.span)"
+    return named(spans, "spans", named(reach, "reach", named(f"reverse({following})", "next", kept)))
 
 
 def find_personal_data(
@@ -94,7 +134,7 @@ def find_personal_data(
     The last two are arrays of kind, start, end (exclusive, in code points), value and the word to
     the left; `base` is in the order of the forms, then of the text. A pattern reveals
     identifiers once it holds at least `support` different seeds and its confidence reaches
-    `confidence`. Null and empty texts have no spans. Rows that repeat stay apart. Other
+    `confidence`. Null and empty texts have no spans, and long ones take time in proportion. Rows that repeat stay apart. Other
     columns are ignored.
     """
     base = ", ".join(spans_sql(form) for form in FORMS)
@@ -111,9 +151,7 @@ def find_personal_data(
             "doc_id",
             "text_hash",
             "base",
-            F.expr(
-                "filter(others, o -> NOT exists(base, b -> b.start < o.end AND o.start < b.end))"
-            ).alias("others"),
+            F.expr(apart_sql()).alias("others"),
         )
     )
     digits = F.length(F.regexp_replace("value", "[^0-9]", "")).cast("string")
@@ -155,6 +193,24 @@ def find_personal_data(
     )
 
 
+def redacted_sql(text: str, spans: str, chunk: int = 1024) -> str:
+    """SQL for `text` with its sorted spans replaced by their kinds.
+
+    The text is cut into chunks first, as finding a place in a text takes a walk up to it.
+    """
+
+    def part(start: str, end: str) -> str:
+        chunks = f"slice(chunks, {start} DIV {chunk} + 1, {end} DIV {chunk} - {start} DIV {chunk} + 1)"
+        return f"substring(array_join({chunks}, ''), cast({start} % {chunk} AS INT) + 1, {end} - {start})"
+
+    reach = running(f"transform({spans}, x -> x.end)", "greatest(x, y)")
+    pieces = f"""zip_with({spans}, {before("reach", 0)}, (x, done) -> if(x.start < done, '',
+        concat({part("done", "x.start")}, '[', x.kind, ']')))"""
+    whole = f"concat(array_join({pieces}, ''), {part('element_at(reach, -1)', f'length({text})')})"
+    cut = f"regexp_extract_all({text}, '(?s).{{1,{chunk}}}', 0)"
+    return named(cut, "chunks", named(reach, "reach", whole))
+
+
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with every span replaced by its kind in brackets; other texts stay as they are.
 
@@ -171,11 +227,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
         .where(F.size("spans") > 0)
         .dropDuplicates(["key", "text_hash"])
     )
-    redacted = """transform(array(aggregate(s.spans,
-            struct(0 AS at, '' AS done),
-            (a, x) -> struct(greatest(a.at, x.end) AS at, if(x.start < a.at, a.done, concat(
-                a.done, substring(d.text, a.at + 1, x.start - a.at), '[', x.kind, ']')) AS done))),
-        a -> concat(a.done, substring(d.text, a.at + 1)))[0]"""
+    redacted = redacted_sql("d.text", "s.spans")
     same = F.col("d.doc_id").eqNullSafe(F.col("s.key")) & (F.xxhash64("d.text") == F.col("s.text_hash"))
     text = F.when(F.col("s.spans").isNull(), F.col("d.text")).otherwise(
         F.expr(redacted)
