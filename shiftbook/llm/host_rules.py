@@ -8,7 +8,7 @@ that fail too often go as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.common import stored
@@ -34,6 +34,12 @@ REPEATED_WORDS = """
 """
 
 
+def host_of(source: str) -> Column:
+    """The host of a web address in lower case; a source that is no address stands for itself."""
+    host = F.lower(F.regexp_extract(source, "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
+    return F.coalesce(F.when(host != "", host), source, F.lit(""))
+
+
 def measures(docs: DataFrame) -> DataFrame:
     """doc_id, host and the document's counts; a null text has no words."""
     lines = rf"transform(filter(split(text, '\n'), l -> l RLIKE '[^\\x20\\x09-\\x0D]'), l -> xxhash64(l))"
@@ -43,7 +49,7 @@ def measures(docs: DataFrame) -> DataFrame:
     return (
         docs.select(
             F.col("doc_id").cast("bigint").alias("doc_id"),
-            F.coalesce("source", F.lit("")).alias("host"),
+            host_of("source").alias("host"),
             F.coalesce("text", F.lit("")).alias("text"),
         )
         .select(
@@ -67,7 +73,7 @@ def judge_documents(
 
     A document fails with fewer than `least_words` words or more than `most_repeated`
     percent repeated words. It is kept if it passes and its host's shrunk failure rate is
-    at most `host_limit`. Null and empty texts fail. Documents without a source share one
+    at most `host_limit`. The host is taken from `source`. Null and empty texts fail. Documents without a source share one
     host. Repeated rows count and are returned as often as they occur.
     """
     failed = (F.col("n_words") < least_words) | (

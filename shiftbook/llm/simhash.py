@@ -68,23 +68,31 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
 
 
 class VantageTree:
-    """A complete binary tree; node k has the children 2k+1 (near) and 2k+2 (far)."""
+    """A complete binary tree; node k has the children 2k+1 (near) and 2k+2 (far).
+
+    Bands have an odd number of bits, so that half of all random fingerprints are within half
+    a band of any point. Nodes that get too little of the sample are split there.
+    """
+
+    FEW = 32
 
     def __init__(self, sample: np.ndarray, levels: int):
         self.levels = levels
         self.points = np.zeros(2**levels - 1, np.uint64)
         self.radii = np.zeros(2**levels - 1, np.int64)
+        width = 64 // max(1, levels)
+        width -= width % 2 == 0
         self.bands = [
-            np.uint64(sum(1 << b for b in range(k, 64, levels))) for k in range(levels)
+            np.uint64(sum(1 << b for b in range(k, k + levels * width, levels))) for k in range(levels)
         ]
         members = {0: sample}
         for node in range(2**levels - 1):
             here = members.pop(node)
             level = (node + 1).bit_length() - 1
-            if len(here):
-                self.points[node] = here[0]
+            self.points[node] = here[0] if len(here) else self.points[(node - 1) // 2]
             distances = np.bitwise_count((here ^ self.points[node]) & self.bands[level])
-            if len(here):
+            self.radii[node] = width // 2
+            if len(here) >= self.FEW:
                 # The boundary that splits the sample most evenly.
                 sizes = np.cumsum(np.bincount(distances, minlength=2))
                 self.radii[node] = int(np.argmin(np.abs(2 * sizes - len(here))))
