@@ -105,18 +105,16 @@ class ItemIndex:
         random = np.random.default_rng(SEED)
         self.walks = random.integers(0, 2, (steps_for(longest), WALKS, 1024))
         self.samples: dict[int, np.ndarray] = {}
-        self.keys: dict[int, dict[int, list[int]]] = {}
+        # By size, all hash keys in order, and the item that each belongs to.
+        self.known: dict[int, np.ndarray] = {}
+        self.owners: dict[int, np.ndarray] = {}
         for size, members in self.by_size.items():
             repeats = -(-repeats_for(recall) // WALKS)
             self.samples[size] = random.integers(0, steps_for(size), (WALKS, repeats, SAMPLED_STEPS))
-            own_keys = self.key_rows(np.array([self.items[k][1] for k in members]), size)
-            keys: dict[int, list[int]] = defaultdict(list)
-            for k, own in zip(members, own_keys.tolist(), strict=True):
-                for key in own:
-                    keys[key].append(k)
-            self.keys[size] = keys
-            # for fast tests of many windows
-        self.known = {n: np.array(sorted(keys), np.uint64) for n, keys in self.keys.items()}
+            keys = self.key_rows(np.array([self.items[k][1] for k in members]), size)
+            order = np.argsort(keys, axis=None, kind="stable")
+            self.known[size] = keys.ravel()[order]
+            self.owners[size] = np.repeat(np.array(members, np.int32), keys.shape[1])[order]
 
     @staticmethod
     def pair_slots(words: np.ndarray) -> np.ndarray:
@@ -158,12 +156,16 @@ class ItemIndex:
                 part = starts[at : at + 4096]
                 windows = np.lib.stride_tricks.sliding_window_view(padded, size)[part]
                 keys = self.key_rows(windows, size)
-                places = np.searchsorted(self.known[size], keys).clip(max=len(self.known[size]) - 1)
-                rows, columns = np.nonzero(self.known[size][places] == keys)
+                known, owners = self.known[size], self.owners[size]
+                first_key = np.searchsorted(known, keys)
+                equal = known[first_key.clip(max=len(known) - 1)] == keys
+                begins, ends = first_key[equal], np.searchsorted(known, keys[equal], "right")
                 candidates = {
-                    (k, int(part[row]))
-                    for row, column in zip(rows.tolist(), columns.tolist(), strict=True)
-                    for k in self.keys[size][int(keys[row, column])]
+                    (k, start)
+                    for start, begin, end in zip(
+                        part[np.nonzero(equal)[0]].tolist(), begins.tolist(), ends.tolist(), strict=True
+                    )
+                    for k in owners[begin:end].tolist()
                 }
                 # Windows of an item that lie close together are checked as one stretch.
                 stretches: list[list[int]] = []
@@ -189,7 +191,7 @@ def find_leaks(
     items: DataFrame,
     similarity: float = 0.8,
     recall: float = 0.99,
-    block_bytes: int = 32_000_000,
+    block_bytes: int = 8_000_000,
 ) -> DataFrame:
     """One row per document and benchmark item in it: where, and with how many word edits.
 
@@ -197,8 +199,8 @@ def find_leaks(
     and similarity (1 - edits / item_words), which is at least `similarity`. Words are
     compared without case and punctuation. Null and empty texts and items match nothing;
     items with equal text are all reported. Rows that repeat a doc_id repeat their rows.
-    Items go to every task in blocks of at most `block_bytes` of text, one scan of the
-    documents per block.
+    Items go to every task in blocks of about `block_bytes` of text, one scan of the documents
+    per block; an index takes up to some 20 times that in memory. Other columns are ignored.
     """
     given = items.select(F.col("item_id").cast("bigint").alias("item_id"), "text").where("text IS NOT NULL")
     total = given.agg(F.sum(F.octet_length("text"))).first()[0] or 0
