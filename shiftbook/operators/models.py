@@ -196,9 +196,12 @@ def labelled_sessions(features: DataFrame, verdicts: DataFrame) -> DataFrame:
 def fit_rejection_model(labelled: DataFrame, seed: int = 11):
     """A random forest on the session facts, trained on the non-held-out reviews.
 
-    Averaging many shallow trees keeps the ranking stable when rejections are rare.
+    Averaging many shallow trees keeps the ranking stable when rejections are rare. Without
+    any review to learn from there is no model: None.
     """
     train = labelled.where(~_is_holdout(F.col("id")))
+    if train.isEmpty():
+        return None
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=REJECTION_FEATURES, outputCol="features"),
@@ -211,6 +214,9 @@ def fit_rejection_model(labelled: DataFrame, seed: int = 11):
 
 
 def rejection_probability(model, features: DataFrame) -> DataFrame:
+    """The features with p_rejected, which is 0.5 throughout where there is no model."""
+    if model is None:
+        return features.withColumn("p_rejected", F.lit(0.5))
     scored = model.transform(features)
     return scored.withColumn("p_rejected", vector_to_array("probability")[1])
 
@@ -273,30 +279,30 @@ def monthly_hours_forecast(monthly_all: DataFrame, horizon=None, history_months:
     )
 
 
-def forecast_backtest(monthly_all: DataFrame) -> tuple[float, float, int]:
-    """Mean absolute error of the forecast and of "same as last month" on the latest month.
+def forecast_backtest(monthly_all: DataFrame, months: int = 6) -> tuple[float, float, int]:
+    """Mean absolute errors of the forecast and of "same as the month before", and their number.
 
-    Both are fitted on the months before the latest one; people are those the forecast
-    covers (work in one of the six months before it), and a month without a row is 0.
+    Each of the `months` months before the latest one is forecast from earlier months only,
+    for people with work in one of the six months before it. The latest month itself may hold
+    only its first days, so nothing is judged by it. A month without a row is 0 hours.
     """
-    latest = monthly_all.select(F.max("month")).scalar()
-    history = monthly_all.where(F.col("month") < latest)
-    # Fitted on the months before the latest one, whose history ends on a month's last day.
-    forecast = monthly_hours_forecast(history, F.date_sub(latest, 1))
-    actual = monthly_all.where(F.col("month") == latest).select(KEY, F.col("total_hours").alias("actual"))
-    naive = history.where(F.col("month") == F.add_months(latest, -1)).select(
-        KEY, F.col("total_hours").alias("naive")
-    )
-    row = (
-        forecast.join(actual, KEY, "left")
-        .join(naive, KEY, "left")
-        .select(
-            F.abs(F.col("forecast_hours") - F.coalesce("actual", F.lit(0.0))).alias("e_f"),
-            F.abs(F.coalesce("naive", F.lit(0.0)) - F.coalesce("actual", F.lit(0.0))).alias("e_n"),
+    latest = monthly_all.agg(F.max("month")).first()[0]
+    errors = None
+    for back in range(1, months + 1):
+        judged = F.add_months(F.lit(latest), -back)
+        history = monthly_all.where(F.col("month") < judged)
+        forecast = monthly_hours_forecast(history, F.date_sub(judged, 1))
+        actual = monthly_all.where(F.col("month") == judged).select(KEY, F.col("total_hours").alias("actual"))
+        before = history.where(F.col("month") == F.add_months(judged, -1)).select(
+            KEY, F.col("total_hours").alias("before")
         )
-        .agg(F.avg("e_f"), F.avg("e_n"), F.count(F.lit(1)))
-        .first()
-    )
+        hours = forecast.join(actual, KEY, "left").join(before, KEY, "left").fillna(0.0, ["actual", "before"])
+        found = hours.select(
+            F.abs(F.col("forecast_hours") - F.col("actual")).alias("error"),
+            F.abs(F.col("before") - F.col("actual")).alias("repeat_error"),
+        )
+        errors = found if errors is None else errors.unionByName(found)
+    row = errors.agg(F.avg("error"), F.avg("repeat_error"), F.count("*")).first()
     return float(row[0] or 0.0), float(row[1] or 0.0), int(row[2])
 
 

@@ -49,6 +49,14 @@ def test_rejection_model_quality(spark, data_root):
     assert scored.join(reviewed, "id").count() == 0
 
 
+def test_rejection_without_reviews(spark, sf0001):
+    features, verdicts = learning.rejection_inputs(spark, sf0001)
+    none = verdicts.limit(0)
+    model = models.fit_rejection_model(models.labelled_sessions(features, none))
+    scored = models.score_unreviewed(model, features, none)
+    assert {r.p_rejected for r in scored.select("p_rejected").distinct().collect()} == {0.5}
+
+
 def test_imputation_and_anomalies(spark, sf001):
     imp = learning.missing_exit_imputation(spark, sf001)
     assert imp.where(F.col("imputed_exit_ts") <= F.col("enter_ts")).count() == 0
