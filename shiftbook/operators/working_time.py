@@ -1,4 +1,4 @@
-"""Working-time rules: daily rest, the average week and the flextime account.
+"""Working-time rules: daily rest, the average week, the flextime account and payable hours.
 
 Limits are judged on whole microseconds or milliseconds, never on rounded hours.
 """
@@ -84,3 +84,35 @@ def flextime_account(daily: DataFrame, subscribers: DataFrame) -> DataFrame:
         .withColumn("account_ms", F.sum("balance_ms").over(so_far))
         .withColumn("account_hours", F.col("account_ms") / MS_PER_HOUR)
     )
+
+
+def payable_hours(completed: DataFrame, night: tuple[int, int] = (23, 6)) -> DataFrame:
+    """Hours per person and month from the clocked times, with their night and Sunday parts.
+
+    Time that several sessions cover counts once. It is divided at midnight and so belongs to
+    the day, and the month, on which it was worked. The night lasts from the first hour of
+    `night` to the second one on the next day.
+    """
+    spans = joined_intervals(closed_intervals(completed, allow_empty=False), gap_us=0)
+    us_per_day = 24 * US_PER_HOUR
+    days = F.sequence(F.floor(F.col("s") / us_per_day), F.floor((F.col("e") - 1) / us_per_day))
+    midnight = F.col("day") * us_per_day
+    pieces = spans.select(KEY, "s", "e", F.explode(days).alias("day")).select(
+        KEY,
+        F.date_add(F.lit("1970-01-01"), F.col("day").cast("int")).alias("date"),
+        F.greatest(F.lit(0), F.col("s") - midnight).alias("begin"),
+        F.least(F.lit(us_per_day), F.col("e") - midnight).alias("end"),
+    )
+    evening, morning = (hour * US_PER_HOUR for hour in night)
+    length = F.col("end") - F.col("begin")
+    early = F.greatest(F.lit(0), F.least("end", F.lit(morning)) - F.col("begin"))
+    late = F.greatest(F.lit(0), F.col("end") - F.greatest("begin", F.lit(evening)))
+
+    def hours(part):
+        return F.sum(part) / US_PER_HOUR
+
+    return pieces.groupBy(KEY, F.trunc("date", "month").alias("month")).agg(
+        hours(length).alias("paid_hours"),
+        hours(early + late).alias("night_hours"),
+        hours(F.when(F.weekday("date") == 6, length).otherwise(0)).alias("sunday_hours"),
+    )

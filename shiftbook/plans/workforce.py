@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.operators import absences, staffing, working_time
+from shiftbook.operators.sessions import COMPLETED_STATUS
 from shiftbook.plans.inputs import Inputs
 from shiftbook.plans.sql_parts import BASE_CTES, DAILY_CTES, with_ctes
-from shiftbook.plans.workspace import written_once
+from shiftbook.plans.workspace import VersionedTable, job_folder, written_once
 
 
 def latest_landing(w: Inputs):
@@ -97,6 +98,40 @@ SELECT m.*, account_ms, account_ms / 3600000 AS account_hours
 FROM months m JOIN accounts USING (subscriber_id, month)"""
 
 
+def payroll_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payable hours per person and month, with night and Sunday hours.
+
+    Completed sessions without two times in order can't be paid; they are published as the
+    table `payroll_exceptions` in the work folder.
+    """
+    finished = written_once(Inputs(spark, base_dir).prepared.where(F.col("status") == COMPLETED_STATUS))
+    payable = F.coalesce(F.col("exit_ts") > F.col("enter_ts"), F.lit(False))
+    exceptions = VersionedTable(spark, job_folder(spark, "payroll_exceptions", base_dir))
+    exceptions.publish(finished.where(~payable))
+    return working_time.payable_hours(finished.where(payable))
+
+
+PAYROLL_HOURS_SQL = with_ctes(*BASE_CTES) + """
+, reached AS (
+  SELECT *, max(exit_ts) OVER (PARTITION BY subscriber_id ORDER BY enter_ts, exit_ts, id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM completed_sessions WHERE exit_ts > enter_ts),
+-- what a session adds to the time that earlier ones cover
+added AS (
+  SELECT subscriber_id, greatest(enter_ts, COALESCE(reach, enter_ts)) AS s, exit_ts AS e
+  FROM reached WHERE reach IS NULL OR exit_ts > reach),
+days AS (
+  SELECT *, unnest(generate_series(date_trunc('day', s), e, INTERVAL 1 DAY)) AS d FROM added),
+pieces AS (
+  SELECT subscriber_id, CAST(d AS DATE) AS date, epoch_us(greatest(s, d)) - epoch_us(d) AS a,
+         epoch_us(least(e, d + INTERVAL 1 DAY)) - epoch_us(d) AS b
+  FROM days WHERE e > d)
+SELECT subscriber_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(b - a) / 3600000000 AS paid_hours,
+       sum(greatest(0, least(b, 21600000000) - a) + greatest(0, b - greatest(a, 82800000000))) / 3600000000 AS night_hours,
+       sum(CASE WHEN isodow(date) = 7 THEN b - a ELSE 0 END) / 3600000000 AS sunday_hours
+FROM pieces GROUP BY ALL"""
+
+
 def staffing_inputs(w: Inputs):
     """Completed sessions with both times, people's sites, and the last day with sessions."""
     sessions = written_once(w.completed.select("id", "subscriber_id", "date", "enter_ts", "exit_ts"))

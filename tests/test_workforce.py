@@ -92,6 +92,18 @@ def test_flextime_carries_across_empty_months(spark):
     assert found == {("A", 1): (hour, 1.0), ("A", 4): (hour, 2.0), ("B", 1): (0, 0.0), ("C", 1): (0, 0.0)}
 
 
+def test_no_minute_is_paid_twice(spark):
+    rows = [
+        ("P", "2026-02-28 22:00:00", "2026-03-01 07:00:00"),  # Saturday night into a Sunday and a month
+        ("P", "2026-02-28 21:00:00", "2026-02-28 22:30:00"),
+        ("P", "2026-03-01 06:30:00", "2026-03-01 06:45:00"),
+        ("P", "2026-03-01 07:00:00", "2026-03-01 08:00:00"),
+        ("Q", "2026-03-02 00:00:00", "2026-03-04 00:00:00"),
+    ]
+    found = {(r.subscriber_id, r.month.month): tuple(r)[2:] for r in working_time.payable_hours(completed(spark, rows)).collect()}
+    assert found == {("P", 2): (3.0, 1.0, 0.0), ("P", 3): (8.0, 6.0, 8.0), ("Q", 3): (48.0, 14.0, 0.0)}
+
+
 def test_forecast_of_a_steady_site(spark):
     rng = random.Random(5)
     rows = []
