@@ -10,7 +10,7 @@ make Spark use its sort-based aggregate, which spills to disk instead of failing
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftbook.sources.tables import RECORD_FIELDS
@@ -99,6 +99,28 @@ def version_history(records: DataFrame) -> DataFrame:
     )
 
 
+def dated_versions(landed: DataFrame) -> DataFrame:
+    """Each session's history: its source columns with valid_from and valid_to.
+
+    At any moment the valid version is the current one of what had landed by then. A version
+    that lands after a newer update never becomes valid, and periods in which no source
+    column changes are one. valid_to is null for the last period. The function also takes its
+    own result, with valid_from as ingested_at, together with rows that landed later.
+    """
+    order = [c for c in VERSION_ORDER if c != "ingested_at"]
+    best = landed.groupBy("id", "ingested_at").agg(F.max(F.struct(*order)).alias("version"))
+    by_landing = Window.partitionBy("id").orderBy("ingested_at")
+    newest_before = F.max("version.updated_at").over(by_landing.rowsBetween(Window.unboundedPreceding, -1))
+    valid = best.withColumn("before", newest_before).where("before IS NULL OR version.updated_at >= before")
+    changed = valid.withColumn("last", F.lag("version").over(by_landing)).where("NOT version <=> last")
+    return changed.select(
+        "id",
+        *(F.col(f"version.{c}").alias(c) for c in RECORD_FIELDS if c != "id"),
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(by_landing).alias("valid_to"),
+    )
+
+
 def newest_exports(page_records: DataFrame) -> DataFrame:
     """One row per id that the pages hold: its newest exported version.
 

@@ -1,4 +1,4 @@
-"""Queries for HR and planning: absences, working-time rules, flextime and staffing."""
+"""Queries for HR and planning: absences, working-time rules, pay, session history and staffing."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.operators import absences, staffing, working_time
+from shiftbook.operators.records import LANDING_COLUMNS, dated_versions
 from shiftbook.operators.sessions import COMPLETED_STATUS
 from shiftbook.plans.inputs import Inputs
 from shiftbook.plans.sql_parts import BASE_CTES, DAILY_CTES, with_ctes
 from shiftbook.plans.workspace import VersionedTable, job_folder, written_once
+from shiftbook.sources import tables
 
 
 def latest_landing(w: Inputs):
@@ -132,6 +134,45 @@ SELECT subscriber_id, CAST(date_trunc('month', date) AS DATE) AS month, sum(b -
 FROM pieces GROUP BY ALL"""
 
 
+def session_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every session's dated versions, kept as a table that later runs bring up to date.
+
+    A later run reads only the rows that landed since the newest period began; what it reads
+    again changes nothing. Without news the new version equals the last.
+    """
+    records = Inputs(spark, base_dir).records.select(*LANDING_COLUMNS)
+    table = VersionedTable(spark, job_folder(spark, "session_history", base_dir, tables.ATTENDANCE_RECORDS))
+    run = table.latest_run()
+    if run is not None:
+        known = table.read(run).withColumnRenamed("valid_from", "ingested_at").select(*LANDING_COLUMNS)
+        newest = known.agg(F.max("ingested_at")).first()[0]
+        if newest is not None:
+            records = known.unionByName(records.where(F.col("ingested_at") >= F.lit(newest)))
+    return table.read(table.publish(dated_versions(records)))
+
+
+SESSION_HISTORY_SQL = """
+WITH moments AS (SELECT DISTINCT id, ingested_at AS moment FROM attendance_records),
+valid AS (
+  SELECT m.moment, r.*
+  FROM moments m JOIN attendance_records r ON r.id = m.id AND r.ingested_at <= m.moment
+  QUALIFY row_number() OVER (
+    PARTITION BY m.id, m.moment
+    ORDER BY r.updated_at DESC, r.ingested_at DESC, status DESC NULLS LAST, duration_minutes DESC NULLS LAST,
+             exit_date_time DESC NULLS LAST, enter_date_time DESC NULLS LAST, subscriber_id DESC NULLS LAST,
+             created_at DESC NULLS LAST, is_exact DESC NULLS LAST, work_description DESC NULLS LAST) = 1),
+texts AS (
+  SELECT *, CAST(row(subscriber_id, enter_date_time, exit_date_time, duration_minutes, work_description,
+                     status, is_exact, created_at, updated_at) AS VARCHAR) AS fields
+  FROM valid),
+changed AS (
+  SELECT * FROM texts
+  QUALIFY fields IS DISTINCT FROM lag(fields) OVER (PARTITION BY id ORDER BY moment))
+SELECT id, subscriber_id, enter_date_time, exit_date_time, duration_minutes, work_description, status, is_exact,
+       created_at, updated_at, moment AS valid_from, lead(moment) OVER (PARTITION BY id ORDER BY moment) AS valid_to
+FROM changed"""
+
+
 def staffing_inputs(w: Inputs):
     """Completed sessions with both times, people's sites, and the last day with sessions."""
     sessions = written_once(w.completed.select("id", "subscriber_id", "date", "enter_ts", "exit_ts"))

@@ -104,6 +104,23 @@ def test_no_minute_is_paid_twice(spark):
     assert found == {("P", 2): (3.0, 1.0, 0.0), ("P", 3): (8.0, 6.0, 8.0), ("Q", 3): (48.0, 14.0, 0.0)}
 
 
+def test_history_grows_with_what_lands(spark, scratch):
+    def landed(number, day, updated, minutes):
+        return (number, "P", "e", None, minutes, None, "completed", "0", "x", updated, dt.datetime(2026, 4, day))
+
+    rows = [
+        [landed(1, 1, "b", "60"), landed(2, 1, "b", "5")],
+        [landed(1, 2, "a", "90"), landed(1, 3, "b", "60"), landed(2, 3, "b", "6")],  # too old, repeated, newer
+        [landed(1, 4, "c", "70"), landed(1, 5, "b", "60"), landed(2, 5, "b", "5"), landed(3, 5, "a", None)],
+    ]
+    for part in rows:
+        frame = spark.createDataFrame(part, LANDING_SCHEMA_DDL).repartition(2)
+        frame.write.mode("append").parquet(f"{scratch}/attendance_records.parquet")
+        history = workforce.session_history(spark, str(scratch)).collect()
+    found = sorted((r.id, r.valid_from.day, r.valid_to and r.valid_to.day, r.duration_minutes) for r in history)
+    assert found == [(1, 1, 4, "60"), (1, 4, None, "70"), (2, 1, 3, "5"), (2, 3, 5, "6"), (2, 5, None, "5"), (3, 5, None, None)]
+
+
 def test_forecast_of_a_steady_site(spark):
     rng = random.Random(5)
     rows = []
