@@ -1,10 +1,11 @@
 """Remove byte strings that repeat, found in suffix order.
 
 Spark deals the contexts that may hold repeated strings out to shards, so that equal
-strings always meet. Where too many contexts for one shard surround the same bytes, such as a
-line that many documents share, their strings are grouped by hash instead. Each shard sorts its suffixes by a difference cover: triples at two
-of three positions are sorted and named, the names are sorted by recursion, the remaining
-suffixes are merged in, and neighbours are then compared over the wanted length.
+strings always meet. Where too many contexts for one shard surround the same bytes, such as
+a line that many documents share, their strings are grouped by hash instead. Each shard
+sorts its suffixes by a difference cover: triples at two of three positions are sorted and
+named, the names are sorted by recursion, the remaining suffixes are merged in, and
+neighbours are then compared over the wanted length.
 """
 
 from __future__ import annotations
@@ -135,14 +136,21 @@ def earlier_strings(shard: pd.DataFrame, length: int) -> pd.DataFrame:
     )
 
 
-def split_contexts(contexts: DataFrame, shard_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Contexts with their shard, and those whose anchor has more than `shard_rows` contexts."""
+def split_contexts(
+    contexts: DataFrame, shard_rows: int, broadcast_rows: int = 1_000_000
+) -> tuple[DataFrame, DataFrame]:
+    """Contexts with their shard, and those whose anchor has more than `shard_rows` contexts.
+
+    The list of such anchors is broadcast up to `broadcast_rows` (8 bytes each).
+    """
     shards = max(1, -(-contexts.count() // shard_rows))
     crowded = stored(contexts.groupBy("anchor").count().where(F.col("count") > shard_rows).select("anchor"))
+    if crowded.count() <= broadcast_rows:
+        crowded = F.broadcast(crowded)
     shard = F.pmod(F.xxhash64("anchor"), F.lit(shards))
     return (
-        contexts.join(F.broadcast(crowded), "anchor", "left_anti").withColumn("shard", shard),
-        contexts.join(F.broadcast(crowded), "anchor", "left_semi"),
+        contexts.join(crowded, "anchor", "left_anti").withColumn("shard", shard),
+        contexts.join(crowded, "anchor", "left_semi"),
     )
 
 

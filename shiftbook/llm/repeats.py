@@ -82,8 +82,10 @@ Units = Callable[[bytes], tuple[int, Callable[[], np.ndarray], Callable[[int, in
 def occurrences(docs: DataFrame, units_of: Units, window: int, gram: int) -> DataFrame:
     """One row per anchor and place, with a hash of its context.
 
-    Contexts that repeat within a batch are marked as copies at once and get a key of
-    their own, so a passage that a third of all documents share doesn't meet in one task.
+    What a batch of texts settles by itself is marked in `apart`, which also spreads these
+    rows over tasks: positive for the copies of an earlier context, negative for contexts
+    that lie between two others of their anchor. At most two rows per batch and anchor are
+    left at 0, to be compared with other batches, however many documents share a line.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,36 +113,43 @@ def occurrences(docs: DataFrame, units_of: Units, window: int, gram: int) -> Dat
             begins[1:] = (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1])
             lead = np.maximum.accumulate(np.where(begins, np.arange(len(anchor)), 0))
             copy = (doc != doc[lead]) | (first != first[lead])
-            key = np.where(copy, (doc.view(np.uint64) ^ first.view(np.uint64) << np.uint64(32)) * MIX, anchor)
+            opens = np.append(True, anchor[1:] != anchor[:-1])
+            group = np.cumsum(opens) - 1
+            foremost = context[opens][group]
+            hindmost = context[np.append(opens[1:], True)][group]
+            between = (context != foremost) & (context != hindmost)
+            mixed = (doc.view(np.uint64) ^ first.view(np.uint64) << np.uint64(32)) * MIX
+            spread = (mixed >> np.uint64(34)).astype(np.int32) + 1
+            apart = np.where(copy, spread, np.where(between, -spread, 0))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(key.view(np.int64)),
+                    pa.array(anchor.view(np.int64)),
                     pa.array(context.view(np.int64)),
                     pa.array(doc),
                     pa.array(version),
                     pa.array(first.astype(np.int32)),
                     pa.array((last - first + window).astype(np.int32)),
-                    pa.array(copy),
+                    pa.array(apart.astype(np.int32)),
                 ],
-                ["anchor", "context", "doc_id", "version", "start", "size", "copy"],
+                ["anchor", "context", "doc_id", "version", "start", "size", "apart"],
             )
 
     return docs.mapInArrow(
         scan,
-        "anchor BIGINT, context BIGINT, doc_id BIGINT, version INT, start INT, size INT, copy BOOLEAN",
+        "anchor BIGINT, context BIGINT, doc_id BIGINT, version INT, start INT, size INT, apart INT",
     )
 
 
 def repeated_contexts(found: DataFrame) -> DataFrame:
     """Places that surely repeat (`anchor` null) and those to be judged window by window."""
-    among_equals = Window.partitionBy("anchor", "copy", "context").orderBy("doc_id", "start")
-    around = Window.partitionBy("anchor", "copy")
+    among_equals = Window.partitionBy("anchor", "apart", "context").orderBy("doc_id", "start")
+    around = Window.partitionBy("anchor", "apart")
     ranked = found.withColumn("place", F.rank().over(among_equals))
     judged = ranked.withColumn(
         "differs", F.min("context").over(around) != F.max("context").over(around)
     )
-    repeats = F.col("copy") | (F.col("place") > 1)
-    return judged.where(repeats | F.col("differs")).select(
+    repeats = (F.col("apart") > 0) | ((F.col("apart") == 0) & (F.col("place") > 1))
+    return judged.where(repeats | (F.col("apart") < 0) | F.col("differs")).select(
         "doc_id", "version", "start", "size", F.when(~repeats, F.col("anchor")).alias("anchor")
     )
 
