@@ -192,8 +192,19 @@ class DailyState:
             .collect()
         ]
         state = self._current_in_months(months, index)
-        old = state.join(ids, "id", "left_semi").drop(MONTH)
+        # The versions before and after are written once, as several outputs need them.
+        state.join(ids, "id", "left_semi").drop(MONTH).write.parquet(f"{stage}/old")
+        old = spark.read.schema(LANDING_SCHEMA_DDL).parquet(f"{stage}/old")
         new = with_month(current_records(old.unionByName(inc.drop(MONTH))))
+        snapshot = self.snapshot_every > 0 and seq > 0 and seq % self.snapshot_every == 0
+        changed = new
+        if snapshot:
+            # The whole state after this increment: later reads start here.
+            changed = with_month(self.current_sessions()).join(ids, "id", "left_anti").unionByName(new)
+        sessions = f"{self.root}/sessions/seq={seq}/attempt={attempt}"
+        changed.write.partitionBy(MONTH).parquet(sessions)
+        changed = spark.read.schema(LANDING_SCHEMA_DDL + f", {MONTH} DATE").parquet(sessions)
+        new = new if snapshot else changed
         touched = (
             prepare_sessions(old.unionByName(new.drop(MONTH)))
             .where(F.col("date").isNotNull())
@@ -217,17 +228,11 @@ class DailyState:
         rewritten = days.withColumn("deleted", F.lit(False)).unionByName(
             tombstones.withColumn("deleted", F.lit(True))
         )
-        snapshot = self.snapshot_every > 0 and seq > 0 and seq % self.snapshot_every == 0
-        changed = new
         if snapshot:
-            # The whole state after this increment: later reads start here.
             kept = self.daily().join(touched, [KEY, "date"], "left_anti")
-            rest = with_month(self.current_sessions()).join(ids, "id", "left_anti")
-            changed = rest.unionByName(new)
             rewritten = kept.withColumn("deleted", F.lit(False)).unionByName(
                 days.withColumn("deleted", F.lit(False))
             )
-        changed.write.partitionBy(MONTH).parquet(f"{self.root}/sessions/seq={seq}/attempt={attempt}")
         changed.select("id", MONTH).write.parquet(f"{self.root}/index/seq={seq}/attempt={attempt}")
         rewritten.write.parquet(f"{self.root}/daily/seq={seq}/attempt={attempt}")
         mark = inc.agg(F.max("ingested_at").alias("watermark")).select(
