@@ -15,8 +15,6 @@ from shiftbook.llm.common import stored
 
 BITS = 3  # per dimension
 DIMENSIONS = ["source", "lang", "size", "id_key"]
-# The cuts of sources and languages are fitted on about this many rows; every row is then placed.
-CUT_SAMPLE = 20_000
 BUCKETS = 64  # parts of a cell, so that one large cell is ranked by many tasks
 
 
@@ -48,6 +46,24 @@ def curve_index(axes: str, dimensions: int, bits: int) -> Column:
     )
 
 
+def text_quantiles(rows: DataFrame, name: str, places: list[int]) -> list[str]:
+    """The texts at `places` (from 0) of a column in ascending order, every row counted.
+
+    Spark's own percentiles don't take texts. The distinct ones are sorted into ranges, so
+    that neither their number nor a frequent one burdens a single task.
+    """
+    held = rows.groupBy(name).agg(F.count("*").alias("held")).repartitionByRange(name)
+    held = stored(held.withColumn("part", F.spark_partition_id()))
+    parts = held.groupBy("part").agg(F.sum("held").alias("part_held"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", F.coalesce(F.sum("part_held").over(earlier), F.lit(0)).alias("start"))
+    upto = F.sum("held").over(Window.partitionBy("part").orderBy(name)) + F.col("start")
+    ranked = held.join(F.broadcast(starts), "part").withColumn("upto", upto)
+    wanted = F.array(*(F.lit(place).cast("bigint") for place in places))
+    found = F.filter(wanted, lambda k: (k < F.col("upto")) & (k >= F.col("upto") - F.col("held")))
+    return [r[name] for r in ranked.select(name, F.explode(found).alias("k")).orderBy("k").collect()]
+
+
 def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot, grown_shard and the curve's `cell`.
 
@@ -69,26 +85,13 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     )
     total = rows.count()
     steps = [k / (1 << BITS) for k in range(1, 1 << BITS)]
-    spread = 1 << 30
-    chosen = F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(spread)) < int(
-        spread * min(1.0, CUT_SAMPLE / max(1, total))
-    )
-
-    def text_cuts(name: str) -> Column:
-        """Quantiles of whole texts, which Spark's own percentiles don't take."""
-        seen = F.array_sort(F.collect_list(F.when(chosen, F.col(name))))
-        places = F.array(*(F.floor(F.size(seen) * step).cast("int") for step in steps))
-        return F.transform(places, lambda k: F.get(seen, k)).alias(name)
-
-    cuts = rows.agg(
-        *(text_cuts(c) for c in ("source", "lang")),
-        *(F.percentile_approx(c, steps, 1000).alias(c) for c in ("size", "id_key")),
-    ).first()
+    numbers = (F.percentile_approx(c, steps, 1000).alias(c) for c in ("size", "id_key"))
+    cuts = rows.agg(*numbers).first().asDict()
+    cuts |= {c: text_quantiles(rows, c, [int(total * step) for step in steps]) for c in ("source", "lang")}
 
     def coordinate(name: str) -> Column:
         """How many of the dimension's cuts lie below the value."""
-        known = [c for c in cuts[name] or [] if c is not None]
-        return sum(((F.col(name) > F.lit(c)).cast("int") for c in known), F.lit(0))
+        return sum(((F.col(name) > F.lit(c)).cast("int") for c in cuts[name] or []), F.lit(0))
 
     axes = [coordinate(name) for name in DIMENSIONS]
     packed = sum((axis * (1 << BITS * k) for k, axis in enumerate(axes)), F.lit(0))

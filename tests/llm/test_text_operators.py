@@ -395,6 +395,15 @@ def test_curve_steps_to_neighbours(spark):
     assert (np.abs(np.diff(places, axis=0)).sum(axis=1) == 1).all()
 
 
+def test_source_cuts_count_every_row(spark):
+    """Eighths of 40,000 sources are exact, whatever the number of rows."""
+    docs = spark.range(40_000).selectExpr(
+        "CAST(NULL AS BIGINT) AS doc_id", "'a' AS text", "format_string('%05d', id) AS source", "'en' AS lang"
+    )
+    cells = shard_documents(docs).groupBy("cell").count()
+    assert sorted(r["count"] for r in cells.collect()) == [4999] + 6 * [5000] + [5001]
+
+
 def test_shards_are_even(docs, texts, empty):
     shards = defaultdict(list)
     for r in shard_documents(docs, shards=7).collect():
