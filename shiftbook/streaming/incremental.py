@@ -11,11 +11,12 @@ State lives in one folder as append-only delta logs plus commit markers:
 - `_commits/commit=<n>`: the attempt that counts and the last ingested_at it covers.
 
 An increment touches the person-days of the old and the new current version of every id
-it carries; only those days are recomputed and appended, and only the month partitions
-holding them are read (plus the narrow id index), so an increment's cost follows the
-months it touches rather than the whole history. Readers take, per key, the row of
-the highest committed sequence, so a refresh that stops before its commit marker leaves
-nothing visible and is simply run again under the same sequence number.
+it carries. Daily totals are exact sums, so such a day is brought up to date by taking off
+what the old versions gave and adding what the new ones give; no other session is read. Of
+the sessions, only the month partitions that hold old versions are read, plus the narrow id
+index and the daily log. Readers take, per key, the row of the highest committed sequence,
+so a refresh that stops before its commit marker leaves nothing visible and is simply run
+again under the same sequence number.
 
 Every `snapshot_every` increments the commit holds the whole state instead of a delta;
 readers start at the newest snapshot, so the cost of a read stays bounded however long
@@ -30,10 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.plans.workspace import read_if_present
-from shiftbook.operators.daily import DAILY_COLUMNS, daily_hours, daily_with_bounds
+from shiftbook.operators.daily import DAILY_COLUMNS, with_day_figures
 from shiftbook.operators.records import LANDING_COLUMNS, current_records
 from shiftbook.functions.parsing import wall_time
-from shiftbook.operators.sessions import completed_sessions, prepare_sessions
+from shiftbook.operators.sessions import completed_sessions, dated, prepare_sessions
 from shiftbook.sources.tables import LANDING_SCHEMA_DDL
 
 KEY = "subscriber_id"
@@ -50,10 +51,6 @@ def with_month(records: DataFrame) -> DataFrame:
     return records.withColumn(MONTH, F.trunc(F.to_date(wall_time("enter_date_time")), "month"))
 
 
-def _same_month(left: DataFrame, right: DataFrame):
-    return (left["id"] == right["id"]) & left[MONTH].eqNullSafe(right[MONTH])
-
-
 COMMITS_DDL = "seq BIGINT, attempt STRING, watermark TIMESTAMP_NTZ, snapshot BOOLEAN"
 
 
@@ -138,15 +135,13 @@ class DailyState:
         log = self._read_deltas("index", INDEX_SCHEMA_DDL)
         return log.groupBy("id").agg(F.max_by(MONTH, "seq").alias(MONTH))
 
-    def _current_in_months(self, months: list, index: DataFrame) -> DataFrame:
-        """Current versions of the ids whose current version lies in `months`.
-
-        Reading only those partitions can surface a stale version of an id that has since
-        moved to another month; matching the index's (id, month) drops it.
-        """
+    def _versions_of(self, ids: DataFrame) -> DataFrame:
+        """Current versions of the given distinct ids, from the months that hold them."""
+        held = self._index().join(ids, "id", "left_semi").select(MONTH).distinct()
+        # A calendar-bounded list.
+        months = [r[0] for r in held.collect()]
         rows = self._read_deltas("sessions", LANDING_SCHEMA_DDL + f", {MONTH} DATE", months)
-        current = with_month(current_records(rows.drop("seq", MONTH)))
-        return current.join(index, _same_month(current, index), "left_semi")
+        return current_records(rows.drop("seq", MONTH).join(ids, "id", "left_semi"))
 
     def daily(self) -> DataFrame:
         """The maintained daily table: the latest committed row per person-day, if not deleted."""
@@ -158,6 +153,36 @@ class DailyState:
             KEY, "date", *[F.col(f"r.{c}").alias(c) for c in DAILY_COLUMNS[1:]]
         )
 
+    def _days_after(self, old: DataFrame | None, new: DataFrame, everything: bool) -> DataFrame:
+        """The person-days of the `old` and `new` versions, after these replaced those.
+
+        A day that loses its last usable session is `deleted`. With `everything`, all other
+        days are returned too, and deleted ones are not.
+        """
+
+        def booked(versions: DataFrame, sign: int) -> DataFrame:
+            return dated(completed_sessions(prepare_sessions(versions))).select(
+                KEY,
+                "date",
+                F.lit(sign).cast("bigint").alias("sessions"),
+                (F.col("duration_ms") * sign).alias("duration_ms"),
+                F.lit(True).alias("touched"),
+            )
+
+        parts = booked(new, 1)
+        if old is not None:
+            before = self.daily().select(KEY, "date", "sessions", "duration_ms", F.lit(False).alias("touched"))
+            parts = parts.unionByName(booked(old, -1)).unionByName(before)
+        days = parts.groupBy(KEY, "date").agg(
+            F.sum("sessions").alias("sessions"),
+            F.sum("duration_ms").cast("bigint").alias("duration_ms"),
+            F.max("touched").alias("touched"),
+        )
+        kept = F.col("sessions") > 0 if everything else F.col("touched")
+        return with_day_figures(days.where(kept)).select(
+            KEY, *DAILY_COLUMNS, (F.col("sessions") == 0).alias("deleted")
+        )
+
     # ------------------------------------------------------------ writes
 
     def apply(self, increment: DataFrame, seq: int | None = None) -> bool:
@@ -169,79 +194,41 @@ class DailyState:
         if seq in self.committed_seqs():
             return False
         inc = increment.select(*LANDING_COLUMNS)
-        if inc.isEmpty():
+        landed, mark = inc.agg(F.count(F.lit(1)), F.max("ingested_at")).first()
+        if landed == 0:
             return False
         spark = self.spark
         attempt = uuid.uuid4().hex[:12]
         stage = f"{self.root}/_stage/seq={seq}/attempt={attempt}"
-        # Materialise the increment once: it is read by several steps below.
-        inc.write.parquet(f"{stage}/increment")
-        inc = spark.read.parquet(f"{stage}/increment")
-
-        inc = with_month(inc)
-        ids = inc.select("id").distinct()
-        index = self._index()
-        # Months holding the old versions of these ids, and months of the new rows: a
-        # calendar-bounded list, the only session partitions this increment reads.
-        months = [
-            r[0]
-            for r in index.join(ids, "id", "left_semi")
-            .select(MONTH)
-            .union(inc.select(MONTH))
-            .distinct()
-            .collect()
-        ]
-        state = self._current_in_months(months, index)
-        # The versions before and after are written once, as several outputs need them.
-        state.join(ids, "id", "left_semi").drop(MONTH).write.parquet(f"{stage}/old")
-        old = spark.read.schema(LANDING_SCHEMA_DDL).parquet(f"{stage}/old")
-        new = with_month(current_records(old.unionByName(inc.drop(MONTH))))
         snapshot = self.snapshot_every > 0 and seq > 0 and seq % self.snapshot_every == 0
-        changed = new
-        if snapshot:
+        new, old = current_records(inc), None
+        if self._live_commits():
+            # The landed and the replaced versions are written once, as several steps need them.
+            new.write.parquet(f"{stage}/increment")
+            inc = spark.read.schema(LANDING_SCHEMA_DDL).parquet(f"{stage}/increment")
+            ids = inc.select("id")
+            self._versions_of(ids).write.parquet(f"{stage}/old")
+            old = spark.read.schema(LANDING_SCHEMA_DDL).parquet(f"{stage}/old")
+            new = current_records(old.unionByName(inc))
+        changed = with_month(new)
+        if snapshot and old is not None:
             # The whole state after this increment: later reads start here.
-            changed = with_month(self.current_sessions()).join(ids, "id", "left_anti").unionByName(new)
+            changed = with_month(self.current_sessions().join(ids, "id", "left_anti")).unionByName(changed)
         sessions = f"{self.root}/sessions/seq={seq}/attempt={attempt}"
         changed.write.partitionBy(MONTH).parquet(sessions)
         changed = spark.read.schema(LANDING_SCHEMA_DDL + f", {MONTH} DATE").parquet(sessions)
-        new = new if snapshot else changed
-        touched = (
-            prepare_sessions(old.unionByName(new.drop(MONTH)))
-            .where(F.col("date").isNotNull())
-            .select(KEY, "date")
-            .distinct()
-        )
-        after = state.join(ids, "id", "left_anti").unionByName(new)
-        sessions_on_touched = completed_sessions(prepare_sessions(after.drop(MONTH))).join(
-            touched, [KEY, "date"], "left_semi"
-        )
-        days = daily_hours(None, bounds=daily_with_bounds(sessions_on_touched))
-        tombstones = touched.join(days, [KEY, "date"], "left_anti").select(
-            KEY,
-            "date",
-            F.year("date").alias("year"),
-            F.lit(0).cast("bigint").alias("sessions"),
-            F.lit(0).cast("bigint").alias("duration_ms"),
-            F.lit(0.0).alias("total_hours"),
-            F.lit(False).alias("meets_9h"),
-        )
-        rewritten = days.withColumn("deleted", F.lit(False)).unionByName(
-            tombstones.withColumn("deleted", F.lit(True))
-        )
-        if snapshot:
-            kept = self.daily().join(touched, [KEY, "date"], "left_anti")
-            rewritten = kept.withColumn("deleted", F.lit(False)).unionByName(
-                days.withColumn("deleted", F.lit(False))
-            )
+        if old is None or not snapshot:
+            new = changed.drop(MONTH)
+        rewritten = self._days_after(old, new, everything=snapshot)
         changed.select("id", MONTH).write.parquet(f"{self.root}/index/seq={seq}/attempt={attempt}")
         rewritten.write.parquet(f"{self.root}/daily/seq={seq}/attempt={attempt}")
-        mark = inc.agg(F.max("ingested_at").alias("watermark")).select(
+        marker = spark.range(1).select(
             F.lit(seq).cast("bigint").alias("seq"),
             F.lit(attempt).alias("attempt"),
-            "watermark",
+            F.lit(None if mark is None else mark.isoformat(sep=" ")).cast("timestamp_ntz").alias("watermark"),
             F.lit(snapshot).alias("snapshot"),
         )
-        mark.coalesce(1).write.parquet(f"{self.root}/_commits/commit={seq}-{attempt}")
+        marker.coalesce(1).write.parquet(f"{self.root}/_commits/commit={seq}-{attempt}")
         self._known_commits = None
         return True
 

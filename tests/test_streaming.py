@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from pathlib import Path
 
@@ -131,3 +132,21 @@ def test_streams_over_an_empty_folder_return_no_rows(spark, scratch):
     assert jobs.streaming_daily_hours(stream(), str(scratch / "e6")).count() == 0
     reviews = jobs.read_stream(spark, str(empty), REVIEWS_SCHEMA_DDL)
     assert jobs.streaming_review_verdicts(reviews, str(scratch / "e7")).count() == 0
+
+
+def _landed(spark, rows):
+    """Made-up completed sessions of one hour: (id, person, day of January 2026, minutes)."""
+    return spark.createDataFrame(
+        [
+            (i, p, f"2026-01-{d:02d} 09:00:00", None, m, None, "completed", "0", "c", f"u{n}", dt.datetime(2026, 2, n))
+            for i, p, d, m, n in rows
+        ],
+        LANDING_SCHEMA_DDL,
+    )
+
+
+def test_first_increment_is_written_without_copies(spark, scratch):
+    state = DailyState(spark, str(scratch / "first"))
+    assert state.apply(_landed(spark, [(1, "A", 5, "60", 1), (2, "A", 5, "30", 1)]))
+    assert not (scratch / "first" / "_stage").exists()
+    assert [(r.sessions, r.duration_ms) for r in state.daily().collect()] == [(2, 5_400_000)]
