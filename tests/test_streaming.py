@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shiftbook.plans import core
 from shiftbook.plans.inputs import Inputs
 from shiftbook.sources.tables import LANDING_SCHEMA_DDL, REVIEWS_SCHEMA_DDL
-from shiftbook.streaming import jobs
+from shiftbook.streaming import incremental, jobs
 from shiftbook.streaming.incremental import DailyState, refresh_from_landing
 
 
@@ -150,3 +150,16 @@ def test_first_increment_is_written_without_copies(spark, scratch):
     assert state.apply(_landed(spark, [(1, "A", 5, "60", 1), (2, "A", 5, "30", 1)]))
     assert not (scratch / "first" / "_stage").exists()
     assert [(r.sessions, r.duration_ms) for r in state.daily().collect()] == [(2, 5_400_000)]
+
+
+def test_increment_reads_no_unchanged_session(spark, scratch, monkeypatch):
+    state = DailyState(spark, str(scratch / "delta"))
+    state.apply(_landed(spark, [(i, "A", 5, "60", 1) for i in range(1, 50)] + [(50, "B", 6, "60", 1)]))
+    read = []
+    parse = incremental.prepare_sessions
+    monkeypatch.setattr(incremental, "prepare_sessions", lambda df: read.append(df.count()) or parse(df))
+    # One session gets longer and one moves to another day, which empties its old one.
+    state.apply(_landed(spark, [(1, "A", 5, "90", 2), (50, "B", 7, "60", 2)]))
+    assert sum(read) == 4
+    days = sorted((r.subscriber_id, r.date.day, r.sessions, r.duration_ms) for r in state.daily().collect())
+    assert days == [("A", 5, 49, 49 * 3_600_000 + 1_800_000), ("B", 7, 1, 3_600_000)]
