@@ -22,6 +22,7 @@ from shiftbook.functions.formats import weekday_index
 from shiftbook.functions.parsing import MS_PER_DAY, MS_PER_HOUR, is_plain_number
 from shiftbook.operators.intervals import epoch_us, from_epoch_us
 from shiftbook.operators.sessions import COMPLETED_STATUS, STARTED_STATUS
+from shiftbook.plans.workspace import work_root
 
 KEY = "subscriber_id"
 
@@ -199,7 +200,10 @@ def fit_rejection_model(labelled: DataFrame, seed: int = 11):
     Averaging many shallow trees keeps the ranking stable when rejections are rare. Without
     any review to learn from there is no model: None.
     """
-    train = labelled.where(~_is_holdout(F.col("id")))
+    # The forest passes over its rows several times, so they are derived only once. A
+    # checkpoint keeps their partitions and order, which its random draws depend on.
+    work_root(labelled.sparkSession)
+    train = labelled.where(~_is_holdout(F.col("id"))).select("label", *REJECTION_FEATURES).checkpoint()
     if train.isEmpty():
         return None
     pipeline = Pipeline(

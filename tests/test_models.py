@@ -64,3 +64,18 @@ def test_imputation_and_anomalies(spark, sf001):
     dated = Inputs(spark, sf001).completed.where(F.col("date").isNotNull()).count()
     assert scores.count() == dated
     assert scores.where(F.col("anomaly_score") < 0).count() == 0
+
+
+def test_training_rows_are_derived_once(spark):
+    """Made-up labelled sessions; counts how often their rows are computed."""
+    derived = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            derived.add(len(batch))
+            yield batch
+
+    facts = [(F.col("id") % 7).cast("double").alias(name) for name in models.REJECTION_FEATURES]
+    rows = spark.range(1, 100, 1, 2).select("id", (F.col("id") % 2).cast("double").alias("label"), *facts)
+    models.fit_rejection_model(rows.mapInPandas(counted, rows.schema))
+    assert derived.value == 99
