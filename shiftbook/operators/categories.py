@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftbook.functions.formats import clock_label, round_hours, weekday_name
 from shiftbook.functions.parsing import MS_PER_HOUR
-from shiftbook.operators.daily import DEFAULT_KEYS, day_details, target_ms
+from shiftbook.operators.daily import ALL_SCOPE, DEFAULT_KEYS, day_details, scope_values, target_ms
 from shiftbook.operators.rollups import scope_pairs_rows
 
 
@@ -86,30 +87,47 @@ def category_list_columns(
     """Per person and scope, one column per category holding its date-ordered day records.
 
     A list holds at most one record per calendar day of the scope, so its size is bounded
-    by the calendar, not by the number of sessions.
+    by the calendar, not by the number of sessions. Each day is collected once, as numbers;
+    scopes, labels and categories are made from the collected days.
     """
-    scoped = scoped_day_records(bounds, keys)
-    record = F.struct(*[F.col(c) for c in DAY_RECORD_FIELDS])
-    conds = category_conditions(F.col("duration_ms"), F.col("date"))
-    rows = scoped.select(*keys, "scope", record.alias("rec"), "duration_ms", "date").unionByName(
-        scope_pairs_rows(
-            people,
-            {
-                "rec": "struct<date:date,weekday:string,total_hours:double,"
-                "start_time:string,end_time:string,year:int>",
-                "duration_ms": "bigint",
-                "date": "date",
-            },
-            keys,
-        )
+    day = F.struct(
+        "date", "year", "duration_ms", "total_hours", "first_arrival_minute", "last_exit_minute"
+    ).alias("day")
+    rows = bounds.select(*keys, day)
+    nobody = F.lit(None).cast(rows.schema["day"].dataType).alias("day")
+    collected = (
+        rows.unionByName(people.select(*keys, nobody))
+        .groupBy(*keys, F.lit(ALL_SCOPE).alias("all_scope"))
+        .agg(F.sort_array(F.collect_list("day")).alias("days"))
     )
-    return rows.groupBy(*keys, "scope").agg(
-        *[
-            F.sort_array(F.collect_list(F.when(c, F.col("rec")))).alias(name)
-            for name, c in conds.items()
-        ]
+
+    def record(d: Column) -> Column:
+        return F.struct(
+            d["date"].alias("date"),
+            weekday_name(d["date"]).alias("weekday"),
+            round_hours(d["total_hours"]).alias("total_hours"),
+            clock_label(d["first_arrival_minute"], "N/A").alias("start_time"),
+            clock_label(d["last_exit_minute"], "N/A").alias("end_time"),
+            d["year"].alias("year"),
+            d["duration_ms"].alias("duration_ms"),
+        )
+
+    def year_scope(year: Column) -> Column:
+        days = F.filter("days", lambda d: d["year"] == year)
+        return F.struct(scope_values(year)[1].alias("scope"), days.alias("days"))
+
+    years = F.array_distinct(F.transform("days", lambda d: d["year"]))
+    everything = F.array(F.struct(F.col("all_scope").alias("scope"), "days"))
+    scoped = collected.withColumn("days", F.transform("days", record)).select(
+        *keys, F.inline(F.concat(everything, F.transform(years, year_scope)))
     )
 
+    def members(name: str) -> Column:
+        days = F.filter("days", lambda d: category_conditions(d["duration_ms"], d["date"])[name])
+        return F.transform(days, lambda d: F.struct(*(d[c].alias(c) for c in DAY_RECORD_FIELDS)))
+
+    return scoped.select(*keys, "scope", *(members(name).alias(name) for name in CATEGORIES))
+
 
 def category_lists(
     people: DataFrame, bounds: DataFrame, keys: Sequence[str] = DEFAULT_KEYS

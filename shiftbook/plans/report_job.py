@@ -12,7 +12,8 @@ the state of the table that it was made from, so a view never serves a report of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,22 @@ SUMMARY_FOLDER = "summary_documents"
 SET_ASIDE_FOLDER = "malformed_pages"
 
 
+@contextmanager
+def _open_file_per_scope(spark: SparkSession) -> Iterator[None]:
+    """Let each task write its scopes side by side instead of sorting all its rows by scope.
+
+    Scopes are years, so they are few. A task that meets more than 40, from mistyped dates,
+    sorts its remaining rows.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "40")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -162,8 +179,9 @@ def write_report(
     bounds = _materialise(daily_ops.daily_with_bounds(completed), f"{work}/daily_bounds")
     people = _materialise(sessions.select(KEY).distinct(), f"{work}/people")
 
-    for name, table in report_tables(people, bounds, completed).items():
-        table.write.mode("errorifexists").partitionBy("scope").parquet(f"{run_dir}/{name}")
+    with _open_file_per_scope(spark):
+        for name, table in report_tables(people, bounds, completed).items():
+            table.write.mode("errorifexists").partitionBy("scope").parquet(f"{run_dir}/{name}")
     summary_structs(people, bounds).select(KEY, "summary.*").write.mode("errorifexists").option(
         "ignoreNullFields", "false"
     ).json(f"{run_dir}/{SUMMARY_FOLDER}")
@@ -358,6 +376,8 @@ def year_view(
     record = F.struct(*cat_ops.DAY_RECORD_FIELDS)
     lists = (
         days.withColumn("year", F.year("date"))
+        # Other people's days of a shown year are left out before lists are made.
+        .join(years.select(KEY, "year"), [KEY, "year"], "left_semi")
         .groupBy(KEY, "year")
         .agg(
             *(

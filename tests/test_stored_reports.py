@@ -9,6 +9,7 @@ import re
 import pytest
 
 from shiftbook.plans import core, report_job, reports
+from shiftbook.plans.inputs import Inputs
 from shiftbook.plans.workspace import VersionedTable, job_folder
 from shiftbook.sources.tables import EXPORT_PAGES_SCHEMA_DDL, LANDING_SCHEMA_DDL
 
@@ -122,3 +123,16 @@ def test_views_never_serve_a_report_of_other_rows(spark, scratch):
     assert [r.subscriber_id for r in report_job.person_scope_view_default(spark, folder).collect()] == ["Q"]
     assert [r.total_hours for r in report_job.person_year_report(spark, folder).collect()] == [7.0]
     assert len(store.committed_runs()) == 2
+
+
+def test_report_tables_are_written_without_sorting(spark, sf0001, scratch, monkeypatch):
+    """While tables are written, each task may keep a file open per scope; later nothing is changed."""
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting, None)
+    make = report_job.report_tables
+    monkeypatch.setattr(
+        report_job, "report_tables", lambda *a: seen.append(int(spark.conf.get(setting))) or make(*a)
+    )
+    report_job.build_report(Inputs(spark, sf0001).records, str(scratch / "report"))
+    assert seen and min(seen) > 10
+    assert spark.conf.get(setting, None) == before
