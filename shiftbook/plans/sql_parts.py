@@ -11,11 +11,7 @@ from shiftbook.functions.parsing import PLAIN_NUMBER_PATTERN, WALL_TIME_PATTERN
 
 def parse_wall_sql(col: str) -> str:
     """DuckDB twin of the wall-time parser: the accepted form, else NULL."""
-    p = WALL_TIME_PATTERN
-    return (
-        f"CASE WHEN regexp_matches({col}, '{p}') THEN TRY_CAST("
-        f"regexp_extract({col}, '{p}', 1) || ' ' || regexp_extract({col}, '{p}', 2) AS TIMESTAMP) END"
-    )
+    return f"TRY_CAST(regexp_extract({col}, '{WALL_TIME_PATTERN}', 1) AS TIMESTAMP)"
 
 
 def minutes_ms_sql(col: str) -> str:

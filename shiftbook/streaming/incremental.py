@@ -2,21 +2,18 @@
 
 State lives in one folder as append-only delta logs plus commit markers:
 
-- `sessions/seq=<n>/attempt=<a>/_month=<m>`: current versions of the ids an increment
-  changed, partitioned by the month of their enter date;
-- `index/seq=<n>/attempt=<a>`: (id, month) of those versions, a narrow map that tells
-  which month partition holds each id's current version;
-- `daily/seq=<n>/attempt=<a>`: rewritten person-days (a `deleted` row when a day lost all
-  its usable sessions);
+- `sessions/seq=<n>/attempt=<a>`: the versions that an increment landed, as they came;
+- `daily/seq=<n>/attempt=<a>`: sessions and duration of the rewritten person-days (no
+  sessions when a day lost all its usable ones);
 - `_commits/commit=<n>`: the attempt that counts and the last ingested_at it covers.
 
 An increment touches the person-days of the old and the new current version of every id
 it carries. Daily totals are exact sums, so such a day is brought up to date by taking off
-what the old versions gave and adding what the new ones give; no other session is read. Of
-the sessions, only the month partitions that hold old versions are read, plus the narrow id
-index and the daily log. Readers take, per key, the row of the highest committed sequence,
-so a refresh that stops before its commit marker leaves nothing visible and is simply run
-again under the same sequence number.
+what the old versions gave and adding what the new ones give; no other session is parsed.
+Old versions are found by one join of the sessions log with the landed ids, which reads only
+the columns that daily hours depend on. Readers take, per person-day, the row of the highest
+committed sequence, so a refresh that stops before its commit marker leaves nothing visible
+and is simply run again under the same sequence number.
 
 Every `snapshot_every` increments the commit holds the whole state instead of a delta;
 readers start at the newest snapshot, so the cost of a read stays bounded however long
@@ -26,31 +23,21 @@ the stream runs.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftbook.plans.workspace import read_if_present
 from shiftbook.operators.daily import DAILY_COLUMNS, with_day_figures
-from shiftbook.operators.records import LANDING_COLUMNS, current_records
-from shiftbook.functions.parsing import wall_time
-from shiftbook.operators.sessions import completed_sessions, dated, prepare_sessions
+from shiftbook.operators.records import LANDING_COLUMNS, SESSION_SOURCE_FIELDS, current_records
+from shiftbook.operators.sessions import dated, is_completed, prepare_sessions
 from shiftbook.sources.tables import LANDING_SCHEMA_DDL
 
 KEY = "subscriber_id"
-MONTH = "_month"
-INDEX_SCHEMA_DDL = "id BIGINT, _month DATE"
-DAILY_SCHEMA_DDL = (
-    "subscriber_id STRING, date DATE, year INT, sessions BIGINT, duration_ms BIGINT, "
-    "total_hours DOUBLE, meets_9h BOOLEAN, deleted BOOLEAN"
-)
-
-
-def with_month(records: DataFrame) -> DataFrame:
-    """Landing rows with the month of their parsed enter date (null when it does not parse)."""
-    return records.withColumn(MONTH, F.trunc(F.to_date(wall_time("enter_date_time")), "month"))
-
-
+# What decides between versions of a session and what they give to a day.
+VERSION_FIELDS = [*SESSION_SOURCE_FIELDS, "updated_at", "ingested_at"]
+DAILY_SCHEMA_DDL = "subscriber_id STRING, date DATE, sessions BIGINT, duration_ms BIGINT"
 COMMITS_DDL = "seq BIGINT, attempt STRING, watermark TIMESTAMP_NTZ, snapshot BOOLEAN"
 
 
@@ -101,87 +88,65 @@ class DailyState:
         seqs = self.committed_seqs()
         return max(seqs) + 1 if seqs else 0
 
-    def _read_deltas(self, kind: str, schema: str, months: list | None = None) -> DataFrame:
-        """Committed deltas since the newest snapshot; `months` prunes month partitions."""
-        commits = self._live_commits()
-        if not commits:
-            return self.spark.createDataFrame([], schema + ", seq BIGINT")
-        keep = None
-        if months is not None:
-            known = [m for m in months if m is not None]
-            keep = F.col(MONTH).isin(known) if known else F.lit(False)
-            if any(m is None for m in months):
-                keep = keep | F.col(MONTH).isNull()
-        frames = []
-        for seq, att, _ in commits:
-            frame = self.spark.read.schema(schema).parquet(f"{self.root}/{kind}/seq={seq}/attempt={att}")
-            if keep is not None:
-                frame = frame.where(keep)
-            frames.append(frame.withColumn("seq", F.lit(seq).cast("bigint")))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+    def _read_deltas(self, kind: str, schema: str) -> DataFrame | None:
+        """Committed deltas since the newest snapshot, with their seq; None before the first."""
+        frames = [
+            self.spark.read.schema(schema)
+            .parquet(f"{self.root}/{kind}/seq={seq}/attempt={att}")
+            .withColumn("seq", F.lit(seq).cast("bigint"))
+            for seq, att, _ in self._live_commits()
+        ]
+        return reduce(DataFrame.unionByName, frames) if frames else None
 
     # ------------------------------------------------------------ reads
 
     def current_sessions(self) -> DataFrame:
         """One landing row per id: its newest version over all committed increments."""
-        log = self._read_deltas("sessions", LANDING_SCHEMA_DDL + f", {MONTH} DATE")
-        return current_records(log.drop("seq", MONTH))
-
-    def _index(self) -> DataFrame:
-        """(id, month) of every id's current version: the latest committed index row."""
-        log = self._read_deltas("index", INDEX_SCHEMA_DDL)
-        return log.groupBy("id").agg(F.max_by(MONTH, "seq").alias(MONTH))
-
-    def _versions_of(self, ids: DataFrame) -> DataFrame:
-        """Current versions of the given distinct ids, from the months that hold them."""
-        held = self._index().join(ids, "id", "left_semi").select(MONTH).distinct()
-        # A calendar-bounded list.
-        months = [r[0] for r in held.collect()]
-        rows = self._read_deltas("sessions", LANDING_SCHEMA_DDL + f", {MONTH} DATE", months)
-        return current_records(rows.drop("seq", MONTH).join(ids, "id", "left_semi"))
+        log = self._read_deltas("sessions", LANDING_SCHEMA_DDL)
+        return self.spark.createDataFrame([], LANDING_SCHEMA_DDL) if log is None else current_records(log)
 
     def daily(self) -> DataFrame:
         """The maintained daily table: the latest committed row per person-day, if not deleted."""
         log = self._read_deltas("daily", DAILY_SCHEMA_DDL)
+        if log is None:
+            log = self.spark.createDataFrame([], DAILY_SCHEMA_DDL + ", seq BIGINT")
+        # Each number on its own, as a struct of them would have to be sorted to be aggregated.
         latest = log.groupBy(KEY, "date").agg(
-            F.max_by(F.struct(*DAILY_COLUMNS[1:], "deleted"), F.col("seq")).alias("r")
-        )
-        return latest.where(~F.col("r.deleted")).select(
-            KEY, "date", *[F.col(f"r.{c}").alias(c) for c in DAILY_COLUMNS[1:]]
+            *(F.max_by(c, "seq").alias(c) for c in ("sessions", "duration_ms"))
         )
+        return with_day_figures(latest.where(F.col("sessions") > 0)).select(KEY, *DAILY_COLUMNS)
 
     def _days_after(self, old: DataFrame | None, new: DataFrame, everything: bool) -> DataFrame:
         """The person-days of the `old` and `new` versions, after these replaced those.
 
-        A day that loses its last usable session is `deleted`. With `everything`, all other
-        days are returned too, and deleted ones are not.
+        A day that loses its last usable session has none left. With `everything`, all other
+        days are returned too, and emptied ones are not.
         """
 
         def booked(versions: DataFrame, sign: int) -> DataFrame:
-            return dated(completed_sessions(prepare_sessions(versions))).select(
+            # Sessions that don't count are nulls here: a filter would parse every text twice.
+            return prepare_sessions(versions).select(
                 KEY,
                 "date",
-                F.lit(sign).cast("bigint").alias("sessions"),
-                (F.col("duration_ms") * sign).alias("duration_ms"),
-                F.lit(True).alias("touched"),
+                F.when(is_completed(), F.lit(sign).cast("bigint")).alias("sessions"),
+                F.when(is_completed(), F.col("duration_ms") * sign).alias("duration_ms"),
+                F.lit(None).cast("bigint").alias("seq"),
             )
 
+        # Changes have no sequence number; the days that they change have.
         parts = booked(new, 1)
         if old is not None:
-            before = self.daily().select(KEY, "date", "sessions", "duration_ms", F.lit(False).alias("touched"))
-            parts = parts.unionByName(booked(old, -1)).unionByName(before)
+            parts = parts.unionByName(booked(old, -1)).unionByName(self._read_deltas("daily", DAILY_SCHEMA_DDL))
+        change = F.col("seq").isNull() & F.col("sessions").isNotNull()
+
+        def total(column: str) -> Column:
+            before = F.coalesce(F.max_by(column, "seq"), F.lit(0))
+            return (before + F.coalesce(F.sum(F.when(change, F.col(column))), F.lit(0))).alias(column)
+
         days = parts.groupBy(KEY, "date").agg(
-            F.sum("sessions").alias("sessions"),
-            F.sum("duration_ms").cast("bigint").alias("duration_ms"),
-            F.max("touched").alias("touched"),
-        )
-        kept = F.col("sessions") > 0 if everything else F.col("touched")
-        return with_day_figures(days.where(kept)).select(
-            KEY, *DAILY_COLUMNS, (F.col("sessions") == 0).alias("deleted")
+            total("sessions"), total("duration_ms"), F.max(change).alias("touched")
         )
+        return dated(days).where(F.col("sessions") > 0 if everything else F.col("touched")).drop("touched")
 
     # ------------------------------------------------------------ writes
 
@@ -199,28 +164,25 @@ class DailyState:
             return False
         spark = self.spark
         attempt = uuid.uuid4().hex[:12]
-        stage = f"{self.root}/_stage/seq={seq}/attempt={attempt}"
         snapshot = self.snapshot_every > 0 and seq > 0 and seq % self.snapshot_every == 0
-        new, old = current_records(inc), None
-        if self._live_commits():
-            # The landed and the replaced versions are written once, as several steps need them.
-            new.write.parquet(f"{stage}/increment")
-            inc = spark.read.schema(LANDING_SCHEMA_DDL).parquet(f"{stage}/increment")
-            ids = inc.select("id")
-            self._versions_of(ids).write.parquet(f"{stage}/old")
-            old = spark.read.schema(LANDING_SCHEMA_DDL).parquet(f"{stage}/old")
-            new = current_records(old.unionByName(inc))
-        changed = with_month(new)
-        if snapshot and old is not None:
-            # The whole state after this increment: later reads start here.
-            changed = with_month(self.current_sessions().join(ids, "id", "left_anti")).unionByName(changed)
+        log = self._read_deltas("sessions", LANDING_SCHEMA_DDL)
         sessions = f"{self.root}/sessions/seq={seq}/attempt={attempt}"
-        changed.write.partitionBy(MONTH).parquet(sessions)
-        changed = spark.read.schema(LANDING_SCHEMA_DDL + f", {MONTH} DATE").parquet(sessions)
-        if old is None or not snapshot:
-            new = changed.drop(MONTH)
+        if snapshot and log is not None:
+            # The whole state after this increment: later reads start here.
+            current_records(log.drop("seq").unionByName(inc)).write.parquet(sessions)
+        else:
+            inc.write.parquet(sessions)
+            inc = spark.read.schema(LANDING_SCHEMA_DDL).parquet(sessions)
+        old, landed_versions = None, inc.select("id", *VERSION_FIELDS)
+        if log is not None:
+            # The replaced versions are written once, as several steps need them.
+            replaced = current_records(log.join(inc.select("id"), "id", "left_semi"), VERSION_FIELDS)
+            stage = f"{self.root}/_stage/seq={seq}/attempt={attempt}"
+            replaced.write.parquet(stage)
+            old = spark.read.schema(replaced.schema).parquet(stage)
+            landed_versions = landed_versions.unionByName(old)
+        new = current_records(landed_versions, SESSION_SOURCE_FIELDS)
         rewritten = self._days_after(old, new, everything=snapshot)
-        changed.select("id", MONTH).write.parquet(f"{self.root}/index/seq={seq}/attempt={attempt}")
         rewritten.write.parquet(f"{self.root}/daily/seq={seq}/attempt={attempt}")
         marker = spark.range(1).select(
             F.lit(seq).cast("bigint").alias("seq"),

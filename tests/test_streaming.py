@@ -163,3 +163,15 @@ def test_increment_reads_no_unchanged_session(spark, scratch, monkeypatch):
     assert sum(read) == 4
     days = sorted((r.subscriber_id, r.date.day, r.sessions, r.duration_ms) for r in state.daily().collect())
     assert days == [("A", 5, 49, 49 * 3_600_000 + 1_800_000), ("B", 7, 1, 3_600_000)]
+
+
+def test_an_increment_writes_as_many_files_whatever_months_it_spans(spark, scratch):
+    state = DailyState(spark, str(scratch / "months"))
+    rows = [
+        # Made-up sessions of one hour, one a month.
+        (m, "A", f"{2020 + m // 12}-{m % 12 + 1:02d}-05 09:00:00", None, "60", None, "completed", "0", "c", "u", dt.datetime(2026, 2, 1))
+        for m in range(48)
+    ]
+    state.apply(spark.createDataFrame(rows, LANDING_SCHEMA_DDL).coalesce(1))
+    assert len(list((scratch / "months" / "sessions").rglob("*.parquet"))) == 1
+    assert state.daily().count() == 48
