@@ -12,6 +12,7 @@ import numpy as np
 HIDDEN = 32
 WINDOW = 32
 PER_CLASS = 64
+SIDE_BY_SIDE = 256  # texts scored at once, few enough for their states to stay in the cache
 
 
 class GatedModel:
@@ -60,58 +61,85 @@ class GatedModel:
             tokens < self.closed, tokens // PER_CLASS, self.word_classes + tokens - self.closed
         )
 
-    def run(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-        """States after each row of `tokens` (steps x texts), and what training needs."""
-        states, kept = np.empty((*tokens.shape, HIDDEN), np.float32), []
+    def run(self, tokens: np.ndarray, state: np.ndarray, training: bool = False) -> tuple[np.ndarray, ...]:
+        """States before and after each row of `tokens` (steps x texts), gates, fresh and own parts.
+
+        There is one more state than steps. Only `training` needs the other parts of every step.
+        """
+        steps, width = tokens.shape
+        kept = steps if training else 1
+        states = np.empty((steps + 1, width, HIDDEN), np.float32)
+        gates = np.empty((kept, width, 2 * HIDDEN), np.float32)
+        fresh = np.empty((kept, width, HIDDEN), np.float32)
+        own = np.empty((kept, width, 3 * HIDDEN), np.float32)
+        states[0] = state
         inputs, recurrent = self.parts["inputs"], self.parts["state"]
         for step, row in enumerate(tokens):
-            given, own = inputs[row], state @ recurrent
-            gates = 1 / (1 + np.exp(-(given[:, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])))
-            keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            fresh = np.tanh(given[:, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
-            kept.append((state, keep, reset, fresh, own[:, 2 * HIDDEN :]))
-            state = fresh + keep * (state - fresh)
-            states[step] = state
-        return states, kept
+            k = step if training else 0
+            before, after, gate, new = states[step], states[step + 1], gates[k], fresh[k]
+            given, past = inputs[row], np.matmul(before, recurrent, out=own[k])
+            np.add(given[:, : 2 * HIDDEN], past[:, : 2 * HIDDEN], out=gate)
+            np.exp(np.negative(gate, out=gate), out=gate)
+            gate += 1
+            np.reciprocal(gate, out=gate)
+            np.multiply(gate[:, HIDDEN:], past[:, 2 * HIDDEN :], out=new)
+            new += given[:, 2 * HIDDEN :]
+            np.tanh(new, out=new)
+            np.subtract(before, new, out=after)
+            after *= gate[:, :HIDDEN]
+            after += new
+        return states, gates, fresh, own
 
     def log_probabilities(self, states: np.ndarray, targets: np.ndarray, gradient=None) -> np.ndarray:
         """Natural log of each target's probability, rows of `states` giving the context.
 
-        With a gradient vector given, adds the gradient of the summed negative logs to it
-        and returns the gradient by state instead.
+        With a gradient of zeros given, sets it to that of the summed negative logs and
+        returns the gradient by state instead.
         """
         parts = self.parts
         classes = self.class_of(targets)
         rows = np.arange(len(targets))
         # States lie between -1 and 1 and weights stay small, so no score can overflow.
-        scores = states @ parts["classes"] + parts["class_bias"]
-        shares = np.exp(scores)
+        scores = states @ parts["classes"]
+        scores += parts["class_bias"]
+        logs = scores[rows, classes]
+        shares = np.exp(scores, out=scores)
         sums = shares.sum(axis=1)
-        logs = scores[rows, classes] - np.log(sums)
+        logs -= np.log(sums)
         if gradient is not None:
             shares /= sums[:, None]
             shares[rows, classes] -= 1
-            gradient["classes"] += states.T @ shares
-            gradient["class_bias"] += shares.sum(axis=0)
+            np.matmul(states.T, shares, out=gradient["classes"])
+            shares.sum(axis=0, out=gradient["class_bias"])
             by_state = shares @ parts["classes"].T
-        order = np.argsort(classes, kind="stable")
+        # Targets of a class lie side by side, so that only products are taken class by class.
+        order = np.argsort(classes.astype(np.int16), kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(self.word_classes + 1))
-        for k in range(self.word_classes):
-            own = order[bounds[k] : bounds[k + 1]]
-            if not len(own):
-                continue
-            scores = states[own] @ parts["words"][k] + parts["word_bias"][k] + self.absent[k]
-            shares = np.exp(scores)
-            sums = shares.sum(axis=1)
-            places = targets[own] - k * PER_CLASS
-            logs[own] += scores[np.arange(len(own)), places] - np.log(sums)
-            if gradient is not None:
-                shares /= sums[:, None]
-                shares[np.arange(len(own)), places] -= 1
-                gradient["words"][k] += states[own].T @ shares
-                gradient["word_bias"][k] += shares.sum(axis=0)
-                by_state[own] += shares @ parts["words"][k].T
-        return logs if gradient is None else by_state
+        order = order[: bounds[-1]]
+        if not len(order):
+            return logs if gradient is None else by_state
+        found = np.flatnonzero(np.diff(bounds))
+        runs = [(k, slice(bounds[k], bounds[k + 1])) for k in found.tolist()]
+        contexts, own, rows = states[order], classes[order], rows[: len(order)]
+        scores = (parts["word_bias"] + self.absent)[own]
+        for k, run in runs:
+            scores[run] += contexts[run] @ parts["words"][k]
+        places = targets[order] - own * PER_CLASS
+        within = scores[rows, places]
+        shares = np.exp(scores, out=scores)
+        sums = shares.sum(axis=1)
+        logs[order] += within - np.log(sums)
+        if gradient is None:
+            return logs
+        shares /= sums[:, None]
+        shares[rows, places] -= 1
+        gradient["word_bias"][found] = np.add.reduceat(shares, bounds[found], axis=0)
+        back = np.empty_like(contexts)
+        for k, run in runs:
+            np.matmul(contexts[run].T, shares[run], out=gradient["words"][k])
+            np.matmul(shares[run], parts["words"][k].T, out=back[run])
+        by_state[order] += back
+        return by_state
 
     def train(self, texts: list[np.ndarray], streams: int = 32, rate: float = 0.05) -> np.ndarray:
         """One pass over the texts, laid end to end in parallel streams; the new weights.
@@ -129,25 +157,26 @@ class GatedModel:
         inputs = self.parts["inputs"]
         input_squares = np.full(inputs.shape, 1e-3, np.float32)
         others = self.weights[inputs.size :]
-        squares = np.full(len(others), 1e-3, np.float32)
+        squares, spare = np.full(len(others), 1e-3, np.float32), np.empty_like(others)
         shapes = {name: shape for name, shape in self.shapes.items() if name != "inputs"}
         state = np.zeros((streams, HIDDEN), np.float32)
         for start in range(0, length, WINDOW):
             tokens, targets = given[start : start + WINDOW], wanted[start : start + WINDOW]
             flat = np.zeros_like(others)
             gradient = self.split(flat, shapes)
-            states, kept = self.run(tokens, state)
+            states, gates, fresh, own = self.run(tokens, state, training=True)
+            before, after, own = states[:-1], states[1:], own[:, :, 2 * HIDDEN :]
+            keep, reset = gates[:, :, :HIDDEN], gates[:, :, HIDDEN:]
             by_state = self.log_probabilities(
-                states.reshape(-1, HIDDEN), targets.ravel(), gradient
-            ).reshape(states.shape)
-            before, keep, reset, fresh, own = (np.stack(x) for x in zip(*kept, strict=True))
+                after.reshape(-1, HIDDEN), targets.ravel(), gradient
+            ).reshape(after.shape)
             # How the gates and the fresh state answer to a change of the next state.
             by_fresh = (1 - keep) * (1 - fresh * fresh)
             by_keep = (before - fresh) * keep * (1 - keep)
             by_reset = by_fresh * own * reset * (1 - reset)
             slopes = np.stack([by_keep, by_reset, by_fresh * reset], axis=2)
             back = np.zeros_like(state)
-            totals = np.empty_like(states)
+            totals = np.empty_like(after)
             by_own = np.empty((*tokens.shape, 3, HIDDEN), np.float32)
             turned = np.ascontiguousarray(self.parts["state"].T)
             for step in range(len(tokens) - 1, -1, -1):
@@ -165,8 +194,12 @@ class GatedModel:
             input_squares[seen] += change * change
             inputs[seen] -= np.float32(rate) * change / np.sqrt(input_squares[seen])
             flat /= scale
-            squares += flat * flat
-            others -= np.float32(rate) * flat / np.sqrt(squares)
+            np.multiply(flat, flat, out=spare)
+            squares += spare
+            np.sqrt(squares, out=spare)
+            flat *= np.float32(rate)
+            flat /= spare
+            others -= flat
             state = states[-1]
         return self.weights
 
@@ -177,8 +210,8 @@ class GatedModel:
         """
         totals = np.zeros(len(texts))
         order = sorted(range(len(texts)), key=lambda k: -len(texts[k]))
-        for at in range(0, len(order), 2048):
-            group = order[at : at + 2048]
+        for at in range(0, len(order), SIDE_BY_SIDE):
+            group = order[at : at + SIDE_BY_SIDE]
             sizes = np.array([len(texts[k]) for k in group])
             state = np.zeros((len(group), HIDDEN), np.float32)
             for start in range(0, int(sizes[0]), WINDOW):
@@ -192,9 +225,9 @@ class GatedModel:
                     targets[: len(part), column] = part
                     before = texts[k][max(0, start - 1) : start + steps - 1]
                     given[(start == 0) : (start == 0) + len(before), column] = before[: steps - (start == 0)]
-                states, _ = self.run(given, state[:alive])
+                states = self.run(given, state[:alive])[0]
                 logs = np.zeros(real.shape)
-                logs[real] = self.log_probabilities(states[real], targets[real])
+                logs[real] = self.log_probabilities(states[1:][real], targets[real])
                 totals[group[:alive]] += logs.sum(axis=0)
                 state = states[-1]
         return totals
