@@ -2,9 +2,10 @@
 
 Word counts cover every training document, and so does the recurrent model. It is trained in
 rounds: the training documents are dealt out over the rounds and, within each, over replicas
-that learn side by side and whose weights are then averaged. Common words have a place in the model; all other words belong to open classes by
-their ending, within which their probability follows from their count. Common words are few
-by definition and go to every task; the counts of rare words reach the documents by a join.
+that learn side by side and whose weights are then averaged. The commonest words have a place
+in the model; all other words belong to open classes by their ending, within which their
+probability follows from their count. Common words are few by definition and go to every task;
+the counts of rare words reach the documents by a join.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,12 +39,10 @@ def ending(word: bytes) -> int:
 
 def tokens_of(words: list[bytes], places: dict[bytes, int], closed: int) -> np.ndarray:
     """Model tokens of a text, the end included."""
-    found = [places.get(w, -1) for w in words]
+    place = places.get
+    found = [place(w) or closed + ending(w) for w in words]
     found.append(0)
-    tokens = np.array(found, np.int64)
-    for k in np.flatnonzero(tokens < 0).tolist():
-        tokens[k] = closed + ending(words[k])
-    return tokens
+    return np.array(found, np.int64)
 
 
 def summed_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,36 +153,44 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
         sizes[r["ending"]] += r["count"] + 0.5 * r["kinds"]
     class_logs = np.log10(sizes)
     weights = trained_model(training.select("doc_id", "text"), places, total)
-    shared = spark.sparkContext.broadcast((common, places, weights))
+    # By the number of a common word, 0 being the end of a text: its token in the model, its
+    # log10(c + 0.5), and the log10 of its share of its open class, if it belongs to one.
+    closed = len(places) + 1
+    numbers = {w: k + 1 for k, w in enumerate(common)}
+    tokens = np.array([0, *(places.get(w) or closed + ending(w) for w in common)])
+    logs = np.log10(np.array([ends, *common.values()]) + 0.5)
+    within = np.where(tokens < closed, 0, logs - class_logs[np.maximum(tokens - closed, 0)])
+    shared = spark.sparkContext.broadcast((numbers, tokens, logs, within, weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, places, weights = shared.value
-        model = GatedModel(len(places), ENDINGS, weights)
-        # log10(c + 0.5) of the common words, which both scores need
-        logs = {w: math.log10(c + 0.5) for w, c in common.items()}
-        end_log = math.log10(ends + 0.5)
+        numbers, tokens, logs, within, weights = shared.value
+        model = GatedModel(closed - 1, ENDINGS, weights)
         for batch in text_slices(batches, 2048):
-            texts, base, inside, known, sizes, rare = [], [], [], [], [], []
+            texts, base, inside, known, sizes = [], [], [], [], []
+            rare, times, bounds = [], [], [0]
             for text in utf8_texts(batch.column(1)):
-                found = words_of(text)
-                tokens = tokens_of(found, places, len(places) + 1)
-                texts.append(tokens)
-                values = [logs.get(w) for w in found]
-                others = Counter(w for w, v in zip(found, values, strict=True) if v is None)
-                certain = [v for v in values if v is not None]
-                base.append(math.fsum(certain) + end_log)
-                openly = tokens > len(places)
-                within = -float(class_logs[tokens[openly] - len(places) - 1].sum())
-                within += math.fsum(
-                    v
-                    for v, o in zip(values, openly.tolist(), strict=False)
-                    if o and v is not None
-                )
-                inside.append(within)
-                known.append(len(certain) + (ends > 0))
-                sizes.append(len(found) + 1)
-                rare.append([{"word": w, "times": n} for w, n in others.items()])
+                words = words_of(text)
+                found = np.zeros(len(words) + 1, np.int64)
+                found[:-1] = np.fromiter(map(numbers.get, words, repeat(-1)), np.int64, len(words))
+                missing = np.flatnonzero(found < 0)
+                others = [words[k] for k in missing.tolist()]
+                classes = np.array([ending(w) for w in others], np.int64)
+                text_tokens = tokens[found]
+                text_tokens[missing] = closed + classes
+                texts.append(text_tokens)
+                common_ones = found[found >= 0] if others else found
+                base.append(logs[common_ones].sum())
+                inside.append(within[common_ones].sum() - class_logs[classes].sum())
+                known.append(len(common_ones) - (ends == 0))
+                sizes.append(len(found))
+                counted = Counter(others)
+                rare += counted.keys()
+                times += counted.values()
+                bounds.append(len(rare))
             scores = model.score(texts) / math.log(10) + np.array(inside)
+            pairs = pa.StructArray.from_arrays(
+                [pa.array(rare, pa.binary()), pa.array(times, pa.int64())], ["word", "times"]
+            )
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -190,7 +198,7 @@ def score_documents(docs: DataFrame, is_training: Column) -> DataFrame:
                     pa.array(known, pa.int64()),
                     pa.array(base, pa.float64()),
                     pa.array(scores, pa.float64()),
-                    pa.array(rare, pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))),
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pairs),
                 ],
                 ["doc_id", "n_tokens", "n_known", "base", "score", "rare"],
             )

@@ -360,6 +360,45 @@ def test_model_gradient_and_batches():
     assert learned.score(texts).sum() > before + 20
 
 
+def test_model_gradient_equals_small_differences():
+    model = GatedModel(70, 3)
+    chance = np.random.default_rng(1)
+    model.weights[:] = chance.normal(0, 0.3, len(model.weights))
+    states = chance.uniform(-1, 1, (200, HIDDEN)).astype(np.float32)
+    targets = chance.integers(0, 74, 200)
+    shapes = {name: shape for name, shape in model.shapes.items() if name != "inputs"}
+    flat = np.zeros(sum(int(np.prod(s)) for s in shapes.values()), np.float32)
+    gradient = model.split(flat, shapes)
+    by_state = model.log_probabilities(states, targets, gradient)
+
+    def slope(part, by_part):
+        step = chance.normal(0, 1e-2, part.shape).astype(np.float32)
+        sums = []
+        for sign in (1, -1):
+            part += sign * step
+            sums.append(-model.log_probabilities(states, targets).sum(dtype=np.float64))
+            part -= sign * step
+        assert sums[0] - sums[1] == pytest.approx(2 * (step * by_part).sum(), rel=0.05, abs=0.02)
+
+    slope(states, by_state)
+    for name, by_part in gradient.items():
+        if name != "state":
+            slope(model.parts[name], by_part)
+
+
+def test_model_learns_from_many_texts_at_once(monkeypatch):
+    """Much text takes few wide steps, little text still takes many."""
+    windows = []
+    run = GatedModel.run
+    monkeypatch.setattr(GatedModel, "run", lambda self, t, *a, **k: windows.append(t.size) or run(self, t, *a, **k))
+    texts = [np.append(np.random.default_rng(k).integers(1, 74, 499), 0) for k in range(400)]
+    GatedModel(70, 3).train(texts)
+    assert len(windows) < 60 and sum(windows) >= 200_000
+    windows.clear()
+    GatedModel(70, 3).train(texts[:10])
+    assert len(windows) > 30 and sum(windows) >= 5000
+
+
 def test_model_learns_from_every_training_text(spark):
     """Each text has a word of its own, whose weights only that text can change."""
     places = {f"w{k}".encode(): k + 1 for k in range(200)}
