@@ -73,32 +73,42 @@ def _materialise(df: DataFrame, path: str) -> DataFrame:
 
 
 def yearly_stats(people: DataFrame, bounds: DataFrame, lists: DataFrame | None = None) -> DataFrame:
-    """Per person, the ascending list of yearly statistics with that year's category lists."""
+    """Per person, the ascending list of yearly statistics, each with that year's category lists.
+
+    `duration_categories` holds the category lists over all years. Other columns of `people`
+    are kept.
+    """
     lists = lists if lists is not None else cat_ops.category_list_columns(people, bounds)
     daily = daily_ops.daily_hours(None, bounds=bounds)
-    years = rollups.yearly_comparison(daily)
-    year_lists = lists.where(F.col("scope") != daily_ops.ALL_SCOPE).select(
-        KEY,
-        F.col("scope").try_cast("int").alias("year"),
-        F.struct(*cat_ops.CATEGORIES).alias("duration_categories"),
-    )
-    entry = F.struct(
-        "year",
-        "days_worked",
-        "total_hours",
-        "avg_daily_hours",
-        "days_met_9h",
-        "days_not_met_9h",
-        "duration_categories",
-    )
-    per_person = (
-        years.join(year_lists, [KEY, "year"], "left")
+    figures = ["days_worked", "total_hours", "avg_daily_hours", "days_met_9h", "days_not_met_9h"]
+    # The long lists are already dealt out by person. They stay where they are, and each
+    # person's few figures move to them.
+    years = (
+        rollups.yearly_comparison(daily)
         .groupBy(KEY)
-        .agg(F.sort_array(F.collect_list(entry)).alias("yearly_stats"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("year", F.struct(*figures)))).alias("figures"))
     )
-    empty = F.array().cast(per_person.schema["yearly_stats"].dataType)
-    return people.join(per_person, KEY, "left").select(
-        KEY, F.coalesce("yearly_stats", empty).alias("yearly_stats")
+    year = F.col("scope").try_cast("int")  # null for all years
+    categories = F.struct(*cat_ops.CATEGORIES)
+    dated = F.struct(year.alias("year"), categories.alias("duration_categories"))
+    per_person = lists.groupBy(KEY).agg(
+        F.sort_array(F.collect_list(F.when(year.isNotNull(), dated))).alias("years"),
+        F.first(F.when(year.isNull(), categories), ignorenulls=True).alias("duration_categories"),
+    )
+
+    def entry(y: Column) -> Column:
+        of_year = F.element_at("figures", y["year"])
+        return F.struct(
+            y["year"].alias("year"),
+            *(of_year[name].alias(name) for name in figures),
+            y["duration_categories"].alias("duration_categories"),
+        )
+
+    joined = people.join(per_person, KEY, "left").join(years, KEY, "left")
+    listed = F.transform("years", entry)
+    empty = F.array().cast(joined.select(listed.alias("listed")).schema["listed"].dataType)
+    return joined.select(
+        *people.columns, F.coalesce(listed, empty).alias("yearly_stats"), "duration_categories"
     )
 
 
@@ -106,30 +116,24 @@ def summary_structs(people: DataFrame, bounds: DataFrame) -> DataFrame:
     """Per person, the twelve-field summary: overall figures, yearly list, category lists."""
     lists = cat_ops.category_list_columns(people, bounds)
     overall = rollups.overall_summary(people, bounds)
-    all_lists = lists.where(F.col("scope") == daily_ops.ALL_SCOPE).select(
-        KEY, F.struct(*cat_ops.CATEGORIES).alias("duration_categories")
-    )
-    yearly = yearly_stats(people, bounds, lists)
-    return (
-        overall.join(yearly, KEY, "left")
-        .join(all_lists, KEY, "left")
-        .select(
-            KEY,
-            F.struct(
-                "start_date",
-                "end_date",
-                "days_count",
-                "total_hours",
-                "avg_daily_hours",
-                "median_daily_hours",
-                "days_met_9h",
-                "days_not_met_9h",
-                "avg_arrival",
-                "avg_exit",
-                "yearly_stats",
-                "duration_categories",
-            ).alias("summary"),
-        )
+    # Records without a person have neither yearly statistics nor lists.
+    yearly = F.when(F.col(KEY).isNotNull(), F.col("yearly_stats")).alias("yearly_stats")
+    return yearly_stats(overall, bounds, lists).select(
+        KEY,
+        F.struct(
+            "start_date",
+            "end_date",
+            "days_count",
+            "total_hours",
+            "avg_daily_hours",
+            "median_daily_hours",
+            "days_met_9h",
+            "days_not_met_9h",
+            "avg_arrival",
+            "avg_exit",
+            yearly,
+            "duration_categories",
+        ).alias("summary"),
     )
 
 
@@ -260,7 +264,7 @@ def report_from_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 def yearly_stats_document(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person, the nested yearly statistics list, each year with its six category lists."""
     w = Inputs(spark, base_dir)
-    return yearly_stats(w.people, w.bounds)
+    return yearly_stats(w.people, w.bounds).select(KEY, "yearly_stats")
 
 
 def summary_document(spark: SparkSession, base_dir: str) -> DataFrame:

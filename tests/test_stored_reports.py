@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from shiftbook.operators.daily import with_day_figures
 from shiftbook.plans import core, report_job, reports
 from shiftbook.plans.inputs import Inputs
 from shiftbook.plans.workspace import VersionedTable, job_folder
@@ -125,6 +126,43 @@ def test_views_never_serve_a_report_of_other_rows(spark, scratch):
     assert len(store.committed_runs()) == 2
 
 
+def test_long_lists_are_not_moved_for_yearly_figures(spark, sf0001):
+    """Category lists are collected by person, and no later shuffle carries them."""
+    w, setting = Inputs(spark, sf0001), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with many people
+    try:
+        plan = report_job.summary_structs(w.people, w.bounds)._jdf.queryExecution()
+        text = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    finally:
+        spark.conf.set(setting, before)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert moved and not [columns for columns in moved if "duration_categories" in columns]
+
+
+def test_summaries_of_odd_people(spark):
+    """A person without work has empty lists; records without a person have none."""
+    days = [("P", dt.date(2024, 5, 6), 9), ("P", dt.date(2025, 5, 10), 12), (None, dt.date(2025, 5, 7), 1)]
+    bounds = with_day_figures(
+        spark.createDataFrame(
+            [(who, date, 1, hours * 3_600_000, 480, None) for who, date, hours in days],
+            "subscriber_id STRING, date DATE, sessions BIGINT, duration_ms BIGINT, "
+            "first_arrival_minute INT, last_exit_minute INT",
+        )
+    )
+    people = spark.createDataFrame([("P",), ("Q",), (None,)], "subscriber_id STRING")
+    found = {r.subscriber_id: r.summary for r in report_job.summary_structs(people, bounds).collect()}
+    assert set(found) == {"P", "Q", None}
+    years = [(y.year, y.days_worked, y.total_hours, y.days_met_9h) for y in found["P"].yearly_stats]
+    assert years == [(2024, 1, 9.0, 1), (2025, 1, 12.0, 1)]
+    assert [len(y.duration_categories["weekend_work"]) for y in found["P"].yearly_stats] == [0, 1]
+    assert [d.year for d in found["P"].duration_categories["9h_plus"]] == [2024, 2025]
+    assert found["Q"].yearly_stats == [] and found["Q"].duration_categories["9h_plus"] == []
+    assert found[None].yearly_stats is None and found[None].duration_categories is None
+    listed = {r.subscriber_id: len(r.yearly_stats) for r in report_job.yearly_stats(people, bounds).collect()}
+    assert listed == {"P": 2, "Q": 0, None: 0}
+
+
 def test_report_tables_are_written_without_sorting(spark, sf0001, scratch, monkeypatch):
     """While tables are written, each task may keep a file open per scope; later nothing is changed."""
     setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
