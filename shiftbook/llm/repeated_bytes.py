op6_repeated_bytes: sort only strings that may repeat

Symptom: The suffix sort was the largest step of op6_repeated_bytes: 66 of 236 task seconds over 0.1 GB of documents.
Evidence: Only about half of a shard's contexts hold any string of 100 bytes whose hash occurs twice, yet every suffix of all of them was sorted. Each level of the sort ranked three columns one after another and sorted ranks that were already places in the order.
Fix: Strings whose hash occurs once in the shard can't repeat, so contexts are cut to the rest before the suffix sort. The sort ranks packed columns once and reads the order off the ranks.
Effect: at 0.6 GB of input CPU 1319 -> 778 s, shuffle 3.43 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.83 GB, longest task 83 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 15239 -> 6875 s, shuffle 42.95 -> 42.95 GB, spill 0.00 -> 0.00 GB, read 42.66 -> 42.67 GB, longest task 125 -> 29 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 686 -> 528 s, shuffle 1.33 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 63 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftbook.llm.common import stored
-from shiftbook.llm.repeats import MIX, remove_repeats
+from shiftbook.llm.repeats import MIX, gram_hashes, remove_repeats
 
 BYTE_HASHES = (np.arange(1, 257, dtype=np.uint64) * MIX) ^ (
     (np.arange(1, 257, dtype=np.uint64) * MIX) >> np.uint64(27)
@@ -40,11 +40,18 @@ def kept_bytes(text: bytes, removed: np.ndarray) -> tuple:
 
 
 def named(*columns: np.ndarray) -> np.ndarray:
-    """Dense ranks, from 1, of the rows that the columns form."""
-    names = np.zeros(len(columns[0]), np.int64)
+    """Dense ranks, from 1, of the rows that the columns form.
+
+    Columns are packed into one number, and ranked early only where it would overflow.
+    """
+    names, span = np.zeros(len(columns[0]), np.int64), 1
     for column in columns:
-        names = np.unique(names * (int(column.max(initial=0)) + 1) + column, return_inverse=True)[1]
-    return names + 1
+        values = int(column.max(initial=0)) + 1
+        if span * values >= 2**63:
+            names = np.unique(names, return_inverse=True)[1]
+            span = len(names)
+        names, span = names * values + column, span * values
+    return np.unique(names, return_inverse=True)[1] + 1
 
 
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
@@ -66,8 +73,10 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     rest = np.arange(0, count, 3)
     base = len(names) + 2
     rest = rest[np.argsort(padded[rest] * base + ranks[rest + 1])]
-    ones = ones[np.argsort(ranks[ones])]
-    twos = twos[np.argsort(ranks[twos])]
+    # No two names are equal now, so they are also places in the sorted order.
+    ordered = np.empty(len(names), np.int64)
+    ordered[names - 1] = sampled
+    ones, twos = ordered[ordered % 3 == 1], ordered[ordered % 3 == 2]
     # A suffix of the rest is compared with one at 1 mod 3 by its symbol and the next
     # rank, and with one at 2 mod 3 by two symbols and the rank after them.
     below_ones = np.searchsorted(
@@ -81,13 +90,45 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     )
     order = np.full(len(rest) + len(sampled), -1, np.int64)
     order[np.arange(len(rest)) + below_ones + below_twos] = rest
-    both = np.concatenate([ones, twos])
-    order[order < 0] = both[np.argsort(ranks[both])]
+    order[order < 0] = ordered
     return order[order < count]
 
 
+def possible_repeats(shard: pd.DataFrame, length: int) -> pd.DataFrame:
+    """The shard's contexts, cut to the stretch that may hold repeated strings.
+
+    Equal strings have equal hashes, so a string of `length` bytes whose hash occurs once in
+    the shard can't repeat. It needs no sorting.
+    """
+    contents = shard["content"].tolist()
+    sizes = np.array([len(c) for c in contents])
+    text = np.frombuffer(b"\0".join(contents), np.uint8)
+    # Strings inside one context only, by context and place.
+    counts = sizes - length + 1
+    row = np.repeat(np.arange(len(sizes)), counts)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = np.cumsum(sizes + 1) - sizes - 1
+    hashes = gram_hashes(BYTE_HASHES[text], length)[starts[row] + place]
+    order = np.argsort(hashes)
+    equal = np.diff(hashes[order]) == 0
+    repeated = np.zeros(len(hashes), bool)
+    repeated[order] = np.append(equal, False) | np.append(False, equal)
+    if not repeated.any():
+        return shard.head(0)
+    row, place = row[repeated], place[repeated]
+    rows, at = np.unique(row, return_index=True)
+    first, last = place[at], place[np.append(at[1:], len(row)) - 1]
+    spans = zip(rows.tolist(), first.tolist(), (last + length).tolist(), strict=True)
+    return shard.iloc[rows].assign(
+        start=shard["start"].to_numpy()[rows] + first, content=[contents[k][a:b] for k, a, b in spans]
+    )
+
+
 def earlier_strings(shard: pd.DataFrame, length: int) -> pd.DataFrame:
     """Runs of strings of `length` bytes in a shard's contexts that also start earlier."""
+    shard = possible_repeats(shard, length)
+    if shard.empty:
+        return shard[["doc_id", "version", "start"]].assign(size=shard["start"])
     contents = shard["content"].tolist()
     sizes = np.array([len(c) for c in contents])
     starts = np.cumsum(sizes + 1) - sizes - 1

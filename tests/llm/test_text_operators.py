@@ -10,10 +10,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shiftbook.llm import decontamination, personal_data, toxicity
+from shiftbook.llm import decontamination, personal_data, repeated_bytes, toxicity
 from shiftbook.llm.components import connected_components
 from shiftbook.llm.gated_network import HIDDEN, GatedModel
 from shiftbook.llm.host_rules import judge_documents
@@ -21,7 +22,14 @@ from shiftbook.llm.language_model import ENDINGS, score_documents, trained_model
 from shiftbook.llm.lexicon import EXACT, MISSPELLED, LexiconAutomaton
 from shiftbook.llm.packing import pack_documents, plan_sequences
 from shiftbook.llm.personal_data import find_personal_data, redact_personal_data
-from shiftbook.llm.repeated_bytes import byte_units, remove_repeated_bytes, split_contexts, suffix_order
+from shiftbook.llm.repeated_bytes import (
+    byte_units,
+    earlier_strings,
+    named,
+    remove_repeated_bytes,
+    split_contexts,
+    suffix_order,
+)
 from shiftbook.llm.repeated_words import remove_repeated_words
 from shiftbook.llm.repeats import occurrences
 from shiftbook.llm.sharding import curve_index, shard_documents
@@ -68,6 +76,29 @@ def test_suffix_order_equals_sorting():
             assert suffix_order(symbols.astype(np.int64)).tolist() == expected
 
 
+def test_ranks_of_rows_with_large_values():
+    chance = np.random.default_rng(3)
+    columns = [chance.choice(np.array([0, 5, 2**40, 2**41]), 200) for _ in range(3)]
+    rows = list(zip(*(c.tolist() for c in columns), strict=True))
+    ranks = {row: k for k, row in enumerate(sorted(set(rows)), 1)}
+    assert named(*columns).tolist() == [ranks[row] for row in rows]
+
+
+def test_only_strings_that_may_repeat_are_sorted(monkeypatch):
+    """Of 50 made-up contexts, two share a passage of 12 bytes; the others aren't sorted."""
+    chance = random.Random(4)
+    contents = [chance.randbytes(40) for _ in range(50)]
+    contents[30] = contents[30][:5] + contents[7][20:32] + contents[30][17:]
+    shard = pd.DataFrame({"doc_id": range(50), "version": 0, "start": 100, "content": contents})
+    sorted_symbols = []
+    monkeypatch.setattr(repeated_bytes, "suffix_order", lambda s: sorted_symbols.append(len(s)) or suffix_order(s))
+    found = earlier_strings(shard, 10)
+    assert found.to_numpy().tolist() == [[30, 0, 105, 12]]
+    assert max(sorted_symbols) < 40
+    assert earlier_strings(shard.drop(index=30), 10).empty
+
+
+
 @pytest.mark.parametrize(
     ("remove", "units", "size", "joiner"),
     [
